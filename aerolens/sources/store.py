@@ -59,11 +59,11 @@ class Store:
         return _fs_exists(self.spark, self.path(name))
 
     # facts ---------------------------------------------------------------
-    def facts(self, date_from=None, date_to=None) -> DataFrame:
+    def facts(self, date_from=None, date_to=None, dates=None) -> DataFrame:
         """Stored facts with their envelope, optionally only some dates.
 
-        The date bounds filter on the partition column, so only those
-        partitions are listed and read.
+        Date bounds and date lists filter on the partition column, so only
+        those partitions are listed and read.
         """
         if not self.exists(FACTS):
             return self.spark.createDataFrame([], FACT_SCHEMA)
@@ -74,6 +74,8 @@ class Store:
             df = df.where(F.col("reading_date") >= F.lit(date_from).cast("date"))
         if date_to is not None:
             df = df.where(F.col("reading_date") <= F.lit(date_to).cast("date"))
+        if dates is not None:
+            df = df.where(F.col("reading_date").isin([str(d) for d in dates]))
         return df.drop("reading_date")
 
     @property
