@@ -38,6 +38,25 @@ FACT_SCHEMA = T.StructType(schemas.READINGS.fields + [
 ])
 
 
+def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition: str,
+                         cluster: list[str]) -> None:
+    """Replaces the ``partition`` values present in ``df`` under ``path``.
+
+    ``df`` is first staged under the checkpoint root, so the write never reads
+    the partitions it replaces, and a lost executor only repeats the staged
+    read.  Range partitioning keeps files clustered while splitting a
+    partition value that holds many rows over several tasks.
+    """
+    stage = new_work_dir(spark, "stage-partitions")
+    df.write.mode("overwrite").partitionBy(partition).parquet(stage)
+    staged = spark.read.parquet(stage)
+    (staged.repartitionByRange(partition, *cluster[:1])
+     .sortWithinPartitions(partition, *cluster)
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,18 +108,11 @@ class Store:
         does not read the partitions it replaces and a lost executor only
         repeats the staged read.
         """
-        stage = new_work_dir(self.spark, "stage-facts")
-        (merged.select(*FACT_SCHEMA.fieldNames())
-         .withColumn("reading_date", F.to_date("datetime"))
-         .write.mode("overwrite").partitionBy("reading_date").parquet(stage))
-        staged = self.spark.read.parquet(stage)
-        # Range partitioning keeps files clustered by date and location while
-        # splitting a date that holds many rows over several tasks.
-        (staged.repartitionByRange("reading_date", "location_id")
-         .sortWithinPartitions("reading_date", "location_id", "pollutant_id", "datetime")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("reading_date").parquet(self.path(FACTS)))
+        overwrite_partitions(
+            self.spark,
+            merged.select(*FACT_SCHEMA.fieldNames())
+            .withColumn("reading_date", F.to_date("datetime")),
+            self.path(FACTS), "reading_date", ["location_id", "pollutant_id", "datetime"])
 
     # dimensions ----------------------------------------------------------
     def dimension(self, name: str) -> DataFrame:

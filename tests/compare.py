@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -51,7 +51,13 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is not None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is not None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.4e}"
+    return str(x)
 
 
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
