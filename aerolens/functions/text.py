@@ -11,10 +11,18 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+# Letters whose Unicode case folding is more than one letter, which Spark's
+# per-letter case mapping leaves alone: sharp s (small and capital) folds to 'ss'.
+_MULTI_LETTER_FOLDS = {"ß": "ss", "ẞ": "ss"}
+
+
 def fold_name(c: Column) -> Column:
     """Trimmed, case-folded form of a name, for matching across sources.
 
-    Upper- then lower-casing folds letters such as 'ß' the way Unicode case
-    folding does, which plain lower-casing would not.
+    Upper- then lower-casing maps letters with several case forms (such as a
+    final sigma) together; sharp s is folded explicitly.
     """
-    return F.lower(F.upper(strip_space(c)))
+    folded = F.lower(F.upper(strip_space(c)))
+    for letter, fold in _MULTI_LETTER_FOLDS.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(fold))
+    return folded

@@ -8,6 +8,8 @@ reference station.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerolens.functions.numeric import rounded_mean
@@ -331,7 +333,7 @@ WHERE datetime BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-03-31
 def readings_of_pollutant(spark: SparkSession, readings: DataFrame,
                           pollutant_id: int) -> DataFrame:
     """A parameterised SQL query over the stored facts, with declared types."""
-    view = f"aqi_scan_{abs(hash(id(readings)))}"
+    view = f"aqi_scan_{uuid.uuid4().hex[:12]}"
     readings.createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM {view} WHERE pollutant_id = :pollutant",
                      args={"pollutant": pollutant_id})

@@ -36,11 +36,6 @@ from aerolens.session import new_work_dir
 from aerolens.sources.store import Store
 from aerolens.sources.tables import TableFolder
 
-# Locations are few next to readings; the known-id sets they form are
-# broadcast up to this many rows and shuffled beyond.
-MAX_BROADCAST_IDS = 5_000_000
-
-
 @dataclass
 class LandedInputs:
     """What a load reads besides the store: the id list and landed responses."""
@@ -117,12 +112,11 @@ def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
     A reading is rejected when the fact table's column rules fail, when its
     location is neither stored nor a listed location's current document, or
     when its pollutant is neither stored nor a sensor parameter of such a
-    document.  The known-id sets are small and joined by broadcast when their
-    size allows.
+    document.  The id sets are small next to the readings: adaptive execution
+    measures them at run time and broadcasts them when they are under the
+    broadcast threshold, and shuffles otherwise.
     """
-    from aerolens.operators.ordering import broadcast_if_small
     ids = listed_ids(inputs.worklist).select("location_id").distinct()
-    ids = broadcast_if_small(ids, MAX_BROADCAST_IDS)
     current = documents.current_documents(inputs.location_docs).join(ids, "location_id",
                                                                      "left_semi")
     docs = inputs.measurement_docs.join(ids, "location_id", "left_semi")
@@ -138,10 +132,8 @@ def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
                                      .select(F.col("s.parameter.id").alias("pollutant_id")))
                         .where(F.col("pollutant_id").isNotNull()).distinct()
                         .withColumn("__known_pollutant", F.lit(True)))
-    checked = (submitted
-               .join(broadcast_if_small(known_locations, MAX_BROADCAST_IDS), "location_id", "left")
-               .join(broadcast_if_small(known_pollutants, MAX_BROADCAST_IDS), "pollutant_id",
-                     "left"))
+    checked = (submitted.join(known_locations, "location_id", "left")
+               .join(known_pollutants, "pollutant_id", "left"))
     reasons = F.array_compact(F.concat(
         integrity.reading_reasons(),
         F.array(F.when(F.col("__known_location").isNull(), F.lit("location_unknown")),
@@ -208,7 +200,7 @@ def _fact_outcome(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None,
              start=None, use_window: bool = True, load_id: str | None = None) -> DataFrame:
-    """Runs one load into ``store`` and returns its report (a few rows).
+    """Runs one load into ``store`` and returns its report (one row per table).
 
     ``as_of`` is the run date (upper bound, inclusive).  The lower bound is
     ``start`` when given, else one day before the latest stored reading's
@@ -221,57 +213,75 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
         date_from = start if start is not None else store.readings.select(
             F.to_date(F.max("datetime") - F.expr("INTERVAL 1 DAY"))).first()[0]
     batch = prepare_batch(inputs, store.locations, store.pollutants, date_from, date_to)
-    accepted = _stage(spark, batch.accepted, "stage-accepted")
-    rejected = _stage(spark, batch.rejected, "stage-rejected")
-    submitted_n = batch.submitted.count()
+
+    # Freeze the validated batch before any table changes: validation read
+    # the stored dimensions, which the load is about to rewrite.
+    tagged = _stage(spark, batch.accepted.withColumn("reasons", F.lit(None).cast("array<string>"))
+                    .unionByName(batch.rejected), "stage-batch")
+    accepted = tagged.where(F.col("reasons").isNull()).drop("reasons")
+    rejected = tagged.where(F.col("reasons").isNotNull())
 
     active_ids = accepted.select("location_id").distinct()
-    active = _stage(spark, batch.current.join(active_ids, "location_id", "left_semi"),
-                    "stage-active")
-    report = []
+    active = batch.current.join(active_ids, "location_id", "left_semi").persist()
     dims = _dimension_rows(active)
-    for name in ["country_facts", "pollutant_params", "monitor_sites", "sensor_registry"]:
+    stored_of = {"country_facts": store.countries, "pollutant_params": store.pollutants,
+                 "monitor_sites": store.locations, "sensor_registry": store.sensors}
+    names = ["country_facts", "pollutant_params", "monitor_sites", "sensor_registry"]
+    outcomes = None
+    for name in names:
         rows, bad = dims[name]
-        rows = _stage(spark, rows, f"stage-{name}-batch")
-        stored = getattr(store, {"country_facts": "countries", "pollutant_params": "pollutants",
-                                 "monitor_sites": "locations", "sensor_registry": "sensors"}[name])
-        stored = _stage(spark, stored, f"stage-{name}-stored")
+        stored_ids = stored_of[name].select("id", F.lit(True).alias("__stored"))
+        o = rows.join(stored_ids, "id", "left").agg(
+            F.lit(name).alias("table"),
+            F.count(F.lit(1)).alias("submitted"),
+            F.count_if(F.col("__stored").isNull()).alias("inserted"),
+            bad.select(F.count(F.lit(1))).scalar().alias("rejected"))
+        outcomes = o if outcomes is None else outcomes.unionByName(o)
+    dim_report = {r["table"]: r for r in outcomes.collect()}
+    for name in names:
+        rows, _ = dims[name]
+        stored = stored_of[name]
         if name == "country_facts":
             merged = merge.upsert_columns(stored, rows, ["id"], ["country_name"])
         else:
             merged = merge.upsert_rows(stored, rows, ["id"])
-        stored_ids = stored.select("id", F.lit(True).alias("__stored"))
-        outcome = rows.join(stored_ids, "id", "left").agg(
-            F.count(F.lit(1)).alias("submitted"),
-            F.count_if(F.col("__stored").isNull()).alias("inserted"))
-        n_bad = bad.count()
         store.write_dimension(name, merged)
-        o = outcome.first()
-        store.quarantine(name, bad, load_id)
-        report.append((name, int(o["submitted"]), int(o["inserted"]),
-                       int(o["submitted"] - o["inserted"]), 0, int(n_bad)))
-
-    # The touched dates are few (bounded by the calendar), so they are brought
-    # to the Spark driver and used as a partition filter.
-    dates = [r[0] for r in accepted.select(F.to_date("datetime").alias("d")).distinct().collect()]
+    bad_rows = None
+    for name in names:
+        b_rows = dims[name][1].withColumn("table", F.lit(name))
+        bad_rows = b_rows if bad_rows is None else bad_rows.unionByName(b_rows)
+    store.quarantine("dimensions", bad_rows, load_id)
+    active.unpersist()
+    report = [(n, int(dim_report[n]["submitted"]), int(dim_report[n]["inserted"]),
+               int(dim_report[n]["submitted"] - dim_report[n]["inserted"]), 0,
+               int(dim_report[n]["rejected"])) for n in names]
+
+    # The touched dates are few (bounded by the calendar), so they come to
+    # the Spark driver as a partition filter: only those partitions are read.
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("submitted"),
+        F.count_if(F.col("reasons").isNotNull()).alias("rejected"),
+        F.collect_set(F.when(F.col("reasons").isNull(), F.to_date("datetime"))).alias("dates"),
+        listed_ids(inputs.worklist).select(F.count_distinct("location_id")).scalar()
+        .alias("listed"),
+        F.count_distinct(F.when(F.col("reasons").isNull(), F.col("location_id")))
+        .alias("loaded")).first()
+    dates = sorted(counts["dates"])
+    inserted = updated = unchanged = 0
     if dates:
         touched = _stage(spark, store.facts(dates=dates), "stage-facts-stored")
         winners = merge.latest_per_key(
             accepted, schemas.READING_KEY, ["value", "min_val", "max_val", "sd"],
             readings.ENVELOPE)
         o = _fact_outcome(touched, winners).first()
-        store.write_facts(merge.upsert_readings(touched, accepted))
+        store.write_facts(merge.upsert_readings(touched, accepted), stage=False)
         inserted, updated, unchanged = int(o["inserted"]), int(o["updated"]), int(o["unchanged"])
-    else:
-        inserted = updated = unchanged = 0
-    n_rejected = rejected.count()
     store.quarantine("aqi_readings", rejected, load_id)
-    report.append(("aqi_readings", int(submitted_n), inserted, updated, unchanged,
-                   int(n_rejected)))
+    report.append(("aqi_readings", int(counts["submitted"]), inserted, updated, unchanged,
+                   int(counts["rejected"])))
 
-    listed = listed_ids(inputs.worklist).select("location_id").distinct().count()
-    loaded = active_ids.count()
-    rows = [(t, s, i, u, c, r, listed, loaded, load_id) for t, s, i, u, c, r in report]
+    rows = [(t, s, i, u, c, r, int(counts["listed"]), int(counts["loaded"]), load_id)
+            for t, s, i, u, c, r in report]
     return spark.createDataFrame(
         rows, "table string, submitted bigint, inserted bigint, updated bigint, "
               "unchanged bigint, rejected bigint, locations_listed bigint, "

@@ -1,8 +1,8 @@
 """Landed API responses, read with declared schemas.
 
-Responses land as JSON Lines (one response per line) or as Parquet.  JSON is
-read permissively: a line that does not parse is kept aside with its text
-instead of failing the load.
+Responses land as JSON Lines (one response per line) or as Parquet.  JSON
+lines are parsed with the declared schema; a line that does not parse is kept
+aside with its text and file instead of failing the load.
 """
 
 from __future__ import annotations
@@ -27,14 +27,16 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType,
     if fmt != "json":
         raise ValueError(f"unsupported landed format: {fmt}")
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(with_corrupt)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .json(path)
-           .withColumn("source_file", F.col("_metadata.file_path")))
-    records = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
-    rejects = raw.where(F.col(CORRUPT).isNotNull()).select(
-        "source_file", F.col(CORRUPT).alias("text"))
+    lines = (spark.read.text(path)
+             .select(F.col("value"), F.col("_metadata.file_path").alias("source_file"))
+             .where(F.trim("value") != ""))
+    parsed = lines.select(
+        "source_file", "value",
+        F.from_json("value", with_corrupt, {"mode": "PERMISSIVE",
+                                            "columnNameOfCorruptRecord": CORRUPT}).alias("r"))
+    good = F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull()
+    records = parsed.where(good).select(*[F.col(f"r.{c}").alias(c) for c in schema.fieldNames()])
+    rejects = parsed.where(~good).select("source_file", F.col("value").alias("text"))
     return records, rejects
 
 

@@ -39,18 +39,20 @@ FACT_SCHEMA = T.StructType(schemas.READINGS.fields + [
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition: str,
-                         cluster: list[str]) -> None:
+                         cluster: list[str], stage: bool = True) -> None:
     """Replaces the ``partition`` values present in ``df`` under ``path``.
 
-    ``df`` is first staged under the checkpoint root, so the write never reads
-    the partitions it replaces, and a lost executor only repeats the staged
-    read.  Range partitioning keeps files clustered while splitting a
-    partition value that holds many rows over several tasks.
+    With ``stage`` (needed when ``df`` reads the partitions it replaces),
+    ``df`` is first written under the checkpoint root, so the final write
+    reads only the staged copy and a lost executor repeats only that read.
+    Range partitioning keeps files clustered while splitting a partition
+    value that holds many rows over several tasks.
     """
-    stage = new_work_dir(spark, "stage-partitions")
-    df.write.mode("overwrite").partitionBy(partition).parquet(stage)
-    staged = spark.read.parquet(stage)
-    (staged.repartitionByRange(partition, *cluster[:1])
+    if stage:
+        stage_dir = new_work_dir(spark, "stage-partitions")
+        df.write.mode("overwrite").partitionBy(partition).parquet(stage_dir)
+        df = spark.read.parquet(stage_dir)
+    (df.repartitionByRange(partition, *cluster[:1])
      .sortWithinPartitions(partition, *cluster)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -101,18 +103,18 @@ class Store:
     def readings(self) -> DataFrame:
         return self.facts().select(*schemas.READING_COLUMNS)
 
-    def write_facts(self, merged: DataFrame) -> None:
+    def write_facts(self, merged: DataFrame, stage: bool = True) -> None:
         """Replaces the date partitions present in ``merged`` with its rows.
 
-        ``merged`` is first staged under the checkpoint root, so the write
-        does not read the partitions it replaces and a lost executor only
-        repeats the staged read.
+        ``stage=False`` is for input that does not read the store's facts
+        (an import, or a merge of already staged rows).
         """
         overwrite_partitions(
             self.spark,
             merged.select(*FACT_SCHEMA.fieldNames())
             .withColumn("reading_date", F.to_date("datetime")),
-            self.path(FACTS), "reading_date", ["location_id", "pollutant_id", "datetime"])
+            self.path(FACTS), "reading_date", ["location_id", "pollutant_id", "datetime"],
+            stage=stage)
 
     # dimensions ----------------------------------------------------------
     def dimension(self, name: str) -> DataFrame:
@@ -127,12 +129,15 @@ class Store:
         return versions.where(F.col("version") == latest).select(*schema.fieldNames())
 
     def write_dimension(self, name: str, df: DataFrame) -> None:
-        """Publishes ``df`` as the new version of a dimension table."""
+        """Publishes ``df`` as the new version of a dimension table.
+
+        The new version is a partition of its own, committed only when the
+        write succeeds; ``df`` may read the current version, which the write
+        leaves untouched.
+        """
         schema = DIMENSIONS[name]
-        stage = new_work_dir(self.spark, f"stage-{name}")
-        df.select(*schema.fieldNames()).write.mode("overwrite").parquet(stage)
         version = time.time_ns()
-        (self.spark.read.parquet(stage)
+        (df.select(*schema.fieldNames())
          .withColumn("version", F.lit(version).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(self.path(name)))
@@ -171,4 +176,4 @@ class Store:
                 self.write_dimension(name, df)
         if readings is not None:
             from aerolens.operators.merge import ensure_envelope
-            self.write_facts(ensure_envelope(readings))
+            self.write_facts(ensure_envelope(readings), stage=False)

@@ -62,3 +62,33 @@ def run_load_stream(spark: SparkSession, landing: str, store: Store, worklist: D
                               files_per_batch)
     query.awaitTermination()
     return query.reports
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: run the load stream over what has landed, then stop."""
+    import argparse
+
+    from aerolens.session import build_session
+    from aerolens.sources.idlist import read_id_tokens
+    from aerolens.sources.landed import read_landed
+    parser = argparse.ArgumentParser(description="Merge newly landed measurement files.")
+    parser.add_argument("--store", required=True)
+    parser.add_argument("--landing", required=True, help="folder of measurement responses")
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--worklist", required=True)
+    parser.add_argument("--location-docs", required=True)
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--files-per-batch", type=int)
+    args = parser.parse_args(argv)
+    spark = build_session("aerolens-load-stream")
+    docs, _ = read_landed(spark, args.location_docs, schemas.LOCATION_DOCS, args.format)
+    reports = run_load_stream(spark, args.landing, Store(spark, args.store),
+                              read_id_tokens(spark, args.worklist), docs, args.checkpoint,
+                              args.format, args.files_per_batch)
+    for rows in reports:
+        for row in rows:
+            print(row.asDict())
+
+
+if __name__ == "__main__":
+    main()

@@ -97,3 +97,25 @@ def run_rollup_stream(spark: SparkSession, landing: str, output: str, checkpoint
                                 max_lateness)
     query.awaitTermination()
     return read_rollup(spark, output)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: roll up newly landed raw samples, then stop."""
+    import argparse
+
+    from aerolens.session import build_session
+    parser = argparse.ArgumentParser(description="Keep the daily rollup of raw samples current.")
+    parser.add_argument("--landing", required=True)
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--max-lateness", help="e.g. '30 days'; default keeps all state")
+    args = parser.parse_args(argv)
+    spark = build_session("aerolens-rollup-stream")
+    run_rollup_stream(spark, args.landing, args.output, args.checkpoint, args.format,
+                      args.files_per_batch, args.max_lateness)
+
+
+if __name__ == "__main__":
+    main()
