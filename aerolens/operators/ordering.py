@@ -2,7 +2,7 @@
 
 ``with_position`` numbers rows in a total order without moving them all into
 one task: rows are range-partitioned on the order, numbered inside each
-partition, and offset by the row counts of the partitions before them.
+sorted partition, and offset by the row counts of the partitions before them.
 """
 
 from __future__ import annotations
@@ -11,27 +11,29 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def with_position(df: DataFrame, order: list[Column | str], name: str,
-                  start: int = 1, dense_on: list[str] | None = None) -> DataFrame:
+                  start: int = 1) -> DataFrame:
     """Adds ``name``: the row's position in ``order``, counting from ``start``.
 
-    The order must be total (ties broken) for positions to be deterministic.
+    One range exchange and a sort within each partition; the row's index in
+    its partition comes from ``monotonically_increasing_id`` (the partition
+    index in the upper bits, the row's place in the lower ones).  The order
+    must be total (ties broken) for positions to be deterministic.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     part = "__part"
-    ranged = (df.repartitionByRange(*cols)
-              .withColumn(part, F.spark_partition_id()))
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(part).orderBy(*cols)))
-    counts = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    numbered = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+                .withColumn(part, F.spark_partition_id())
+                .withColumn("__local", F.monotonically_increasing_id()
+                            - F.shiftleft(F.col(part).cast("long"), 33)))
+    counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per partition of the range exchange: bounded by the partition count.
     offsets = counts.select(
         part,
-        (F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)))
+        F.sum("__n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
         .alias("__offset"))
-    # One row per partition of the range exchange: bounded by the partition count.
-    numbered = local.join(F.broadcast(offsets), part)
-    return (numbered
+    return (numbered.join(F.broadcast(offsets), part)
             .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")
-                               + (start - 1)).cast("int"))
+                               + start).cast("int"))
             .drop(part, "__local", "__offset"))
 
 

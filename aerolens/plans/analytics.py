@@ -310,6 +310,40 @@ LIMIT 50
 """
 
 
+# date steps ----------------------------------------------------------------
+
+def date_steps(readings: DataFrame) -> DataFrame:
+    """The date arithmetic the jobs use, applied to the latest reading time.
+
+    One row: the latest time, one day before it, a week before and after it,
+    one calendar month before it (time of day kept, clamped to month end) and
+    its date.  NULLs for an empty table.
+    """
+    m = F.max("datetime")
+    return readings.agg(
+        m.alias("latest"),
+        (m - F.expr("INTERVAL 1 DAY")).alias("day_before"),
+        (m - F.expr("INTERVAL 7 DAYS")).alias("week_before"),
+        (m + F.expr("INTERVAL 7 DAYS")).alias("week_after"),
+        (m - F.expr("INTERVAL 1 MONTH")).alias("month_before"),
+        F.to_date(m).alias("latest_date"))
+
+
+def date_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+    """The day, week and month steps from the fact table's latest reading."""
+    return date_steps(TableFolder(spark, folder).readings)
+
+
+DATE_ARITHMETIC_SQL = """
+SELECT max(datetime) AS latest, max(datetime) - INTERVAL 1 DAY AS day_before,
+       max(datetime) - INTERVAL 7 DAYS AS week_before,
+       max(datetime) + INTERVAL 7 DAYS AS week_after,
+       max(datetime) - INTERVAL 1 MONTH AS month_before,
+       CAST(max(datetime) AS DATE) AS latest_date
+FROM aqi_readings
+"""
+
+
 # stored-table scans ------------------------------------------------------
 
 def readings_between(readings: DataFrame, lo: str, hi: str) -> DataFrame:

@@ -350,6 +350,11 @@ def format_report_date(spark: SparkSession, folder: str) -> DataFrame:
     return report_date_of(clean_daily(TableFolder(spark, folder)))
 
 
+FORMAT_REPORT_DATE_SQL = f"""
+SELECT strftime(max(datetime), '%A, %B %d, %Y') AS report_date FROM ({CLEAN_DAILY_SQL})
+"""
+
+
 def severity_of(daily: DataFrame, pollutant: str = PM25_NAME) -> DataFrame:
     """Each daily average of a pollutant with its health band."""
     return (daily.where(F.col("pollutant") == pollutant)
