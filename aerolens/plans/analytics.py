@@ -3,7 +3,7 @@
 These are the example reads of the model: the enriched fact view, daily
 country averages, PM2.5 against GDP, per-country counts and rankings, and
 single-country reports.  Country-level reports default to the country of the
-reference station.
+home station, the monitoring site (location 7001 by default) a user follows.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from aerolens.operators.ordering import with_dense_rank
 from aerolens.plans.sqltext import ENRICHED_SQL, STATION_COUNTRY_SQL, mean_sql
 from aerolens.sources.tables import TableFolder
 
-# The reference monitoring station; single-country reports default to its country.
-REFERENCE_STATION = 7001
+# The home monitoring station: single-country reports and the explorer default to its country.
+HOME_STATION = 7001
 # PM2.5: its pollutant id and its name in the pollutant catalogue.
 PM25_ID = 2
 PM25_NAME = "pm25"
@@ -32,7 +32,7 @@ def enriched(t) -> DataFrame:
     return enrich_readings(t.readings, t.locations, t.countries, t.pollutants)
 
 
-def station_country(t, location_id: int = REFERENCE_STATION) -> Column:
+def station_country(t, location_id: int = HOME_STATION) -> Column:
     """Scalar: the name of a station's country."""
     return country_of_location(t.locations, t.countries, location_id)
 
@@ -160,7 +160,7 @@ def trailing_month_by_locality(t, country=None, months: int = 1) -> DataFrame:
 
 
 def locality_trailing_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference station's country: last month's means per locality."""
+    """The home station's country: last month's means per locality."""
     return trailing_month_by_locality(TableFolder(spark, folder))
 
 
@@ -245,7 +245,7 @@ def pollutants_measured_in(t, country=None) -> DataFrame:
 
 
 def pollutants_in_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The pollutants some sensor measures in the reference station's country."""
+    """The pollutants some sensor measures in the home station's country."""
     return pollutants_measured_in(TableFolder(spark, folder))
 
 
@@ -268,7 +268,7 @@ def country_at_latest(t, country=None) -> DataFrame:
 
 
 def latest_country_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference station's country at the table-wide latest timestamp."""
+    """The home station's country at the table-wide latest timestamp."""
     return country_at_latest(TableFolder(spark, folder))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from aerolens.functions import bands
 from aerolens.functions.numeric import rounded_mean
 from aerolens.operators.ordering import with_position
-from aerolens.plans.analytics import (PM25_NAME, REFERENCE_STATION, average_by_country_day,
+from aerolens.plans.analytics import (PM25_NAME, HOME_STATION, average_by_country_day,
                                       pm25_against_gdp, station_country)
 from aerolens.plans.sqltext import ENRICHED_SQL, STATION_COUNTRY_SQL, mean_sql
 from aerolens.sources.tables import TableFolder
@@ -130,7 +130,7 @@ FROM (SELECT DISTINCT country FROM ({CLEAN_DAILY_SQL}) WHERE country IS NOT NULL
 
 
 def default_selection(t) -> DataFrame:
-    """The explorer's default countries: the reference station's country and
+    """The explorer's default countries: the home station's country and
     the named country with the lowest id."""
     station = t.countries.where(F.col("country_name") == station_country(t)).select(
         F.col("country_name").alias("country"))

@@ -24,6 +24,7 @@ A rerun with the same inputs leaves every table's content unchanged.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -210,8 +211,10 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
     date_from = date_to = None
     if use_window:
         date_to = as_of
-        date_from = start if start is not None else store.readings.select(
-            F.to_date(F.max("datetime") - F.expr("INTERVAL 1 DAY"))).first()[0]
+        date_from = start
+        if start is None:
+            latest = store.latest_reading()
+            date_from = (latest - dt.timedelta(days=1)).date() if latest is not None else None
     batch = prepare_batch(inputs, store.locations, store.pollutants, date_from, date_to)
 
     # Freeze the validated batch before any table changes: validation read
@@ -223,7 +226,7 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
 
     active_ids = accepted.select("location_id").distinct()
     active = batch.current.join(active_ids, "location_id", "left_semi").persist()
-    dims = _dimension_rows(active)
+    dims = {name: (rows.persist(), bad) for name, (rows, bad) in _dimension_rows(active).items()}
     stored_of = {"country_facts": store.countries, "pollutant_params": store.pollutants,
                  "monitor_sites": store.locations, "sensor_registry": store.sensors}
     names = ["country_facts", "pollutant_params", "monitor_sites", "sensor_registry"]
@@ -251,6 +254,8 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
         b_rows = dims[name][1].withColumn("table", F.lit(name))
         bad_rows = b_rows if bad_rows is None else bad_rows.unionByName(b_rows)
     store.quarantine("dimensions", bad_rows, load_id)
+    for rows, _ in dims.values():
+        rows.unpersist()
     active.unpersist()
     report = [(n, int(dim_report[n]["submitted"]), int(dim_report[n]["inserted"]),
                int(dim_report[n]["submitted"] - dim_report[n]["inserted"]), 0,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerolens.functions.timestamps import parse_local_timestamp
 from aerolens.operators import integrity, merge, readings, rollup
-from aerolens.plans.analytics import REFERENCE_STATION
+from aerolens.plans.analytics import HOME_STATION
 from aerolens.sources.tables import TableFolder
 
 FLAT_COLUMNS = ["fetched_at", "sensor_id", "sensor_pos", "location_id", "result_pos",
@@ -125,8 +125,8 @@ GROUP BY 1, 2, 3, 4
 
 
 def union_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """All sensors' valid March 2024 readings of the reference station."""
-    return readings.sensor_readings(_flat(spark, folder), REFERENCE_STATION,
+    """All sensors' valid March 2024 readings of the home station."""
+    return readings.sensor_readings(_flat(spark, folder), HOME_STATION,
                                     "2024-03-01", "2024-03-31")
 
 

@@ -16,6 +16,7 @@ partitions it was read from, which also cuts the lineage of the load.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -103,6 +104,28 @@ class Store:
     def readings(self) -> DataFrame:
         return self.facts().select(*schemas.READING_COLUMNS)
 
+    def _partition_values(self, table: str, column: str) -> list[str]:
+        """Values of a table's partition column, from the folder listing alone."""
+        if not self.exists(table):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{column}="
+        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+    def fact_dates(self) -> list[dt.date]:
+        """The dates holding a fact partition, from the folder listing alone."""
+        return [dt.date.fromisoformat(v) for v in self._partition_values(FACTS, "reading_date")]
+
+    def latest_reading(self) -> dt.datetime | None:
+        """The latest stored reading time, read from the newest date partition only."""
+        dates = self.fact_dates()
+        if not dates:
+            return None
+        return self.facts(dates=[max(dates)]).agg(F.max("datetime")).first()[0]
+
     def write_facts(self, merged: DataFrame, stage: bool = True) -> None:
         """Replaces the date partitions present in ``merged`` with its rows.
 
@@ -118,15 +141,20 @@ class Store:
 
     # dimensions ----------------------------------------------------------
     def dimension(self, name: str) -> DataFrame:
-        """The latest version of a dimension table (empty if never written)."""
+        """The latest version of a dimension table (empty if never written).
+
+        The version is read from the folder listing, so only its partition is
+        scanned.
+        """
         schema = DIMENSIONS[name]
-        if not self.exists(name):
+        versions = self._partition_values(name, "version")
+        if not versions:
             return self.spark.createDataFrame([], schema)
-        versions = (self.spark.read.schema(T.StructType(schema.fields + [
-                        T.StructField("version", T.LongType())]))
-                    .parquet(self.path(name)))
-        latest = versions.select(F.max("version")).scalar()
-        return versions.where(F.col("version") == latest).select(*schema.fieldNames())
+        return (self.spark.read.schema(T.StructType(schema.fields + [
+                    T.StructField("version", T.LongType())]))
+                .parquet(self.path(name))
+                .where(F.col("version") == F.lit(max(int(v) for v in versions)))
+                .select(*schema.fieldNames()))
 
     def write_dimension(self, name: str, df: DataFrame) -> None:
         """Publishes ``df`` as the new version of a dimension table.
