@@ -310,6 +310,78 @@ LIMIT 50
 """
 
 
+# monthly PM2.5 trend ------------------------------------------------------
+
+def monthly_pm25(t) -> DataFrame:
+    """Mean PM2.5 (by name, 2 places) per country and calendar month, with the
+    change from the country's previous month with data.
+
+    The window runs per country over its months only, after aggregation, so
+    no partition holds more than one row per month.
+    """
+    from pyspark.sql import Window
+    rows = enriched(t).where(F.col("pollutant") == PM25_NAME)
+    monthly = (rows.groupBy(F.col("country_name").alias("country"),
+                            F.trunc(F.to_date("datetime"), "month").alias("month"))
+               .agg(rounded_mean(F.col("value"), 2).alias("avg_pm25"),
+                    F.count(F.lit(1)).alias("n_readings")))
+    prev = F.lag("avg_pm25").over(Window.partitionBy("country").orderBy("month"))
+    return (monthly.withColumn("prev_avg_pm25", prev)
+            .withColumn("change", F.round(F.col("avg_pm25") - F.col("prev_avg_pm25"), 2)))
+
+
+def pm25_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean PM2.5 per country and its change from the previous month."""
+    return monthly_pm25(TableFolder(spark, folder))
+
+
+PM25_MONTHLY_TREND_SQL = f"""
+SELECT *, round(avg_pm25 - prev_avg_pm25, 2) AS change FROM (
+  SELECT *, lag(avg_pm25) OVER (PARTITION BY country ORDER BY month) AS prev_avg_pm25 FROM (
+    SELECT country_name AS country, CAST(date_trunc('month', datetime) AS DATE) AS month,
+           {mean_sql('value', 2)} AS avg_pm25, count(*) AS n_readings
+    FROM ({ENRICHED_SQL}) WHERE pollutant = 'pm25' GROUP BY 1, 2))
+"""
+
+
+# gaps in the stored series ------------------------------------------------
+
+def gaps(readings: DataFrame) -> DataFrame:
+    """Runs of missing days in each (location, pollutant) series.
+
+    Between two consecutive stored readings whose dates are more than a day
+    apart, the dates strictly between them are missing.  ``lead`` runs per
+    series; a series holds one row per day, so its window partition is
+    bounded by the calendar.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("location_id", "pollutant_id").orderBy("datetime")
+    days = readings.select("location_id", "pollutant_id", "datetime",
+                           F.to_date("datetime").alias("day"))
+    nxt = days.withColumn("next_day", F.lead("day").over(w))
+    return (nxt.where(F.datediff("next_day", "day") > 1)
+            .select("location_id", "pollutant_id",
+                    F.date_add("day", 1).alias("gap_from"),
+                    F.date_sub("next_day", 1).alias("gap_to"),
+                    (F.datediff("next_day", "day") - 1).alias("days_missing")))
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing days in every stored location and pollutant series."""
+    return gaps(TableFolder(spark, folder).readings)
+
+
+READING_GAPS_SQL = """
+SELECT location_id, pollutant_id, day + 1 AS gap_from, next_day - 1 AS gap_to,
+       CAST(next_day - day - 1 AS INTEGER) AS days_missing FROM (
+  SELECT location_id, pollutant_id, CAST(datetime AS DATE) AS day,
+         lead(CAST(datetime AS DATE)) OVER (PARTITION BY location_id, pollutant_id
+                                            ORDER BY datetime) AS next_day
+  FROM aqi_readings)
+WHERE next_day - day > 1
+"""
+
+
 # date steps ----------------------------------------------------------------
 
 def date_steps(readings: DataFrame) -> DataFrame:

@@ -98,6 +98,49 @@ def active_locations(spark: SparkSession, folder: str) -> DataFrame:
                             "2024-07-01")
 
 
+def lagging_locations(worklist: DataFrame, readings_df: DataFrame, locations: DataFrame,
+                      max_days_behind: int = 1) -> DataFrame:
+    """Listed locations whose latest stored reading is more than
+    ``max_days_behind`` days older than the table's latest, or missing.
+
+    A load re-reads one day back, so a location further behind has stopped
+    reporting and is a candidate for replacement in the id list.
+    """
+    ids = listed_ids(worklist).groupBy("location_id").agg(F.min("pos").alias("pos"))
+    last = readings_df.groupBy("location_id").agg(F.max("datetime").alias("latest_reading"))
+    m = readings_df.select(F.to_date(F.max("datetime"))).scalar()
+    known = locations.select(F.col("id").alias("location_id"), F.lit(True).alias("__known"))
+    behind = F.datediff(m, F.to_date("latest_reading"))
+    return (ids.join(last, "location_id", "left").join(known, "location_id", "left")
+            .select("pos", "location_id", "latest_reading", behind.alias("days_behind"),
+                    F.coalesce("__known", F.lit(False)).alias("known_location"))
+            .where(F.col("latest_reading").isNull() | (F.col("days_behind") > max_days_behind)))
+
+
+def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed locations that have fallen behind the fact table."""
+    t = TableFolder(spark, folder)
+    return lagging_locations(t.worklist, t.readings, t.locations)
+
+
+def _stale_sql() -> str:
+    from aerolens.plans.documents import ID_LIST_READ_SQL
+    return f"""
+SELECT pos, i.location_id, l.latest_reading,
+       CAST((SELECT CAST(max(datetime) AS DATE) FROM aqi_readings)
+            - CAST(l.latest_reading AS DATE) AS INTEGER) AS days_behind,
+       i.location_id IN (SELECT id FROM monitor_sites) AS known_location
+FROM (SELECT location_id, min(pos) AS pos FROM ({ID_LIST_READ_SQL}) GROUP BY 1) i
+LEFT JOIN (SELECT location_id, max(datetime) AS latest_reading FROM aqi_readings GROUP BY 1) l
+  ON i.location_id = l.location_id
+WHERE l.latest_reading IS NULL
+   OR (SELECT CAST(max(datetime) AS DATE) FROM aqi_readings) - CAST(l.latest_reading AS DATE) > 1
+"""
+
+
+STALE_LOCATIONS_SQL = _stale_sql()
+
+
 @dataclass
 class Batch:
     accepted: DataFrame
