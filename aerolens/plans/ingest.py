@@ -143,10 +143,18 @@ STALE_LOCATIONS_SQL = _stale_sql()
 
 @dataclass
 class Batch:
-    accepted: DataFrame
-    rejected: DataFrame
+    """A load's readings tagged with their reasons (NULL when accepted) and the
+    current documents of the listed locations."""
+    tagged: DataFrame
     current: DataFrame
-    submitted: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.tagged.where(F.col("reasons").isNull()).drop("reasons")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.tagged.where(F.col("reasons").isNotNull())
 
 
 def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
@@ -183,11 +191,9 @@ def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
         F.array(F.when(F.col("__known_location").isNull(), F.lit("location_unknown")),
                 F.when(F.col("pollutant_id").isNotNull() & F.col("__known_pollutant").isNull(),
                        F.lit("pollutant_unknown")))))
-    tagged = checked.withColumn("reasons", reasons).drop("__known_location", "__known_pollutant")
-    cols = schemas.FLAT_READINGS.fieldNames()
-    accepted = tagged.where(F.size("reasons") == 0).select(*cols)
-    rejected = tagged.where(F.size("reasons") > 0).select(*cols, "reasons")
-    return Batch(accepted, rejected, current, submitted)
+    tagged = checked.select(*schemas.FLAT_READINGS.fieldNames(),
+                            F.when(F.size(reasons) > 0, reasons).alias("reasons"))
+    return Batch(tagged, current)
 
 
 def _stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -262,10 +268,8 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
 
     # Freeze the validated batch before any table changes: validation read
     # the stored dimensions, which the load is about to rewrite.
-    tagged = _stage(spark, batch.accepted.withColumn("reasons", F.lit(None).cast("array<string>"))
-                    .unionByName(batch.rejected), "stage-batch")
-    accepted = tagged.where(F.col("reasons").isNull()).drop("reasons")
-    rejected = tagged.where(F.col("reasons").isNotNull())
+    staged = Batch(_stage(spark, batch.tagged, "stage-batch"), batch.current)
+    tagged, accepted, rejected = staged.tagged, staged.accepted, staged.rejected
 
     active_ids = accepted.select("location_id").distinct()
     active = batch.current.join(active_ids, "location_id", "left_semi").persist()
