@@ -92,25 +92,41 @@ def insert_ignore_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
                                          for c in payload + ENVELOPE_COLUMNS])
 
 
-def upsert_rows(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+def _origin() -> F.Column:
+    """'inserted', 'updated' or 'kept': where a merged key's row came from."""
+    in_stored = F.max((F.col("__src") == 0).cast("int")) == 1
+    in_batch = F.max((F.col("__src") == 1).cast("int")) == 1
+    return (F.when(in_batch & in_stored, F.lit("updated"))
+            .when(in_batch, F.lit("inserted")).otherwise(F.lit("kept")))
+
+
+def upsert_rows(stored: DataFrame, batch: DataFrame, key: list[str],
+                with_origin: bool = False) -> DataFrame:
     """Replaces stored rows by batch rows of the same key; inserts new keys.
 
     ``batch`` must hold one row per key and the stored table's columns.
+    ``with_origin`` adds a column ``origin`` telling inserted, updated and
+    kept keys apart, computed in the same aggregation.
     """
     cols = stored.columns
     both = (stored.select(*cols).withColumn("__src", F.lit(0))
             .unionByName(batch.select(*cols).withColumn("__src", F.lit(1))))
     payload = [c for c in cols if c not in key]
-    merged = both.groupBy(*key).agg(F.max_by(_payload(payload), F.col("__src")).alias("__w"))
-    return merged.select(*key, *[F.col(f"__w.{c}").alias(c) for c in payload])
+    aggs = [F.max_by(_payload(payload), F.col("__src")).alias("__w")]
+    if with_origin:
+        aggs.append(_origin().alias("origin"))
+    merged = both.groupBy(*key).agg(*aggs)
+    return merged.select(*key, *[F.col(f"__w.{c}").alias(c) for c in payload],
+                         *(["origin"] if with_origin else []))
 
 
 def upsert_columns(stored: DataFrame, batch: DataFrame, key: list[str],
-                   columns: list[str]) -> DataFrame:
+                   columns: list[str], with_origin: bool = False) -> DataFrame:
     """Updates only ``columns`` from the batch and keeps the stored rest.
 
     A batch value replaces the stored one even when it is NULL.  New keys
     are inserted with NULL in the columns the batch does not supply.
+    ``with_origin`` adds the ``origin`` column as in :func:`upsert_rows`.
     """
     cols = stored.columns
     kept = [c for c in cols if c not in key and c not in columns]
@@ -121,7 +137,9 @@ def upsert_columns(stored: DataFrame, batch: DataFrame, key: list[str],
     both = stored_side.unionByName(batch_side.withColumn("__src", F.lit(1)))
     aggs = [F.max_by(F.col(c), F.col("__src")).alias(c) for c in columns]
     aggs += [F.max(F.when(F.col("__src") == 0, F.col(c))).alias(c) for c in kept]
-    return both.groupBy(*key).agg(*aggs).select(*cols)
+    if with_origin:
+        aggs.append(_origin().alias("origin"))
+    return both.groupBy(*key).agg(*aggs).select(*cols, *(["origin"] if with_origin else []))
 
 
 def facts_only(df: DataFrame) -> DataFrame:

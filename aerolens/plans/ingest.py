@@ -273,40 +273,37 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
 
     active_ids = accepted.select("location_id").distinct()
     active = batch.current.join(active_ids, "location_id", "left_semi").persist()
-    dims = {name: (rows.persist(), bad) for name, (rows, bad) in _dimension_rows(active).items()}
+    dims = _dimension_rows(active)
     stored_of = {"country_facts": store.countries, "pollutant_params": store.pollutants,
                  "monitor_sites": store.locations, "sensor_registry": store.sensors}
     names = ["country_facts", "pollutant_params", "monitor_sites", "sensor_registry"]
-    outcomes = None
+    bad_rows = None
     for name in names:
-        rows, bad = dims[name]
-        stored_ids = stored_of[name].select("id", F.lit(True).alias("__stored"))
-        o = rows.join(stored_ids, "id", "left").agg(
-            F.lit(name).alias("table"),
-            F.count(F.lit(1)).alias("submitted"),
-            F.count_if(F.col("__stored").isNull()).alias("inserted"),
-            bad.select(F.count(F.lit(1))).scalar().alias("rejected"))
-        outcomes = o if outcomes is None else outcomes.unionByName(o)
-    dim_report = {r["table"]: r for r in outcomes.collect()}
+        b_rows = dims[name][1].withColumn("table", F.lit(name))
+        bad_rows = b_rows if bad_rows is None else bad_rows.unionByName(b_rows)
+    bad_rows = bad_rows.persist()
+    n_bad = {r["table"]: r["n"] for r in bad_rows.groupBy("table")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    store.quarantine("dimensions", bad_rows, load_id)
+    bad_rows.unpersist()
+    report = []
     for name in names:
         rows, _ = dims[name]
         stored = stored_of[name]
         if name == "country_facts":
-            merged = merge.upsert_columns(stored, rows, ["id"], ["country_name"])
+            merged = merge.upsert_columns(stored, rows, ["id"], ["country_name"], with_origin=True)
         else:
-            merged = merge.upsert_rows(stored, rows, ["id"])
-        store.write_dimension(name, merged)
-    bad_rows = None
-    for name in names:
-        b_rows = dims[name][1].withColumn("table", F.lit(name))
-        bad_rows = b_rows if bad_rows is None else bad_rows.unionByName(b_rows)
-    store.quarantine("dimensions", bad_rows, load_id)
-    for rows, _ in dims.values():
-        rows.unpersist()
+            merged = merge.upsert_rows(stored, rows, ["id"], with_origin=True)
+        # The merge is persisted so its outcome counts and the write share one
+        # evaluation; the new version does not overwrite the one it reads.
+        merged = merged.persist()
+        origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+        store.write_dimension(name, merged.drop("origin"))
+        merged.unpersist()
+        inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
+        report.append((name, inserted + updated, inserted, updated, 0, n_bad.get(name, 0)))
     active.unpersist()
-    report = [(n, int(dim_report[n]["submitted"]), int(dim_report[n]["inserted"]),
-               int(dim_report[n]["submitted"] - dim_report[n]["inserted"]), 0,
-               int(dim_report[n]["rejected"])) for n in names]
 
     # The touched dates are few (bounded by the calendar), so they come to
     # the Spark driver as a partition filter: only those partitions are read.
