@@ -16,8 +16,11 @@ def with_position(df: DataFrame, order: list[Column | str], name: str,
 
     One range exchange and a sort within each partition; the row's index in
     its partition comes from ``monotonically_increasing_id`` (the partition
-    index in the upper bits, the row's place in the lower ones).  The order
-    must be total (ties broken) for positions to be deterministic.
+    index in the upper bits, the row's place in the lower ones).  The rows
+    and the per-partition counts read the same exchange (Spark reuses it);
+    with exchange reuse switched off the numbered rows are persisted instead,
+    so both reads see the same range bounds.  The order must be total (ties
+    broken) for positions to be deterministic.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     part = "__part"
@@ -25,6 +28,8 @@ def with_position(df: DataFrame, order: list[Column | str], name: str,
                 .withColumn(part, F.spark_partition_id())
                 .withColumn("__local", F.monotonically_increasing_id()
                             - F.shiftleft(F.col(part).cast("long"), 33)))
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        numbered = numbered.persist()
     counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition of the range exchange: bounded by the partition count.
     offsets = counts.select(

@@ -59,3 +59,14 @@ def test_jdbc_roundtrip_keeps_every_value(spark, odd):
     assert back.schema.simpleString() == readings.schema.simpleString()
     assert sorted(map(tuple, back.collect()), key=repr) == \
         sorted(map(tuple, readings.collect()), key=repr)
+
+
+def test_scan_report_counts_skipped_responses(spark, odd):
+    from aerolens.plans.documents import scan_listed_locations, scan_report
+    t = TableFolder(spark, odd)
+    report = scan_report(t.worklist, t.location_docs).first()
+    docs = t.location_docs.collect()
+    assert report["failed_responses"] == sum(1 for r in docs if r["results"] is None)
+    assert report["empty_responses"] == sum(1 for r in docs if r["results"] == [])
+    assert report["found"] == scan_listed_locations(t.worklist, t.location_docs).count()
+    assert report["found"] <= report["listed"]

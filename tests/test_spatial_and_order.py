@@ -71,3 +71,15 @@ def test_dense_rank(spark):
     df = spark.createDataFrame([("x", 3.0), ("y", 5.0), ("z", 3.0), ("w", 1.0)], "k string, v double")
     got = {r["k"]: r["rank"] for r in with_dense_rank(df, "v", "rank", descending=True).collect()}
     assert got == {"y": 1, "x": 2, "z": 2, "w": 3}
+
+
+def test_with_position_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = [(i * 7 % 101, i) for i in range(300)]
+        df = spark.createDataFrame(rows, "a int, b int").repartition(6)
+        got = sorted((r["pos"], r["a"], r["b"]) for r in with_position(df, ["a", "b"], "pos")
+                     .collect())
+        assert got == [(i + 1, a, b) for i, (a, b) in enumerate(sorted(rows))]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
