@@ -379,6 +379,33 @@ FROM ({CLEAN_DAILY_SQL}) WHERE pollutant = 'pm25'
 """
 
 
+def exceedance_days(daily: DataFrame, threshold: float = 35.5,
+                    pollutant: str = PM25_NAME) -> DataFrame:
+    """Per country and calendar month: days with a daily average of the
+    pollutant at or above ``threshold`` (35.5 µg/m³ opens the PM2.5 band
+    'Unhealthy for Sensitive Groups'), out of the days with a value."""
+    rows = daily.where((F.col("pollutant") == pollutant) & F.col("avg_value").isNotNull())
+    return (rows.groupBy("country", F.trunc(F.to_date("datetime"), "month").alias("month"))
+            .agg(F.count_if(F.col("avg_value") >= threshold).alias("days_exceeding"),
+                 F.count(F.lit(1)).alias("days_with_data"),
+                 F.max("avg_value").alias("worst_day_value")))
+
+
+def pm25_exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count of days each country's PM2.5 average is unhealthy for
+    sensitive groups or worse."""
+    return exceedance_days(clean_daily(TableFolder(spark, folder)))
+
+
+PM25_EXCEEDANCE_DAYS_SQL = f"""
+SELECT country, CAST(date_trunc('month', datetime) AS DATE) AS month,
+       count(*) FILTER (WHERE avg_value >= 35.5) AS days_exceeding,
+       count(*) AS days_with_data, max(avg_value) AS worst_day_value
+FROM ({CLEAN_DAILY_SQL}) WHERE pollutant = 'pm25' AND avg_value IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def capped(daily: DataFrame, ceilings: dict | None = None) -> DataFrame:
     """Daily averages capped at per-pollutant ceilings (opt-in)."""
     return daily.select(*DAILY_KEY[:3], bands.cap_value(F.col("pollutant"), F.col("avg_value"),
