@@ -8,7 +8,7 @@ array position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from aerolens.functions.numeric import nan_to_null
 from aerolens.functions.timestamps import parse_local_timestamp
@@ -97,7 +97,6 @@ def earliest_per_sensor(flat: DataFrame, n: int) -> DataFrame:
     ``row_number`` under a ``<=`` filter plans as a per-group limit, so each
     task keeps at most ``n`` rows per sensor before the shuffle.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("sensor_id").orderBy("datetime", "fetched_at", "result_pos")
     return (valid_readings(flat).where(F.col("datetime").isNotNull())
             .withColumn("__rn", F.row_number().over(w))

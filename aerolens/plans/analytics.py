@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from aerolens.functions.numeric import rounded_mean
 from aerolens.operators.enrich import (ENRICHED_COLUMNS, country_of_location, enrich_readings,
@@ -319,7 +319,6 @@ def monthly_pm25(t) -> DataFrame:
     The window runs per country over its months only, after aggregation, so
     no partition holds more than one row per month.
     """
-    from pyspark.sql import Window
     rows = enriched(t).where(F.col("pollutant") == PM25_NAME)
     monthly = (rows.groupBy(F.col("country_name").alias("country"),
                             F.trunc(F.to_date("datetime"), "month").alias("month"))
@@ -354,7 +353,6 @@ def gaps(readings: DataFrame) -> DataFrame:
     series; a series holds one row per day, so its window partition is
     bounded by the calendar.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("location_id", "pollutant_id").orderBy("datetime")
     days = readings.select("location_id", "pollutant_id", "datetime",
                            F.to_date("datetime").alias("day"))

@@ -8,12 +8,11 @@ column names (the pollutant catalogue's names) reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from aerolens.functions import bands
-from aerolens.functions.numeric import rounded_mean
 from aerolens.operators.ordering import with_position
-from aerolens.plans.analytics import (PM25_NAME, HOME_STATION, average_by_country_day,
+from aerolens.plans.analytics import (PM25_NAME, average_by_country_day,
                                       pm25_against_gdp, station_country)
 from aerolens.plans.sqltext import ENRICHED_SQL, STATION_COUNTRY_SQL, mean_sql
 from aerolens.sources.tables import TableFolder
@@ -313,7 +312,6 @@ def extremes(snapshot: DataFrame, k: int = EXTREMES_PER_SIDE) -> DataFrame:
     desc = [F.col("avg_value").desc(), F.col("country").desc(), F.col("datetime").desc()]
     low = snapshot.orderBy(*asc).limit(k).withColumn("side", F.lit("lowest"))
     high = snapshot.orderBy(*desc).limit(k).withColumn("side", F.lit("highest"))
-    from pyspark.sql import Window
     w = Window.partitionBy("side").orderBy(*asc)
     return (low.unionByName(high)
             .withColumn("position", F.row_number().over(w))

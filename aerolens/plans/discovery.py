@@ -18,7 +18,9 @@ from aerolens.functions.text import fold_name
 from aerolens.operators import documents
 from aerolens.operators.ordering import broadcast_if_small, with_position
 from aerolens.operators.spatial import points_in_boxes
+from aerolens.session import build_session, new_work_dir
 from aerolens.sources import idlist
+from aerolens.sources.landed import read_landed
 from aerolens.sources.tables import TableFolder
 
 # Locations kept per capital's box.
@@ -314,7 +316,6 @@ def discover(spark: SparkSession, feed: DataFrame, capitals: DataFrame, docs: Da
 
 def location_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """The discovery job over a folder's feed, capitals and location documents."""
-    from aerolens.session import new_work_dir
     t = TableFolder(spark, folder)
     return discover(spark, t.country_feed, t.capitals, t.location_docs,
                     new_work_dir(spark, "discovered-ids"))["ids"]
@@ -341,8 +342,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for the id list")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     args = parser.parse_args(argv)
-    from aerolens.session import build_session
-    from aerolens.sources.landed import read_landed
     spark = build_session("aerolens-discovery")
     feed, _ = read_landed(spark, args.country_feed, schemas.COUNTRY_FEED, args.format)
     docs, _ = read_landed(spark, args.location_docs, schemas.LOCATION_DOCS, args.format)

@@ -32,11 +32,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerolens import schemas
 from aerolens.operators import documents, integrity, merge, readings
-from aerolens.plans.documents import listed_ids
-from aerolens.session import new_work_dir
+from aerolens.plans.documents import ID_LIST_READ_SQL, listed_ids
+from aerolens.plans.measurements import FLAT_SQL
+from aerolens.session import build_session, new_work_dir
+from aerolens.sources.idlist import read_id_tokens
+from aerolens.sources.landed import read_landed
 from aerolens.sources.store import Store
 from aerolens.sources.tables import TableFolder
 
+
 @dataclass
 class LandedInputs:
     """What a load reads besides the store: the id list and landed responses."""
@@ -124,7 +128,6 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stale_sql() -> str:
-    from aerolens.plans.documents import ID_LIST_READ_SQL
     return f"""
 SELECT pos, i.location_id, l.latest_reading,
        CAST((SELECT CAST(max(datetime) AS DATE) FROM aqi_readings)
@@ -396,8 +399,6 @@ def backfill_load(spark: SparkSession, folder: str) -> DataFrame:
 
 # What a load into a copy of the store returns, stated in SQL.
 def _load_sql(lower_bound: str, upper_bound: str, stored_facts: str, known_locations: str) -> str:
-    from aerolens.plans.documents import ID_LIST_READ_SQL
-    from aerolens.plans.measurements import FLAT_SQL
     return f"""
 WITH ids AS (SELECT DISTINCT location_id FROM ({ID_LIST_READ_SQL})),
 cur AS (SELECT * FROM (
@@ -447,9 +448,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", required=True, help="run date, YYYY-MM-DD")
     parser.add_argument("--start", help="explicit first date, for backfills")
     args = parser.parse_args(argv)
-    from aerolens.session import build_session
-    from aerolens.sources.idlist import read_id_tokens
-    from aerolens.sources.landed import read_landed
     spark = build_session("aerolens-load")
     loc, loc_rejects = read_landed(spark, args.location_docs, schemas.LOCATION_DOCS, args.format)
     meas, meas_rejects = read_landed(spark, args.measurement_docs, schemas.MEASUREMENT_DOCS,

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from aerolens import schemas
+from aerolens.operators.merge import ensure_envelope
 from aerolens.session import new_work_dir
 
 FACTS = "aqi_readings"
@@ -60,7 +61,7 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
      .partitionBy(partition).parquet(path))
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -78,7 +79,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return _fs_exists(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
 
     # facts ---------------------------------------------------------------
     def facts(self, date_from=None, date_to=None, dates=None) -> DataFrame:
@@ -203,5 +204,4 @@ class Store:
             if df is not None:
                 self.write_dimension(name, df)
         if readings is not None:
-            from aerolens.operators.merge import ensure_envelope
             self.write_facts(ensure_envelope(readings), stage=False)

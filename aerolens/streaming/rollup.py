@@ -21,8 +21,8 @@ from aerolens import schemas
 from aerolens.functions.timestamps import period_end_of_day
 from aerolens.operators.merge import upsert_rows
 from aerolens.operators.rollup import ROLLUP_KEY, rollup_aggregates, usable_samples
-from aerolens.session import new_work_dir
-from aerolens.sources.store import _fs_exists, overwrite_partitions
+from aerolens.session import build_session, new_work_dir
+from aerolens.sources.store import path_exists, overwrite_partitions
 
 ROLLUP_SCHEMA = ("datetime timestamp_ntz, sensor_id bigint, location_id bigint, "
                  "pollutant_id bigint, value double, min_val double, max_val double, "
@@ -53,7 +53,7 @@ def streaming_rollup(samples: DataFrame, max_lateness: str | None = None) -> Dat
 
 def read_rollup(spark: SparkSession, output: str) -> DataFrame:
     """The rollup table written by the stream (empty before its first batch)."""
-    if not _fs_exists(spark, output):
+    if not path_exists(spark, output):
         return spark.createDataFrame([], ROLLUP_SCHEMA)
     return (spark.read.schema(ROLLUP_SCHEMA + ", day date").parquet(output)
             .drop("day"))
@@ -103,7 +103,6 @@ def main(argv: list[str] | None = None) -> None:
     """Command line: roll up newly landed raw samples, then stop."""
     import argparse
 
-    from aerolens.session import build_session
     parser = argparse.ArgumentParser(description="Keep the daily rollup of raw samples current.")
     parser.add_argument("--landing", required=True)
     parser.add_argument("--output", required=True)
