@@ -144,6 +144,57 @@ WHERE l.latest_reading IS NULL
 STALE_LOCATIONS_SQL = _stale_sql()
 
 
+def pollutant_coverage(worklist: DataFrame, docs: DataFrame, readings_df: DataFrame) -> DataFrame:
+    """Per listed location and pollutant: whether its current document lists a
+    sensor for it, and whether the fact table holds readings of it.
+
+    A sensor without readings points at a failing sensor; readings without a
+    current sensor at one that was removed.  One full outer join of two
+    aggregated sides, keyed by (location, pollutant).
+    """
+    ids = listed_ids(worklist).select("location_id").distinct()
+    current = documents.current_documents(docs).join(ids, "location_id", "left_semi")
+    sensors = (documents.sensor_elements(current)
+               .where(F.col("s.parameter.id").isNotNull())
+               .groupBy("location_id", F.col("s.parameter.id").alias("pollutant_id"))
+               .agg(F.count(F.lit(1)).alias("n_sensors")))
+    stored = (readings_df.join(ids, "location_id", "left_semi")
+              .groupBy("location_id", "pollutant_id")
+              .agg(F.count(F.lit(1)).alias("n_readings"),
+                   F.max("datetime").alias("latest_reading")))
+    both = sensors.join(stored, ["location_id", "pollutant_id"], "full_outer")
+    return both.select("location_id", "pollutant_id",
+                       F.coalesce("n_sensors", F.lit(0)).alias("n_sensors"),
+                       F.coalesce("n_readings", F.lit(0)).alias("n_readings"),
+                       "latest_reading")
+
+
+def location_pollutant_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed locations' current sensors against their stored readings."""
+    t = TableFolder(spark, folder)
+    return pollutant_coverage(t.worklist, t.location_docs, t.readings)
+
+
+LOCATION_POLLUTANT_COVERAGE_SQL = f"""
+WITH ids AS (SELECT DISTINCT location_id FROM ({ID_LIST_READ_SQL})),
+cur AS (SELECT * FROM (
+  SELECT results[1].id AS location_id, results[1] AS doc,
+         row_number() OVER (PARTITION BY results[1].id ORDER BY fetched_at DESC) AS rn
+  FROM location_docs WHERE len(results) > 0 AND results[1].id IS NOT NULL) WHERE rn = 1
+  AND location_id IN (SELECT location_id FROM ids)),
+s AS (SELECT location_id, p AS pollutant_id, count(*) AS n_sensors FROM (
+        SELECT location_id, unnest(doc.sensors).parameter.id AS p FROM cur)
+      WHERE p IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT location_id, pollutant_id, count(*) AS n_readings, max(datetime) AS latest_reading
+      FROM aqi_readings WHERE location_id IN (SELECT location_id FROM ids) GROUP BY 1, 2)
+SELECT coalesce(s.location_id, r.location_id) AS location_id,
+       coalesce(s.pollutant_id, r.pollutant_id) AS pollutant_id,
+       coalesce(n_sensors, 0) AS n_sensors, coalesce(n_readings, 0) AS n_readings,
+       latest_reading
+FROM s FULL OUTER JOIN r ON s.location_id = r.location_id AND s.pollutant_id = r.pollutant_id
+"""
+
+
 @dataclass
 class Batch:
     """A load's readings tagged with their reasons (NULL when accepted) and the
