@@ -116,3 +116,26 @@ def test_backfill_into_empty_store(spark, odd):
     assert store.readings.count() > 0
     assert store.locations.count() > 0
     assert Store(spark, store.root).sensors.count() > 0
+
+
+def test_pollutant_coverage_finds_both_kinds_of_mismatch(spark):
+    import datetime as dt
+
+    from aerolens import schemas
+    f = dt.datetime(2024, 6, 1)
+    def param(i):
+        return (i, f"p{i}", "u", f"P{i}")
+    docs = spark.createDataFrame(
+        [(f, [(5, "A", (1.0, 2.0), (1, "C"), [(50, param(2)), (51, param(3))])]),
+         (f - dt.timedelta(days=9), [(5, "A", (1.0, 2.0), (1, "C"), [(52, param(7))])])],
+        schemas.LOCATION_DOCS)
+    worklist = spark.createDataFrame([(0, "5"), (1, "6")], schemas.WORKLIST)
+    stored = spark.createDataFrame(
+        [(dt.datetime(2024, 5, 2), 5, 2, 1.0, 1.0, 1.0, None),
+         (dt.datetime(2024, 5, 2), 5, 7, 1.0, 1.0, 1.0, None),
+         (dt.datetime(2024, 5, 2), 9, 2, 1.0, 1.0, 1.0, None)], schemas.READINGS)
+    got = {(r.location_id, r.pollutant_id): (r.n_sensors, r.n_readings) for r in
+           ingest.pollutant_coverage(worklist, docs, stored).collect()}
+    # pollutant 3: a current sensor without readings; 7: readings, sensor removed since;
+    # location 9 is not listed and location 6 has nothing.
+    assert got == {(5, 2): (1, 1), (5, 3): (1, 0), (5, 7): (0, 1)}
