@@ -139,3 +139,17 @@ def test_pollutant_coverage_finds_both_kinds_of_mismatch(spark):
     # pollutant 3: a current sensor without readings; 7: readings, sensor removed since;
     # location 9 is not listed and location 6 has nothing.
     assert got == {(5, 2): (1, 1), (5, 3): (1, 0), (5, 7): (0, 1)}
+
+
+def test_rollup_stream_with_bounded_state_equals_batch_when_lateness_fits(spark, odd):
+    samples = TableFolder(spark, odd).raw_samples
+    root = new_work_dir(spark, "test-rollup-bounded")
+    samples.write.parquet(f"{root}/landing")
+    # The samples span half a year, so a ten-year bound never drops one.
+    out = run_rollup_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/cp",
+                            max_lateness="3650 days")
+    want = rollup.daily_rollup(samples)
+    key = rollup.ROLLUP_KEY
+    g = {tuple(r[k] for k in key): r["n_samples"] for r in out.collect()}
+    w = {tuple(r[k] for k in key): r["n_samples"] for r in want.collect()}
+    assert g == w
