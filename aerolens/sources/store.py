@@ -194,8 +194,12 @@ class Store:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.path(f"quarantine/{table}")))
 
-    def quarantined(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"quarantine/{table}"))
+    def quarantined(self, table: str) -> DataFrame | None:
+        """Rows quarantined for ``table`` by any load; None if there never were any."""
+        path = self.path(f"quarantine/{table}")
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path)
 
     # bootstrap -----------------------------------------------------------
     def import_tables(self, readings: DataFrame | None = None, **dimensions: DataFrame) -> None:
