@@ -380,6 +380,57 @@ WHERE next_day - day > 1
 """
 
 
+# implausible values ------------------------------------------------------
+
+# Readings before a value that form its baseline, the fewest that count, and
+# how many standard deviations from their mean make a value an outlier.
+OUTLIER_BASELINE = 30
+OUTLIER_MIN_BASELINE = 7
+OUTLIER_SIGMAS = 4.0
+
+
+def outliers(readings: DataFrame, baseline: int = OUTLIER_BASELINE,
+             min_baseline: int = OUTLIER_MIN_BASELINE,
+             sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """Stored readings far outside their own series' recent range.
+
+    Per (location, pollutant) series, the baseline is the ``baseline``
+    readings before each one; a reading with at least ``min_baseline`` of
+    them whose value lies more than ``sigmas`` sample standard deviations from
+    their mean is flagged.  The frame is bounded, so each row looks back at a
+    fixed number of rows whatever the series length.
+    """
+    w = (Window.partitionBy("location_id", "pollutant_id").orderBy("datetime")
+         .rowsBetween(-baseline, -1))
+    scored = readings.select(
+        "location_id", "pollutant_id", "datetime", "value",
+        F.avg("value").over(w).alias("baseline_mean"),
+        F.stddev_samp("value").over(w).alias("baseline_sd"),
+        F.count("value").over(w).alias("baseline_n"))
+    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_sd")
+    return (scored.where((F.col("baseline_n") >= min_baseline) & (F.col("baseline_sd") > 0))
+            .withColumn("z_score", z)
+            .where(F.abs(F.col("z_score")) > sigmas))
+
+
+def reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored readings more than four standard deviations from the previous
+    thirty readings of their series."""
+    return outliers(TableFolder(spark, folder).readings)
+
+
+READING_OUTLIERS_SQL = """
+SELECT *, (value - baseline_mean) / baseline_sd AS z_score FROM (
+  SELECT location_id, pollutant_id, datetime, value,
+         avg(value) OVER w AS baseline_mean, stddev_samp(value) OVER w AS baseline_sd,
+         count(value) OVER w AS baseline_n
+  FROM aqi_readings
+  WINDOW w AS (PARTITION BY location_id, pollutant_id ORDER BY datetime
+               ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+WHERE baseline_n >= 7 AND baseline_sd > 0 AND abs((value - baseline_mean) / baseline_sd) > 4.0
+"""
+
+
 # date steps ----------------------------------------------------------------
 
 def date_steps(readings: DataFrame) -> DataFrame:

@@ -48,3 +48,17 @@ def test_rollup_ignores_partitioning_and_arrival_order(spark, odd):
         assert ga[k]["n_samples"] == gb[k]["n_samples"]
         assert ga[k]["min_val"] == gb[k]["min_val"] and ga[k]["max_val"] == gb[k]["max_val"]
         assert abs(ga[k]["value"] - gb[k]["value"]) < 1e-9
+
+
+def test_outliers_flag_a_spike_after_enough_baseline(spark):
+    import datetime as dt
+
+    from aerolens import schemas
+    base = dt.datetime(2024, 1, 1)
+    values = [10.0, 11.0, 9.0, 10.5, 9.5, 10.0, 11.0, 9.0, 300.0, 10.0]
+    rows = [(base + dt.timedelta(days=i), 1, 2, v, v, v, None) for i, v in enumerate(values)]
+    # a spike with too little history before it is not judged
+    rows += [(base + dt.timedelta(days=i), 2, 2, v, v, v, None)
+             for i, v in enumerate([10.0, 11.0, 500.0])]
+    got = analytics.outliers(spark.createDataFrame(rows, schemas.READINGS)).collect()
+    assert [(r.location_id, r.value) for r in got] == [(1, 300.0)]
