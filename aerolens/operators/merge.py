@@ -26,22 +26,6 @@ def _payload(columns: list[str]) -> F.Column:
     return F.struct(*[F.col(c) for c in columns])
 
 
-def latest_per_key(batch: DataFrame, key: list[str], payload: list[str],
-                   order: list[str]) -> DataFrame:
-    """One row per key: the batch row with the greatest ``order``."""
-    best = (batch.groupBy(*key)
-            .agg(F.max_by(_payload(payload + order), F.struct(*order)).alias("__w")))
-    return best.select(*key, *[F.col(f"__w.{c}").alias(c) for c in payload + order])
-
-
-def earliest_per_key(batch: DataFrame, key: list[str], payload: list[str],
-                     order: list[str]) -> DataFrame:
-    """One row per key: the batch row with the smallest ``order``."""
-    best = (batch.groupBy(*key)
-            .agg(F.min_by(_payload(payload + order), F.struct(*order)).alias("__w")))
-    return best.select(*key, *[F.col(f"__w.{c}").alias(c) for c in payload + order])
-
-
 def with_envelope(batch: DataFrame) -> DataFrame:
     """Batch readings renamed to stored fact columns plus their envelope."""
     return batch.select(*READING_COLUMNS,
@@ -60,23 +44,39 @@ def ensure_envelope(stored: DataFrame) -> DataFrame:
     return out.select(*READING_COLUMNS, *ENVELOPE_COLUMNS)
 
 
-def upsert_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_readings(stored: DataFrame, batch: DataFrame, with_origin: bool = False) -> DataFrame:
     """Merges batch readings into stored facts; the latest row per key wins.
 
     ``batch`` holds flattened readings (fact columns and envelope).  A winning
     batch row replaces the stored row whole, NULLs included.  Keys only
     stored stay unchanged.  The result keeps the envelope columns.
+    ``with_origin`` adds ``origin``, computed in the same aggregation:
+    'inserted' (new key), 'updated' (a batch row won with other values),
+    'unchanged' (a batch row won with the stored values) or 'kept' (no batch
+    row, or a stored row with a later envelope won).
     """
     payload = [c for c in READING_COLUMNS if c not in READING_KEY]
     incoming = with_envelope(batch).withColumn("__src", F.lit(1))
     current = ensure_envelope(stored).withColumn(
         "__src", F.when(F.col("src_fetched_at").isNull(), F.lit(0)).otherwise(F.lit(1)))
-    both = current.unionByName(incoming)
-    order = F.struct("__src", *ENVELOPE_COLUMNS)
-    merged = both.groupBy(*READING_KEY).agg(
-        F.max_by(_payload(payload + ENVELOPE_COLUMNS), order).alias("__w"))
-    return merged.select(*READING_KEY, *[F.col(f"__w.{c}").alias(c)
-                                         for c in payload + ENVELOPE_COLUMNS])
+    both = current.withColumn("__new", F.lit(False)).unionByName(
+        incoming.withColumn("__new", F.lit(True)))
+    # On a full tie (a rerun meets its own earlier row) the batch row wins,
+    # so the outcome is 'unchanged' rather than either label by chance.
+    order = F.struct("__src", *ENVELOPE_COLUMNS, "__new")
+    aggs = [F.max_by(_payload(payload + ENVELOPE_COLUMNS + ["__new"]), order).alias("__w")]
+    if with_origin:
+        aggs.append(F.max(F.when(~F.col("__new"), _payload(payload))).alias("__old"))
+    merged = both.groupBy(*READING_KEY).agg(*aggs)
+    out = [*READING_KEY, *[F.col(f"__w.{c}").alias(c) for c in payload + ENVELOPE_COLUMNS]]
+    if with_origin:
+        won_by_batch = F.col("__w.__new")
+        same = F.col("__old").eqNullSafe(F.struct(*[F.col(f"__w.{c}").alias(c) for c in payload]))
+        out.append(F.when(F.col("__old").isNull(), F.lit("inserted"))
+                   .when(~won_by_batch, F.lit("kept"))
+                   .when(same, F.lit("unchanged"))
+                   .otherwise(F.lit("updated")).alias("origin"))
+    return merged.select(*out)
 
 
 def insert_ignore_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:

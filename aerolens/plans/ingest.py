@@ -288,20 +288,6 @@ def _dimension_rows(active: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]
     }
 
 
-def _fact_outcome(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Counts of inserted, updated and unchanged keys of a fact merge."""
-    key = schemas.READING_KEY
-    payload = ["value", "min_val", "max_val", "sd"]
-    s = stored.select(*key, F.struct(*payload).alias("__old"))
-    w = winners.select(*key, F.struct(*payload).alias("__new"))
-    j = w.join(s, key, "left")
-    return j.agg(
-        F.count_if(F.col("__old").isNull()).alias("inserted"),
-        F.count_if(F.col("__old").isNotNull() & ~F.col("__old").eqNullSafe(F.col("__new")))
-        .alias("updated"),
-        F.count_if(F.col("__old").eqNullSafe(F.col("__new"))).alias("unchanged"))
-
-
 def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None,
              start=None, use_window: bool = True, load_id: str | None = None) -> DataFrame:
     """Runs one load into ``store`` and returns its report (one row per table).
@@ -373,12 +359,14 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
     inserted = updated = unchanged = 0
     if dates:
         touched = _stage(spark, store.facts(dates=dates), "stage-facts-stored")
-        winners = merge.latest_per_key(
-            accepted, schemas.READING_KEY, ["value", "min_val", "max_val", "sd"],
-            readings.ENVELOPE)
-        o = _fact_outcome(touched, winners).first()
-        store.write_facts(merge.upsert_readings(touched, accepted), stage=False)
-        inserted, updated, unchanged = int(o["inserted"]), int(o["updated"]), int(o["unchanged"])
+        # Persisted so the outcome counts and the write share one evaluation.
+        merged = merge.upsert_readings(touched, accepted, with_origin=True).persist()
+        origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+        store.write_facts(merged.drop("origin"), stage=False)
+        merged.unpersist()
+        inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
+        unchanged = origin.get("unchanged", 0)
     store.quarantine("aqi_readings", rejected, load_id)
     report.append(("aqi_readings", int(counts["submitted"]), inserted, updated, unchanged,
                    int(counts["rejected"])))

@@ -91,3 +91,28 @@ def test_merge_result_columns(spark, odd):
     t = TableFolder(spark, odd)
     out = merge.facts_only(merge.upsert_readings(t.readings, _batch(spark, odd)))
     assert out.columns == READING_COLUMNS
+
+
+def test_upsert_origin_labels(spark):
+    ts = dt.datetime(2024, 3, 1)
+    f_old, f_new = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 3)
+    stored = spark.createDataFrame(
+        [(ts, 1, 1, 5.0, 1.0, 9.0, 0.5, None, None, None),      # replaced with new values
+         (ts, 1, 2, 7.0, 2.0, 8.0, None, None, None, None),     # replaced with equal values
+         (ts, 1, 3, 4.0, 4.0, 4.0, None, f_new, 0, 0),          # later than the batch row
+         (ts, 1, 4, 1.0, 1.0, 1.0, None, None, None, None)],    # no batch row
+        "datetime timestamp_ntz, location_id bigint, pollutant_id bigint, value double, "
+        "min_val double, max_val double, sd double, src_fetched_at timestamp, "
+        "src_sensor_pos int, src_result_pos int")
+    batch = spark.createDataFrame(
+        [(f_old, 1, 0, 1, 0, ts, 1, 6.0, 1.0, 9.0, 0.5),
+         (f_old, 1, 0, 1, 1, ts, 2, 7.0, 2.0, 8.0, None),
+         (f_old, 1, 0, 1, 2, ts, 3, 9.0, 9.0, 9.0, None),
+         (f_old, 1, 0, 1, 3, ts, 5, 2.0, 2.0, 2.0, None)],
+        "fetched_at timestamp, sensor_id bigint, sensor_pos int, location_id bigint, "
+        "result_pos int, datetime timestamp_ntz, pollutant_id bigint, value double, "
+        "min_val double, max_val double, sd double")
+    got = {r.pollutant_id: (r.origin, r.value) for r in
+           merge.upsert_readings(stored, batch, with_origin=True).collect()}
+    assert got == {1: ("updated", 6.0), 2: ("unchanged", 7.0), 3: ("kept", 4.0),
+                   4: ("kept", 1.0), 5: ("inserted", 2.0)}
