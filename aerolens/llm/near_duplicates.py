@@ -12,7 +12,8 @@ band with a probability of 5e-6.
 Groups of copies are never expanded into pairs.  Equal sets fold into one
 representative first.  Then each band's members are compared with its least
 document only; where that leaves a band with several components, its members
-are compared across components by signature, in blocks of bounded size.
+are compared across components in blocks of bounded size, all sets of two
+blocks at once by a matrix product.
 """
 
 from __future__ import annotations
@@ -120,40 +121,67 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInArrow(_confirm, "a long, b long"))
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left set with every right set."""
+    sets = left + right
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle that only one set has is in no intersection.
+    numbered = np.cumsum(times > 1) - 1
+    shared = times[column] > 1
+    owner, column = owner[shared], numbered[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [at, at + 4096])
+        has = np.zeros((len(sets), 4096), dtype=np.float32)
+        has[owner[a:b], column[a:b] - at] = 1
+        total += has[:len(left)] @ has[len(left):].T
+    return total
+
+
 def _across(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-    """Likely pairs between a bucket's two blocks whose components differ."""
-    one, two = key[1].as_py(), key[2].as_py()
-    block = rows["block"].to_numpy()
-    ids, parts = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    """Links between two blocks of a bucket whose ends are in different components."""
+    block, ids = rows["block"].to_numpy(), rows["doc_id"].to_numpy()
+    parts = rows["component"].to_numpy()
     sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-    pairs = []
-    for i in left:
-        others = right[(parts[right] != parts[i]) & ((ids[right] > ids[i]) | (one != two))]
-        alike = (sketch[others] == sketch[i]).mean(axis=1) >= MIN_SKETCH
-        pairs += [(min(ids[i], j), max(ids[i], j)) for j in ids[others[alike]]]
-    columns = list(zip(*pairs)) or [[], []]
-    return pa.table([pa.array(x, pa.int64()) for x in columns], ["a", "b"])
-
-
-def _remaining_pairs(members: DataFrame, profiles: DataFrame, found: DataFrame) -> DataFrame:
-    """Candidates from buckets whose members are still in different components."""
+    left, right = np.flatnonzero(block == key[1].as_py()), np.flatnonzero(block == key[2].as_py())
+    likely = np.stack([(sketch[right] == sketch[i]).mean(axis=1) >= MIN_SKETCH for i in left]
+                      or [np.zeros(len(right), dtype=bool)])
+    likely &= (parts[left][:, None] != parts[right]) if len(left) else likely
+    left, right = left[likely.any(axis=1)] if len(left) else left, right[likely.any(axis=0)]
+    pairs = np.zeros((0, 2), dtype=np.int64)
+    if len(left) and len(right):
+        sets = {i: s for some in (left, right) for i, s in
+                zip(some, shingle_sets(rows["text"].combine_chunks().take(pa.array(some)), SHINGLE_WORDS))}
+        one, two = [sets[i] for i in left], [sets[i] for i in right]
+        shared = overlaps(one, two)
+        either = np.array([len(s) for s in one])[:, None] + np.array([len(s) for s in two]) - shared
+        i, j = np.nonzero((100 * shared >= MIN_SIMILARITY * either) & (parts[left][:, None] != parts[right]))
+        pairs = np.sort(np.stack([ids[left[i]], ids[right[j]]], axis=1), axis=1)
+    return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _links_across(members: DataFrame, profiles: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links within buckets whose members are still in different components."""
     placed = (members.join(found, members["doc_id"] == found["node"], "left")
               .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = (placed.groupBy("band")
              .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                  F.count(F.lit(1)).alias("n"))
+                  F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc_id") % 2**40).alias("who"))
              # A bucket of two was settled when its least document was compared.
              .where("low < high and n > 2")
+             # Buckets with the same members need one comparison.
+             .groupBy("n", "who").agg(F.min("band").alias("band"))
              .select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
     dealt = (placed.join(mixed, "band")
              .withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-             .join(profiles.select("doc_id", "sketch"), "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", F.least("block", "other").alias("one"),
-                     F.greatest("block", "other").alias("two"),
-                     "block", "doc_id", "component", "sketch"))
-    return dealt.groupBy("band", "one", "two").applyInArrow(_across, "a long, b long").distinct()
+                     F.greatest("block", "other").alias("two"), "block", "doc_id", "component"))
+    return (dealt.join(profiles.select("doc_id", "sketch"), "doc_id").join(texts_of(docs), "doc_id")
+            .groupBy("band", "one", "two").applyInArrow(_across, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -187,11 +215,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(confirmed(pairs, docs), "links")
     found = components(links)
 
-    more = stored(_remaining_pairs(members.select("band", "doc_id"), profiles, found)
-                  .join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        links = links.union(stored(confirmed(more, docs), "links"))
-    groups = components(links.union(folded))
+    across = _links_across(members.select("band", "doc_id"), profiles, found, docs)
+    groups = components(links.union(across).union(folded))
     return (profiles.select("doc_id", "n_shingles")
             .join(groups, profiles["doc_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
