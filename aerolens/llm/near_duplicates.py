@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75          # in hundredths
 HASH_FUNCTIONS = 64
 BAND_FUNCTIONS = 2           # two functions, so four values, in each band
-BLOCK = 256                  # documents compared with each other in one group
+BLOCK = 1024                 # documents compared with each other in one group
 MIN_SKETCH = 0.55            # five standard errors below 0.75 for 128 values
 
 _draw = np.random.default_rng(64)
