@@ -11,18 +11,17 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-# Letters whose Unicode case folding is more than one letter, which Spark's
-# per-letter case mapping leaves alone: sharp s (small and capital) folds to 'ss'.
-_MULTI_LETTER_FOLDS = {"ß": "ss", "ẞ": "ss"}
+# Letters that lower-casing leaves alone but case folding maps to another
+# letter, such as a final sigma, a long s or the micro sign.
+_FOLDS = {c: c.casefold() for c in map(chr, range(128, 0xD800))
+          if c.lower() == c and len(c.casefold()) == 1 and c.casefold() != c}
 
 
 def fold_name(c: Column) -> Column:
     """Trimmed, case-folded form of a name, for matching across sources.
 
-    Upper- then lower-casing maps letters with several case forms (such as a
-    final sigma) together; sharp s is folded explicitly.
+    Follows Unicode case folding for every letter that folds to one letter,
+    and for sharp s, which folds to two.
     """
-    folded = F.lower(F.upper(strip_space(c)))
-    for letter, fold in _MULTI_LETTER_FOLDS.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(fold))
-    return folded
+    lower = F.translate(F.lower(strip_space(c)), "".join(_FOLDS), "".join(_FOLDS.values()))
+    return F.replace(lower, F.lit("ß"), F.lit("ss"))

@@ -41,3 +41,8 @@ def period_end_of_day(ts: Column) -> Column:
 def reading_date(ts: Column) -> Column:
     """The calendar date of a stored reading's timestamp (partition column)."""
     return F.to_date(ts)
+
+
+def measured_day(period_end: Column) -> Column:
+    """The day a reading was measured: a stamp at midnight ends the day before."""
+    return F.to_date(period_end - F.expr("INTERVAL 1 SECOND"))

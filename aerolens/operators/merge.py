@@ -92,12 +92,12 @@ def insert_ignore_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
                                          for c in payload + ENVELOPE_COLUMNS])
 
 
-def _origin() -> F.Column:
-    """'inserted', 'updated' or 'kept': where a merged key's row came from."""
-    in_stored = F.max((F.col("__src") == 0).cast("int")) == 1
-    in_batch = F.max((F.col("__src") == 1).cast("int")) == 1
-    return (F.when(in_batch & in_stored, F.lit("updated"))
-            .when(in_batch, F.lit("inserted")).otherwise(F.lit("kept")))
+def _origin(columns: list[str]) -> F.Column:
+    """'inserted', 'updated', 'unchanged' or 'kept': what a merge did to a key's row."""
+    before = F.max(F.when(F.col("__src") == 0, _payload(columns)))
+    after = F.max(F.when(F.col("__src") == 1, _payload(columns)))
+    return (F.when(before.isNull(), F.lit("inserted")).when(after.isNull(), F.lit("kept"))
+            .when(before.eqNullSafe(after), F.lit("unchanged")).otherwise(F.lit("updated")))
 
 
 def upsert_rows(stored: DataFrame, batch: DataFrame, key: list[str],
@@ -105,8 +105,8 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, key: list[str],
     """Replaces stored rows by batch rows of the same key; inserts new keys.
 
     ``batch`` must hold one row per key and the stored table's columns.
-    ``with_origin`` adds a column ``origin`` telling inserted, updated and
-    kept keys apart, computed in the same aggregation.
+    ``with_origin`` adds a column ``origin`` telling inserted, updated,
+    unchanged and kept keys apart, computed in the same aggregation.
     """
     cols = stored.columns
     both = (stored.select(*cols).withColumn("__src", F.lit(0))
@@ -114,7 +114,7 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, key: list[str],
     payload = [c for c in cols if c not in key]
     aggs = [F.max_by(_payload(payload), F.col("__src")).alias("__w")]
     if with_origin:
-        aggs.append(_origin().alias("origin"))
+        aggs.append(_origin(payload).alias("origin"))
     merged = both.groupBy(*key).agg(*aggs)
     return merged.select(*key, *[F.col(f"__w.{c}").alias(c) for c in payload],
                          *(["origin"] if with_origin else []))
@@ -138,7 +138,7 @@ def upsert_columns(stored: DataFrame, batch: DataFrame, key: list[str],
     aggs = [F.max_by(F.col(c), F.col("__src")).alias(c) for c in columns]
     aggs += [F.max(F.when(F.col("__src") == 0, F.col(c))).alias(c) for c in kept]
     if with_origin:
-        aggs.append(_origin().alias("origin"))
+        aggs.append(_origin(columns).alias("origin"))
     return both.groupBy(*key).agg(*aggs).select(*cols, *(["origin"] if with_origin else []))
 
 

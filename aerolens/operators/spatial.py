@@ -43,12 +43,3 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, cell: float = CELL_DEGR
     inside = (F.col(lon).between(b["min_lon"], b["max_lon"])
               & F.col(lat).between(b["min_lat"], b["max_lat"]))
     return joined.where(inside).drop("__cx", "__cy")
-
-
-def points_in_boxes_plain(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
-                          lon: str = "longitude", box: str = "box") -> DataFrame:
-    """The same pairs by a plain range join; for checking the grid join."""
-    b = boxes[box]
-    cond = (points[lon].between(b["min_lon"], b["max_lon"])
-            & points[lat].between(b["min_lat"], b["max_lat"]))
-    return points.join(boxes, cond)

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from aerolens.functions.timestamps import measured_day
 from aerolens.functions.numeric import rounded_mean
 from aerolens.operators.enrich import (ENRICHED_COLUMNS, country_of_location, enrich_readings,
                                        readings_with_country)
@@ -321,7 +322,7 @@ def monthly_pm25(t) -> DataFrame:
     """
     rows = enriched(t).where(F.col("pollutant") == PM25_NAME)
     monthly = (rows.groupBy(F.col("country_name").alias("country"),
-                            F.trunc(F.to_date("datetime"), "month").alias("month"))
+                            F.trunc(measured_day(F.col("datetime")), "month").alias("month"))
                .agg(rounded_mean(F.col("value"), 2).alias("avg_pm25"),
                     F.count(F.lit(1)).alias("n_readings")))
     prev = F.lag("avg_pm25").over(Window.partitionBy("country").orderBy("month"))
@@ -337,7 +338,8 @@ def pm25_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 PM25_MONTHLY_TREND_SQL = f"""
 SELECT *, round(avg_pm25 - prev_avg_pm25, 2) AS change FROM (
   SELECT *, lag(avg_pm25) OVER (PARTITION BY country ORDER BY month) AS prev_avg_pm25 FROM (
-    SELECT country_name AS country, CAST(date_trunc('month', datetime) AS DATE) AS month,
+    SELECT country_name AS country,
+           CAST(date_trunc('month', datetime - INTERVAL 1 SECOND) AS DATE) AS month,
            {mean_sql('value', 2)} AS avg_pm25, count(*) AS n_readings
     FROM ({ENRICHED_SQL}) WHERE pollutant = 'pm25' GROUP BY 1, 2))
 """
@@ -355,7 +357,7 @@ def gaps(readings: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("location_id", "pollutant_id").orderBy("datetime")
     days = readings.select("location_id", "pollutant_id", "datetime",
-                           F.to_date("datetime").alias("day"))
+                           measured_day(F.col("datetime")).alias("day"))
     nxt = days.withColumn("next_day", F.lead("day").over(w))
     return (nxt.where(F.datediff("next_day", "day") > 1)
             .select("location_id", "pollutant_id",
@@ -372,8 +374,8 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
 READING_GAPS_SQL = """
 SELECT location_id, pollutant_id, day + 1 AS gap_from, next_day - 1 AS gap_to,
        CAST(next_day - day - 1 AS INTEGER) AS days_missing FROM (
-  SELECT location_id, pollutant_id, CAST(datetime AS DATE) AS day,
-         lead(CAST(datetime AS DATE)) OVER (PARTITION BY location_id, pollutant_id
+  SELECT location_id, pollutant_id, CAST(datetime - INTERVAL 1 SECOND AS DATE) AS day,
+         lead(CAST(datetime - INTERVAL 1 SECOND AS DATE)) OVER (PARTITION BY location_id, pollutant_id
                                             ORDER BY datetime) AS next_day
   FROM aqi_readings)
 WHERE next_day - day > 1

@@ -8,14 +8,16 @@ column names (the pollutant catalogue's names) reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from aerolens.functions import bands
+from aerolens.functions.timestamps import measured_day
 from aerolens.operators.ordering import with_position
+from aerolens.operators.staging import stored
 from aerolens.plans.analytics import (PM25_NAME, average_by_country_day,
                                       pm25_against_gdp, station_country)
 from aerolens.plans.sqltext import ENRICHED_SQL, STATION_COUNTRY_SQL, mean_sql
-from aerolens.sources.tables import TableFolder
+from aerolens.sources.tables import Narrowed, TableFolder
 
 DAILY_KEY = ["datetime", "country", "pollutant"]
 # Fewer countries than this at the latest time widens the snapshot to a day.
@@ -81,10 +83,15 @@ def pollutant_names(pollutants: DataFrame) -> list[str]:
     return sorted(r["name"] for r in rows)
 
 
+def value_column(name: str) -> Column:
+    """A pollutant's column; names may hold dots, as in 'pm2.5', or quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def pivot_daily(daily: DataFrame, names: list[str]) -> DataFrame:
     """One row per (datetime, country), one column per pollutant name."""
     return (daily.groupBy("datetime", "country").pivot("pollutant", names)
-            .agg(F.avg("avg_value")).select("datetime", "country", *names))
+            .agg(F.avg("avg_value")).select("datetime", "country", *map(value_column, names)))
 
 
 def wide_daily(t) -> tuple[DataFrame, list[str]]:
@@ -145,8 +152,11 @@ def select_rows(wide: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def selected_wide(t) -> tuple[DataFrame, list[str]]:
-    wide, names = wide_daily(t)
-    return select_rows(wide, default_selection(t)), names
+    chosen = default_selection(t).withColumnRenamed("country", "country_name")
+    # Only the chosen countries' readings are averaged.
+    few = Narrowed(t, countries=t.countries.join(chosen, "country_name", "left_semi")
+                   .select(t.countries.columns))
+    return wide_daily(few)
 
 
 def select_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +176,8 @@ SELECT * FROM ({POLLUTANT_PIVOT_SQL}) WHERE country IN ({SELECTED_COUNTRIES_SQL}
 
 def pollutants_with_values(wide: DataFrame, names: list[str]) -> DataFrame:
     """The value columns holding at least one non-NULL value, one row each."""
-    counts = wide.agg(*[F.count(F.col(n)).alias(n) for n in names])
-    pairs = F.array(*[F.struct(F.lit(n).alias("pollutant"), F.col(n).alias("n")) for n in names])
+    counts = wide.agg(*[F.count(value_column(n)).alias(n) for n in names])
+    pairs = F.array(*[F.struct(F.lit(n).alias("pollutant"), value_column(n).alias("n")) for n in names])
     return (counts.select(F.explode(pairs).alias("p"))
             .where(F.col("p.n") > 0).select("p.pollutant"))
 
@@ -206,14 +216,16 @@ def rows_of_countries_with(wide: DataFrame, pollutant: str) -> DataFrame:
     The qualifying countries are aggregated first (one row per country) and
     semi-joined back, so no country's rows are gathered in one place.
     """
-    qualifying = (wide.groupBy("country").agg(F.count(F.col(pollutant)).alias("__n"))
+    qualifying = (wide.groupBy("country").agg(F.count(value_column(pollutant)).alias("__n"))
                   .where(F.col("__n") > 0).select("country"))
     return (wide.join(qualifying, "country", "left_semi")
-            .select("datetime", "country", F.col(pollutant).alias("value")))
+            .select("datetime", "country", value_column(pollutant).alias("value")))
 
 
 def pm25_rows(t) -> DataFrame:
-    return rows_of_countries_with(wide_daily(t)[0], PM25_NAME)
+    value = F.avg(F.when(F.col("pollutant") == PM25_NAME, F.col("avg_value")))
+    series = clean_daily(t).groupBy("datetime", "country").agg(value.alias(PM25_NAME))
+    return rows_of_countries_with(series, PM25_NAME)
 
 
 def countries_with_pollutant(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +395,10 @@ def exceedance_days(daily: DataFrame, threshold: float = 35.5,
     pollutant at or above ``threshold`` (35.5 µg/m³ opens the PM2.5 band
     'Unhealthy for Sensitive Groups'), out of the days with a value."""
     rows = daily.where((F.col("pollutant") == pollutant) & F.col("avg_value").isNotNull())
-    return (rows.groupBy("country", F.trunc(F.to_date("datetime"), "month").alias("month"))
+    # A day may have several period ends; its highest average counts.
+    days = (rows.groupBy("country", measured_day(F.col("datetime")).alias("day"))
+            .agg(F.max("avg_value").alias("avg_value")))
+    return (days.groupBy("country", F.trunc("day", "month").alias("month"))
             .agg(F.count_if(F.col("avg_value") >= threshold).alias("days_exceeding"),
                  F.count(F.lit(1)).alias("days_with_data"),
                  F.max("avg_value").alias("worst_day_value")))
@@ -396,10 +411,11 @@ def pm25_exceedance_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PM25_EXCEEDANCE_DAYS_SQL = f"""
-SELECT country, CAST(date_trunc('month', datetime) AS DATE) AS month,
-       count(*) FILTER (WHERE avg_value >= 35.5) AS days_exceeding,
-       count(*) AS days_with_data, max(avg_value) AS worst_day_value
-FROM ({CLEAN_DAILY_SQL}) WHERE pollutant = 'pm25' AND avg_value IS NOT NULL
+SELECT country, CAST(date_trunc('month', day) AS DATE) AS month,
+       count(*) FILTER (WHERE worst >= 35.5) AS days_exceeding,
+       count(*) AS days_with_data, max(worst) AS worst_day_value
+FROM (SELECT country, CAST(datetime - INTERVAL 1 SECOND AS DATE) AS day, max(avg_value) AS worst
+      FROM ({CLEAN_DAILY_SQL}) WHERE pollutant = 'pm25' AND avg_value IS NOT NULL GROUP BY 1, 2)
 GROUP BY 1, 2
 """
 
@@ -451,12 +467,8 @@ SELECT name, id, display_name || ' (' || units || ')' AS label FROM (
 # one refresh -------------------------------------------------------------
 
 def refresh(t) -> dict[str, DataFrame]:
-    """All panels of one refresh, sharing one persisted base table.
-
-    The base is persisted because five panels read it; it is recomputed from
-    its lineage if an executor holding it is lost.
-    """
-    base = clean_daily(t).persist()
+    """All panels of one refresh, sharing one base table, which is written once."""
+    base = stored(clean_daily(t), "daily-averages")
     names = pollutant_names(t.pollutants)
     wide = pivot_daily(collapse(base), names)
     snapshot = latest_snapshot(base)
@@ -492,16 +504,22 @@ def refresh_panels(t) -> DataFrame:
         F.lit("report_date").alias("panel"), F.lit(None).cast("string").alias("country"),
         F.lit(None).cast("timestamp_ntz").alias("datetime"),
         F.col("report_date").alias("label"), F.lit(None).cast("double").alias("value"))
+    daily = p["daily"].select(F.lit("daily").alias("panel"), "country", "datetime",
+                              F.col("pollutant").alias("label"), F.col("avg_value").alias("value"))
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("label"), value_column(n).alias("value"))
+                                for n in p["wide"].columns[2:]])).alias("cell")
+    wide = (p["wide"].select(F.lit("wide").alias("panel"), "country", "datetime", cells)
+            .select("panel", "country", "datetime", "cell.label", "cell.value"))
     coverage = (p["wide"].groupBy("country")
-                .agg(F.count(F.lit(1)).cast("double").alias("value"),
+                .agg(F.count_distinct(measured_day(F.col("datetime"))).cast("double").alias("value"),
                      F.max("datetime").alias("datetime"))
                 .select(F.lit("days_with_data").alias("panel"), "country", "datetime",
                         F.lit(None).cast("string").alias("label"), "value"))
     return (snapshot.unionByName(ext).unionByName(gdp).unionByName(title)
-            .unionByName(coverage))
+            .unionByName(coverage).unionByName(daily).unionByName(wide))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """One dashboard refresh: snapshot, extremes, report date, GDP table and
-    days with data per country, computed from one shared base table."""
+    """One dashboard refresh: daily averages, the wide table cell by cell, snapshot,
+    extremes, report date, GDP table and days with data per country, computed from one shared base table."""
     return refresh_panels(TableFolder(spark, folder))

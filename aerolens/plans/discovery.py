@@ -16,7 +16,7 @@ from aerolens import schemas
 from aerolens.functions.geo import bounding_box, box_text
 from aerolens.functions.text import fold_name
 from aerolens.operators import documents
-from aerolens.operators.ordering import broadcast_if_small, with_position
+from aerolens.operators.ordering import with_position
 from aerolens.operators.spatial import points_in_boxes
 from aerolens.session import build_session, new_work_dir
 from aerolens.sources import idlist
@@ -28,9 +28,6 @@ LOCATIONS_PER_BOX = 10
 # Pollutants a location must measure, one of, to count when discovery is
 # restricted to key pollutants: PM10, PM2.5, O3 mass and NO2 mass.
 KEY_POLLUTANT_IDS = [1, 2, 3, 5]
-# Capitals per country are few; the capitals side of a join is broadcast up
-# to this many rows.
-MAX_BROADCAST_CAPITALS = 100_000
 
 
 def listed_countries(feed: DataFrame) -> DataFrame:
@@ -51,7 +48,6 @@ def match_capitals(countries: DataFrame, capitals: DataFrame) -> DataFrame:
     """Countries joined to capitals on trimmed, case-folded names."""
     caps = usable_capitals(capitals).select(
         fold_name(F.col("country_name")).alias("__name"), "capital", "latitude", "longitude")
-    caps = broadcast_if_small(caps, MAX_BROADCAST_CAPITALS)
     return (countries.withColumn("__name", fold_name(F.col("country_name")))
             .join(caps, "__name").drop("__name"))
 
@@ -125,7 +121,6 @@ def near_capitals(matched: DataFrame, locations: DataFrame) -> DataFrame:
                      .distinct()
                      .select("country_id", "capital",
                              bounding_box(F.col("latitude"), F.col("longitude")).alias("box")))
-    capital_boxes = broadcast_if_small(capital_boxes, MAX_BROADCAST_CAPITALS)
     points = locations.select(F.col("id").alias("location_id"), "latitude", "longitude",
                               F.col("country_id").alias("location_country_id"))
     pairs = points_in_boxes(points, capital_boxes)
@@ -307,7 +302,7 @@ def discover(spark: SparkSession, feed: DataFrame, capitals: DataFrame, docs: Da
     idlist.write_id_list(ordered_ids(countries, top), out_path)
     cov = coverage(countries, matched, near)
     return {
-        "ids": idlist.read_id_list(spark, out_path, indexed=True),
+        "ids": idlist.read_id_list(spark, out_path).withColumn("pos", F.col("pos").cast("int")),
         "summary": summary(countries, top),
         "no_capital": cov.where(~F.col("has_capital")),
         "no_location": cov.where(F.col("has_capital") & ~F.col("covered")),

@@ -180,7 +180,7 @@ WHERE location_id IS NOT NULL
 def id_list_roundtrip(spark: SparkSession, ids: DataFrame, path: str) -> DataFrame:
     """Writes the distinct ids in list order as text, then reads them back."""
     idlist.write_id_list(idlist.distinct_in_order(ids), path)
-    return idlist.read_id_list(spark, path, indexed=True)
+    return idlist.read_id_list(spark, path).withColumn("pos", F.col("pos").cast("int"))
 
 
 def id_list_write(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerolens import schemas
 from aerolens.operators import documents, integrity, merge, readings
+from aerolens.operators.staging import stored
 from aerolens.plans.documents import ID_LIST_READ_SQL, listed_ids
 from aerolens.plans.measurements import FLAT_SQL
 from aerolens.session import build_session, new_work_dir
@@ -112,13 +113,14 @@ def lagging_locations(worklist: DataFrame, readings_df: DataFrame, locations: Da
     """
     ids = listed_ids(worklist).groupBy("location_id").agg(F.min("pos").alias("pos"))
     last = readings_df.groupBy("location_id").agg(F.max("datetime").alias("latest_reading"))
-    m = readings_df.select(F.to_date(F.max("datetime"))).scalar()
+    m = readings_df.select(F.max("datetime")).scalar()
     known = locations.select(F.col("id").alias("location_id"), F.lit(True).alias("__known"))
-    behind = F.datediff(m, F.to_date("latest_reading"))
+    behind = F.datediff(m, "latest_reading")
+    overdue = F.col("latest_reading") < m - F.expr(f"INTERVAL {int(max_days_behind)} DAYS")
     return (ids.join(last, "location_id", "left").join(known, "location_id", "left")
+            .where(F.col("latest_reading").isNull() | overdue)
             .select("pos", "location_id", "latest_reading", behind.alias("days_behind"),
-                    F.coalesce("__known", F.lit(False)).alias("known_location"))
-            .where(F.col("latest_reading").isNull() | (F.col("days_behind") > max_days_behind)))
+                    F.coalesce("__known", F.lit(False)).alias("known_location")))
 
 
 def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +139,7 @@ FROM (SELECT location_id, min(pos) AS pos FROM ({ID_LIST_READ_SQL}) GROUP BY 1)
 LEFT JOIN (SELECT location_id, max(datetime) AS latest_reading FROM aqi_readings GROUP BY 1) l
   ON i.location_id = l.location_id
 WHERE l.latest_reading IS NULL
-   OR (SELECT CAST(max(datetime) AS DATE) FROM aqi_readings) - CAST(l.latest_reading AS DATE) > 1
+   OR l.latest_reading < (SELECT max(datetime) FROM aqi_readings) - INTERVAL 1 DAY
 """
 
 
@@ -212,13 +214,15 @@ class Batch:
 
 
 def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
-                  stored_pollutants: DataFrame, date_from=None, date_to=None) -> Batch:
+                  stored_pollutants: DataFrame, date_from=None, date_to=None,
+                  all_documents: bool = False) -> Batch:
     """Listed locations' readings in the window, split into accepted and rejected.
 
     A reading is rejected when the fact table's column rules fail, when its
     location is neither stored nor a listed location's current document, or
-    when its pollutant is neither stored nor a sensor parameter of such a
-    document.  The id sets are small next to the readings: adaptive execution
+    when its pollutant is neither stored nor a sensor parameter of any landed
+    document of a listed location (with ``all_documents``, of any location).
+    The id sets are small next to the readings: adaptive execution
     measures them at run time and broadcasts them when they are under the
     broadcast threshold, and shuffles otherwise.
     """
@@ -233,8 +237,12 @@ def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
     known_locations = (stored_locations.select(F.col("id").alias("location_id"))
                        .unionByName(current.select("location_id")).distinct()
                        .withColumn("__known_location", F.lit(True)))
+    described = documents.first_results(inputs.location_docs).withColumn(
+        "location_id", F.col("doc.id"))
+    if not all_documents:
+        described = described.join(ids, "location_id", "left_semi")
     known_pollutants = (stored_pollutants.select(F.col("id").alias("pollutant_id"))
-                        .unionByName(documents.sensor_elements(current)
+                        .unionByName(documents.sensor_elements(described)
                                      .select(F.col("s.parameter.id").alias("pollutant_id")))
                         .where(F.col("pollutant_id").isNotNull()).distinct()
                         .withColumn("__known_pollutant", F.lit(True)))
@@ -250,13 +258,7 @@ def prepare_batch(inputs: LandedInputs, stored_locations: DataFrame,
     return Batch(tagged, current)
 
 
-def _stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    path = new_work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _dimension_rows(active: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+def _dimension_rows(active: DataFrame, stored_locations: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Per dimension: ``(rows to upsert, rows rejected with a reason)``."""
     bad = integrity.dimension_violations(active.select("fetched_at", "doc"))
     loc_bad = bad.where(F.col("sensor_id").isNull())
@@ -279,17 +281,24 @@ def _dimension_rows(active: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]
     bad_pollutant_ids = elems.where(F.coalesce(too_long, F.lit(False))).select(
         F.col("s.parameter.id").alias("id")).distinct()
     pollutants = documents.pollutants_from(active).join(bad_pollutant_ids, "id", "left_anti")
-    sensors = documents.sensors_from(active).select("id", "pollutant_id", "location_id")
+    # A sensor needs its location: those of a rejected new location are rejected too.
+    absent = bad_locations(location_reasons).join(
+        stored_locations.select(F.col("id").alias("location_id")), "location_id", "left_anti")
+    all_sensors = documents.sensors_from(active).select("id", "pollutant_id", "location_id")
+    sensors = all_sensors.join(absent, "location_id", "left_anti").select(all_sensors.columns)
+    homeless = (elems.join(absent, "location_id", "left_semi")
+                .select("fetched_at", "location_id", F.col("s.id").alias("sensor_id"), F.lit("location_rejected").alias("reason")))
     return {
         "country_facts": (countries, bad.where(F.col("reason").isin(country_reasons))),
         "pollutant_params": (pollutants, bad.where(F.col("reason").isin(pollutant_reasons))),
         "monitor_sites": (locations, bad.where(F.col("reason").isin(location_reasons))),
-        "sensor_registry": (sensors, bad.where(F.col("reason") == "sensor_id_null")),
+        "sensor_registry": (sensors, bad.where(F.col("reason") == "sensor_id_null").unionByName(homeless)),
     }
 
 
 def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None,
-             start=None, use_window: bool = True, load_id: str | None = None) -> DataFrame:
+             start=None, use_window: bool = True, load_id: str | None = None,
+             all_documents: bool = False) -> DataFrame:
     """Runs one load into ``store`` and returns its report (one row per table).
 
     ``as_of`` is the run date (upper bound, inclusive).  The lower bound is
@@ -304,16 +313,17 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
         if start is None:
             latest = store.latest_reading()
             date_from = (latest - dt.timedelta(days=1)).date() if latest is not None else None
-    batch = prepare_batch(inputs, store.locations, store.pollutants, date_from, date_to)
+    batch = prepare_batch(inputs, store.locations, store.pollutants, date_from, date_to,
+                          all_documents)
 
     # Freeze the validated batch before any table changes: validation read
     # the stored dimensions, which the load is about to rewrite.
-    staged = Batch(_stage(spark, batch.tagged, "stage-batch"), batch.current)
+    staged = Batch(stored(batch.tagged, "stage-batch"), batch.current)
     tagged, accepted, rejected = staged.tagged, staged.accepted, staged.rejected
 
     active_ids = accepted.select("location_id").distinct()
     active = batch.current.join(active_ids, "location_id", "left_semi").persist()
-    dims = _dimension_rows(active)
+    dims = _dimension_rows(active, store.locations)
     stored_of = {"country_facts": store.countries, "pollutant_params": store.pollutants,
                  "monitor_sites": store.locations, "sensor_registry": store.sensors}
     names = ["country_facts", "pollutant_params", "monitor_sites", "sensor_registry"]
@@ -323,26 +333,30 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
         bad_rows = b_rows if bad_rows is None else bad_rows.unionByName(b_rows)
     bad_rows = bad_rows.persist()
     n_bad = {r["table"]: r["n"] for r in bad_rows.groupBy("table")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+             .agg(F.count_distinct("location_id", F.coalesce("sensor_id", F.lit(-1))).alias("n"))
+             .collect()}
     store.quarantine("dimensions", bad_rows, load_id)
     bad_rows.unpersist()
     report = []
     for name in names:
         rows, _ = dims[name]
-        stored = stored_of[name]
+        before = stored_of[name]
         if name == "country_facts":
-            merged = merge.upsert_columns(stored, rows, ["id"], ["country_name"], with_origin=True)
+            merged = merge.upsert_columns(before, rows, ["id"], ["country_name"], with_origin=True)
         else:
-            merged = merge.upsert_rows(stored, rows, ["id"], with_origin=True)
+            merged = merge.upsert_rows(before, rows, ["id"], with_origin=True)
         # The merge is persisted so its outcome counts and the write share one
         # evaluation; the new version does not overwrite the one it reads.
         merged = merged.persist()
         origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
-        store.write_dimension(name, merged.drop("origin"))
-        merged.unpersist()
         inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
-        report.append((name, inserted + updated, inserted, updated, 0, n_bad.get(name, 0)))
+        unchanged = origin.get("unchanged", 0)
+        if inserted or updated:
+            store.write_dimension(name, merged.drop("origin"))
+        merged.unpersist()
+        report.append((name, inserted + updated + unchanged, inserted, updated, unchanged,
+                       n_bad.get(name, 0)))
     active.unpersist()
 
     # The touched dates are few (bounded by the calendar), so they come to
@@ -358,7 +372,7 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
     dates = sorted(counts["dates"])
     inserted = updated = unchanged = 0
     if dates:
-        touched = _stage(spark, store.facts(dates=dates), "stage-facts-stored")
+        touched = stored(store.facts(dates=dates), "stage-facts-stored")
         # Persisted so the outcome counts and the write share one evaluation.
         merged = merge.upsert_readings(touched, accepted, with_origin=True).persist()
         origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
@@ -427,7 +441,7 @@ def backfill(spark: SparkSession, folder: str, start="2024-01-01") -> Store:
     """Initial load from ``start`` into a store holding only the pollutant catalogue."""
     t = TableFolder(spark, folder)
     store = store_from(spark, t, facts=False, dimensions=("pollutant_params",))
-    run_load(spark, store, inputs_of(t), as_of=None, start=start)
+    run_load(spark, store, inputs_of(t), as_of=None, start=start, all_documents=True)
     return store
 
 
@@ -437,7 +451,8 @@ def backfill_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # What a load into a copy of the store returns, stated in SQL.
-def _load_sql(lower_bound: str, upper_bound: str, stored_facts: str, known_locations: str) -> str:
+def _load_sql(lower_bound: str, upper_bound: str, stored_facts: str, known_locations: str,
+              described_by: str = "results[1].id IN (SELECT location_id FROM ids)") -> str:
     return f"""
 WITH ids AS (SELECT DISTINCT location_id FROM ({ID_LIST_READ_SQL})),
 cur AS (SELECT * FROM (
@@ -445,7 +460,9 @@ cur AS (SELECT * FROM (
          row_number() OVER (PARTITION BY results[1].id ORDER BY fetched_at DESC) AS rn
   FROM location_docs WHERE len(results) > 0 AND results[1].id IS NOT NULL) WHERE rn = 1
   AND location_id IN (SELECT location_id FROM ids)),
-params AS (SELECT DISTINCT s.parameter.id AS id FROM (SELECT unnest(doc.sensors) AS s FROM cur)),
+params AS (SELECT DISTINCT s.parameter.id AS id FROM (
+  SELECT unnest(results[1].sensors) AS s FROM location_docs
+  WHERE len(results) > 0 AND {described_by})),
 b AS (SELECT * FROM ({FLAT_SQL})
   WHERE location_id IN (SELECT location_id FROM ids)
     AND value IS NOT NULL AND NOT isnan(value) AND value >= 0
@@ -473,7 +490,7 @@ INCREMENTAL_LOAD_SQL = _load_sql(
     "SELECT id FROM monitor_sites")
 BACKFILL_LOAD_SQL = _load_sql(
     "CAST(datetime AS DATE) >= DATE '2024-01-01'", "TRUE",
-    "(SELECT * FROM aqi_readings WHERE FALSE)", "SELECT NULL")
+    "(SELECT * FROM aqi_readings WHERE FALSE)", "SELECT NULL", "TRUE")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -493,9 +510,11 @@ def main(argv: list[str] | None = None) -> None:
                                      args.format)
     inputs = LandedInputs(read_id_tokens(spark, args.worklist), loc, meas)
     store = Store(spark, args.store)
-    report = run_load(spark, store, inputs, as_of=args.as_of, start=args.start)
+    load_id = uuid.uuid4().hex[:12]
+    report = run_load(spark, store, inputs, as_of=args.as_of, start=args.start, load_id=load_id)
     report.show(truncate=False)
-    print("unreadable landed records:", loc_rejects.count() + meas_rejects.count())
+    store.quarantine("unreadable_locations", loc_rejects, load_id)
+    store.quarantine("unreadable_measurements", meas_rejects, load_id)
 
 
 if __name__ == "__main__":

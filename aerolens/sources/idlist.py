@@ -28,32 +28,33 @@ def parse_id_tokens(tokens: DataFrame) -> DataFrame:
             .where(F.col("location_id").isNotNull()))
 
 
+# First line of the lists this module writes.
+HEADER = "pos,location_id"
+
+
 def read_id_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``(pos, token)`` of a text list: one id per line or comma-separated lines.
+    """``(pos, token)`` of a text list, in any form a load may be given.
 
-    Positions follow the file order: file, byte offset of the split, line
-    within the split, then cell within the line.
+    A list that starts with the header carries its positions, as written by
+    :func:`write_id_list`.  Any other list has one id per line or
+    comma-separated lines; positions then follow the file order: file, byte
+    offset of the split, line within the split, cell within the line.
     """
-    lines = (spark.read.text(path)
-             .select("value",
-                     F.col("_metadata.file_path").alias("__file"),
-                     F.col("_metadata.file_block_start").alias("__block"),
-                     F.monotonically_increasing_id().alias("__line")))
+    text = spark.read.text(path)
+    if not text.where(F.col("value") == HEADER).isEmpty():
+        return spark.read.schema("pos bigint, token string").option("header", True).csv(path)
+    lines = text.select("value",
+                        F.col("_metadata.file_path").alias("__file"),
+                        F.col("_metadata.file_block_start").alias("__block"),
+                        F.monotonically_increasing_id().alias("__line"))
     cells = lines.select("__file", "__block", "__line",
                          F.posexplode(F.split("value", ",")).alias("__cell", "token"))
     ordered = with_position(cells, ["__file", "__block", "__line", "__cell"], "pos", start=0)
     return ordered.select(F.col("pos").cast("bigint"), "token")
 
 
-def read_id_list(spark: SparkSession, path: str, indexed: bool = False) -> DataFrame:
-    """``(pos, location_id)`` of an id list file or folder.
-
-    ``indexed=True`` reads the ``pos,location_id`` form written by
-    :func:`write_id_list`; otherwise tokens are parsed as in a raw list.
-    """
-    if indexed:
-        return (spark.read.schema("pos int, location_id bigint")
-                .option("header", True).csv(path))
+def read_id_list(spark: SparkSession, path: str) -> DataFrame:
+    """``(pos, location_id)`` of an id list file or folder, in either form."""
     return parse_id_tokens(read_id_tokens(spark, path))
 
 

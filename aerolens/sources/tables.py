@@ -86,3 +86,14 @@ class TableFolder:
     @property
     def capitals(self) -> DataFrame:
         return self.table("capitals")
+
+
+class Narrowed:
+    """The same tables with some of them replaced, for reports on part of the data."""
+
+    def __init__(self, tables, **replaced: DataFrame):
+        self._tables = tables
+        self.__dict__.update(replaced)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        return getattr(self._tables, name)

@@ -10,6 +10,8 @@ on restarts, or on a response landing twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,15 +38,17 @@ def start_load_stream(spark: SparkSession, landing: str, store: Store, worklist:
     """Starts the stream; it processes everything landed so far, then stops.
 
     The id list and location documents are static tables.  Rejected rows of
-    each micro-batch are quarantined under the batch's epoch id, so a replayed
+    each micro-batch are quarantined under the stream and epoch id, so a replayed
     epoch replaces its own rejects.
     """
     reports: list = []
+    # A stream is known by its checkpoint, so two streams keep their rejects apart.
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         inputs = LandedInputs(worklist, location_docs, batch)
-        report = run_load(spark, store, inputs, use_window=False, load_id=f"epoch-{epoch_id}")
+        report = run_load(spark, store, inputs, use_window=False, load_id=f"{stream}-epoch-{epoch_id}")
         reports.append(report.collect())
         batch.unpersist()
 

@@ -33,7 +33,7 @@ def test_written_list_reads_back(spark, odd):
     want = idlist.distinct_in_order(ids)
     path = new_work_dir(spark, "test-written")
     idlist.write_id_list(want.repartition(3), path)
-    back = idlist.read_id_list(spark, path, indexed=True)
+    back = idlist.read_id_list(spark, path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in want.collect())
     positions = sorted(r["pos"] for r in back.collect())
     assert positions == list(range(len(positions)))

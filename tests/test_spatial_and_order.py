@@ -2,15 +2,24 @@
 
 import random
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from aerolens.functions.geo import bounding_box
 from aerolens.operators.ordering import with_dense_rank, with_position
-from aerolens.operators.spatial import points_in_boxes, points_in_boxes_plain
+from aerolens.operators.spatial import points_in_boxes
 from aerolens.plans import discovery
 from aerolens.sources.tables import TableFolder
 
 
+def points_in_boxes_plain(points: DataFrame, boxes: DataFrame, lat: str = "latitude",
+                          lon: str = "longitude", box: str = "box") -> DataFrame:
+    """The same pairs by a plain range join; for checking the grid join."""
+    b = boxes[box]
+    cond = (points[lon].between(b["min_lon"], b["max_lon"])
+            & points[lat].between(b["min_lat"], b["max_lat"]))
+    return points.join(boxes, cond)
+
+
 def _pairs(df):
     return sorted((r["pid"], r["bid"]) for r in df.select("pid", "bid").collect())
 
@@ -73,13 +82,11 @@ def test_dense_rank(spark):
     assert got == {"y": 1, "x": 2, "z": 2, "w": 3}
 
 
-def test_with_position_without_exchange_reuse(spark):
-    spark.conf.set("spark.sql.exchange.reuse", "false")
-    try:
-        rows = [(i * 7 % 101, i) for i in range(300)]
-        df = spark.createDataFrame(rows, "a int, b int").repartition(6)
-        got = sorted((r["pos"], r["a"], r["b"]) for r in with_position(df, ["a", "b"], "pos")
-                     .collect())
-        assert got == [(i + 1, a, b) for i, (a, b) in enumerate(sorted(rows))]
-    finally:
-        spark.conf.set("spark.sql.exchange.reuse", "true")
+def test_positions_of_a_long_table_with_another_column(spark):
+    df = spark.range(2_000_000).select((F.col("id") * 7919 % 2_000_003).alias("a"),
+                                       F.concat(F.lit("row"), "id").alias("carried"))
+    numbered = with_position(df, ["a"], "pos")
+    found = numbered.agg(F.count_distinct("pos"), F.min("pos"), F.max("pos"), F.count("carried")).first()
+    assert tuple(found) == (2_000_000, 1, 2_000_000, 2_000_000)
+    after = numbered.select("a", F.col("pos") + 1).toDF("before", "pos").join(numbered, "pos")
+    assert after.where("before >= a").isEmpty()
