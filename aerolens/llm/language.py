@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aerolens.llm.tables import in_arrow, texts_of
 from aerolens.llm.words import LOWER, slices, text_bytes
 
-FEATURES = 4096
+FEATURES = 2048
 TRAIN_DOCUMENTS = 4000       # bound on the labelled documents the classifiers are fitted on
 UNDETERMINED = "und"
 AMBIGUOUS = 0.6
@@ -54,7 +54,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     low = LOWER[data].astype(np.uint32)
     grams = (low[:-2] * np.uint32(0x9E3779B1) ^ low[1:-1] * np.uint32(0x85EBCA77)
              ^ low[2:] * np.uint32(0xC2B2AE3D)) if len(low) > 2 else low[:0]
-    grams = (grams * np.uint32(0x27D4EB2F)) >> np.uint32(20)
+    grams = (grams * np.uint32(0x27D4EB2F)) >> np.uint32(21)
     return grams, np.minimum(rows[:-1], len(grams)), np.clip(rows[1:] - 2, 0, len(grams))
 
 
@@ -74,23 +74,26 @@ def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> Language
     codes = codewords(len(names))
     lines = [(line, lang) for text, lang in zip(texts, languages) for line in text.split("\n")[:4]]
     rows = [*zip(texts, languages), *lines[:len(texts)]]
-    x = np.zeros((len(rows), FEATURES), dtype=np.float32)
-    for at in range(0, len(rows), 200):
-        grams, first, end = _trigrams(pa.array([t for t, _ in rows[at:at + 200]], pa.large_string()))
-        for i, (a, b) in enumerate(zip(first, end)):
-            if b > a:
-                x[at + i] = np.bincount(grams[a:b], minlength=FEATURES) / (b - a)
     labels = np.array([names.index(lang) for _, lang in rows], dtype=int)
-    y = codes[labels]
     # Every language weighs the same, however many of its documents are labelled.
-    weight = (1 / np.maximum(1, np.bincount(labels, minlength=len(names))))[labels].astype(np.float32)
-    weight /= weight.sum() or 1
-    mean = weight @ x
-    centred = (x - mean) * np.sqrt(weight)[:, None]
-    offset = weight @ y
-    gram = centred.T @ centred
-    gram[np.diag_indices(FEATURES)] += ridge * np.trace(gram) / FEATURES + 1e-9
-    w = np.linalg.solve(gram, centred.T @ ((y - offset) * np.sqrt(weight)[:, None]))
+    weight = (1 / np.maximum(1, np.bincount(labels, minlength=len(names))))[labels]
+    weight /= weight.sum()
+    # Only sums over the rows are kept, so memory doesn't depend on their number.
+    gram, mean = np.zeros((FEATURES, FEATURES)), np.zeros(FEATURES)
+    moment = np.zeros((FEATURES, codes.shape[1]))
+    for at in range(0, len(rows), 200):
+        part = slice(at, at + 200)
+        grams, first, end = _trigrams(pa.array([t for t, _ in rows[part]], pa.large_string()))
+        x = np.stack([np.bincount(grams[a:b], minlength=FEATURES) / (b - a) if b > a
+                      else np.zeros(FEATURES) for a, b in zip(first, end)])
+        weighted = x * weight[part, None]
+        gram += x.T @ weighted
+        mean += weighted.sum(axis=0)
+        moment += weighted.T @ codes[labels[part]]
+    offset = weight @ codes[labels]
+    gram -= np.outer(mean, mean)
+    gram[np.diag_indices(FEATURES)] += ridge * np.trace(gram) / FEATURES + 1e-12
+    w = np.linalg.solve(gram, moment - np.outer(mean, offset))
     return LanguageModel(names, codes, w.astype(np.float32), (offset - mean @ w).astype(np.float32))
 
 
