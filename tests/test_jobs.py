@@ -24,7 +24,7 @@ def test_discovery_job_writes_the_ordered_id_list(spark, sf001):
     out = new_work_dir(spark, "test-discovery")
     discovery.main(["--country-feed", t.path("country_feed"), "--capitals", t.path("capitals"),
                     "--location-docs", t.path("location_docs"), "--out", out])
-    written = read_id_list(spark, out, indexed=True)
+    written = read_id_list(spark, out)
     assert_same(written, sf001, discovery.LOCATION_DISCOVERY_SQL)
 
 
