@@ -4,7 +4,8 @@ Documents are added up by the set of sources they belong to.  A small flow
 network then routes each set's words to its sources: a first use of the words
 costs nothing, a second one costs 1, a third one 2, so text repeats only where
 quotas cannot be met otherwise.  Last, every set's documents are taken in a
-seeded random order until its share is used up.
+seeded random order until its share is used up, and one document evens out the
+rest.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.llm.running import running_total
@@ -122,8 +123,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: i
         for s, amount in given.items():
             shares.append((names[s], sizes[s], float(targets[s]), at, at + amount))
             at += amount
-        parts.append((key, size, shares))
-    routed = spark.createDataFrame(parts, "set string, total long, parts array<struct<source string, "
+        parts.append((key, size, at // size if size else 0, shares))
+    routed = spark.createDataFrame(parts, "set string, total long, rounds long, parts array<struct<source string, "
                                    "source_size long, target double, low long, high long>>")
     ordered = running_total(sized, "set", F.col("size"), ["doc_id"], seed)
     # A document's uses lie one total apart on a line; each belongs to the share its middle falls in.
@@ -132,7 +133,33 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: i
         p["source"].alias("source"), p["source_size"].alias("source_size"), p["target"].alias("target"),
         F.when(F.col("size") > 0, F.greatest(uses_below(p["high"]), F.lit(0))
                - F.greatest(uses_below(p["low"]), F.lit(0))).otherwise(0).cast("long").alias("copies")))
-    return (ordered.join(F.broadcast(routed), "set").withColumn("shares", shares)
-            .withColumn("taken", F.col("size") * F.aggregate(
-                "shares", F.lit(0).cast("long"), lambda total, s: total + s["copies"]))
+    used = stored(ordered.join(F.broadcast(routed), "set").withColumn("shares", shares), "uses")
+    return (_closer(used).withColumn("taken", F.col("size") * _copies())
             .select("doc_id", "sources", "size", "shares", "taken"))
+
+
+def _copies() -> Column:
+    return F.aggregate("shares", F.lit(0).cast("long"), lambda total, s: total + s["copies"])
+
+
+def _closer(used: DataFrame) -> DataFrame:
+    """Use one document of each set once more or once less if that comes closer to the quota.
+
+    Whole documents miss a quota by up to half a document; the one whose size
+    is nearest to the miss makes up for most of it.  Only a set's last share
+    changes, so no other source is affected.
+    """
+    last = F.size("shares") - 1
+    quota = F.get("parts", last)["high"] - F.get("parts", last)["low"]
+    share = F.get("shares", last)["copies"]
+    missed = used.groupBy("set").agg((F.first(quota) - F.sum(F.col("size") * share)).alias("miss"))
+    change = (F.when((_copies() <= F.col("rounds")) & (F.col("rounds") < MAX_USES), 1)
+              .when((_copies() > F.col("rounds")) & (share > 0), -1))
+    best = (used.where("size > 0").join(F.broadcast(missed), "set").withColumn("change", change)
+            .where("change is not null and abs(miss - change * size) < abs(miss)")
+            .groupBy("set").agg(F.min(F.struct(F.abs(F.expr("miss - change * size")).alias("left"),
+                                               F.col("doc_id").alias("doc"), "change")).alias("best"))
+            .select("set", "best.doc", "best.change"))
+    added = F.when(F.col("doc_id") == F.col("doc"), F.col("change")).otherwise(0)
+    return used.join(F.broadcast(best), "set", "left").withColumn("shares", F.transform(
+        "shares", lambda s, i: s.withField("copies", s["copies"] + F.when(i == last, added).otherwise(0))))
