@@ -45,4 +45,4 @@ def reading_date(ts: Column) -> Column:
 
 def measured_day(period_end: Column) -> Column:
     """The day a reading was measured: a stamp at midnight ends the day before."""
-    return F.to_date(period_end - F.expr("INTERVAL 1 SECOND"))
+    return F.to_date(period_end - F.expr("INTERVAL 1 MICROSECOND"))

@@ -2,9 +2,10 @@
 
 Every merge is one aggregation over the union of stored and batch rows,
 grouped by the key: the winner per key is picked with ``max_by`` / ``min_by``
-on an ordering struct.  That plans as a partial (map-side) and final hash
-aggregate, so repeated copies of a hot key are collapsed before the shuffle,
-and no row ever has to see all rows of its key at once.
+on an ordering struct.  Repeated copies of a hot key are collapsed before the
+shuffle, and no row ever has to see all rows of its key at once.  Facts of
+dates that the batch doesn't touch bypass the aggregation, so history is
+neither shuffled nor sorted.
 
 Fact rows carry the envelope of the batch row they came from (fetch time,
 sensor position, result position).  A stored row without an envelope predates
@@ -44,6 +45,28 @@ def ensure_envelope(stored: DataFrame) -> DataFrame:
     return out.select(*READING_COLUMNS, *ENVELOPE_COLUMNS)
 
 
+def _by_date(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored facts of the dates that the batch holds, and all others.
+
+    The dates are broadcast: there are no more of them than days in the calendar.
+    """
+    dates = F.broadcast(batch.select(F.to_date("datetime").alias("__date")).distinct())
+    dated = ensure_envelope(stored).withColumn("__date", F.to_date("datetime"))
+    return tuple(dated.join(dates, "__date", how).drop("__date") for how in ("left_semi", "left_anti"))
+
+
+def upsert_into_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`upsert_readings` that regroups only the dates of the batch."""
+    touched, others = _by_date(stored, batch)
+    return others.unionByName(upsert_readings(touched, batch))
+
+
+def insert_into_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`insert_ignore_readings` that regroups only the dates of the batch."""
+    touched, others = _by_date(stored, batch)
+    return others.unionByName(insert_ignore_readings(touched, batch))
+
+
 def upsert_readings(stored: DataFrame, batch: DataFrame, with_origin: bool = False) -> DataFrame:
     """Merges batch readings into stored facts; the latest row per key wins.
 

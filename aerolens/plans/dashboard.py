@@ -14,7 +14,7 @@ from aerolens.functions import bands
 from aerolens.functions.timestamps import measured_day
 from aerolens.operators.ordering import with_position
 from aerolens.operators.staging import stored
-from aerolens.plans.analytics import (PM25_NAME, average_by_country_day,
+from aerolens.plans.analytics import (PM25_NAME, average_by_country_day, enriched,
                                       pm25_against_gdp, station_country)
 from aerolens.plans.sqltext import ENRICHED_SQL, STATION_COUNTRY_SQL, mean_sql
 from aerolens.sources.tables import Narrowed, TableFolder
@@ -298,9 +298,23 @@ def latest_snapshot(daily: DataFrame, pollutant: str = PM25_NAME,
             .select("datetime", "country", "avg_value"))
 
 
+def named_readings(t) -> DataFrame:
+    """Stored readings that reach the dashboard: country and pollutant have names."""
+    return enriched(t).where("datetime is not null and country_name is not null and pollutant is not null")
+
+
+def last_day(t) -> Narrowed:
+    """The tables with only the readings of the day up to the dashboard's latest time.
+
+    No snapshot reaches further back, so older readings are not averaged for it.
+    """
+    latest = named_readings(t).select(F.max("datetime")).scalar()
+    return Narrowed(t, readings=t.readings.where(F.col("datetime") >= latest - F.expr("INTERVAL 1 DAY")))
+
+
 def latest_pm25(spark: SparkSession, folder: str) -> DataFrame:
     """PM2.5 by country at the latest timestamp, or over the last day."""
-    return latest_snapshot(clean_daily(TableFolder(spark, folder)))
+    return latest_snapshot(clean_daily(last_day(TableFolder(spark, folder))))
 
 
 LATEST_PM25_SQL = f"""
@@ -333,7 +347,7 @@ def extremes(snapshot: DataFrame, k: int = EXTREMES_PER_SIDE) -> DataFrame:
 
 def pm25_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """The three cleanest and three most polluted entries of the snapshot."""
-    return extremes(latest_snapshot(clean_daily(TableFolder(spark, folder))))
+    return extremes(latest_snapshot(clean_daily(last_day(TableFolder(spark, folder)))))
 
 
 PM25_EXTREMES_SQL = f"""
@@ -350,14 +364,14 @@ FROM r WHERE d <= 3
 """
 
 
-def report_date_of(daily: DataFrame) -> DataFrame:
+def report_date_of(rows: DataFrame) -> DataFrame:
     """One row: the latest time written as the dashboard prints dates."""
-    return daily.agg(bands.report_date(F.max("datetime")).alias("report_date"))
+    return rows.agg(bands.report_date(F.max("datetime")).alias("report_date"))
 
 
 def format_report_date(spark: SparkSession, folder: str) -> DataFrame:
     """The latest snapshot's date, e.g. 'Sunday, December 01, 2024'."""
-    return report_date_of(clean_daily(TableFolder(spark, folder)))
+    return report_date_of(named_readings(TableFolder(spark, folder)))
 
 
 FORMAT_REPORT_DATE_SQL = f"""

@@ -18,6 +18,7 @@ from aerolens.functions.text import fold_name
 from aerolens.operators import documents
 from aerolens.operators.ordering import with_position
 from aerolens.operators.spatial import points_in_boxes
+from aerolens.operators.staging import stored
 from aerolens.session import build_session, new_work_dir
 from aerolens.sources import idlist
 from aerolens.sources.landed import read_landed
@@ -64,8 +65,12 @@ def capitals_of(feed: DataFrame, capitals: DataFrame) -> DataFrame:
 
 
 def country_capitals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listed country's capital(s) and coordinates."""
+    """Each listed country's capital(s) and coordinates.
+
+    The countries without one are written to a table of their own.
+    """
     t = TableFolder(spark, folder)
+    stored(countries_without_capital(listed_countries(t.country_feed), t.capitals), "no-capital")
     return capitals_of(t.country_feed, t.capitals).select(
         "country_id", "country_name", "capital", "latitude", "longitude")
 

@@ -451,10 +451,11 @@ def backfill_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # What a load into a copy of the store returns, stated in SQL.
-def _load_sql(lower_bound: str, upper_bound: str, stored_facts: str, known_locations: str,
-              described_by: str = "results[1].id IN (SELECT location_id FROM ids)") -> str:
+def load_sql(lower_bound: str, upper_bound: str, stored_facts: str, known_locations: str,
+              described_by: str = "results[1].id IN (SELECT location_id FROM ids)",
+              listed: str = ID_LIST_READ_SQL, known_pollutants: str = "SELECT id FROM pollutant_params") -> str:
     return f"""
-WITH ids AS (SELECT DISTINCT location_id FROM ({ID_LIST_READ_SQL})),
+WITH ids AS (SELECT DISTINCT location_id FROM ({listed})),
 cur AS (SELECT * FROM (
   SELECT results[1].id AS location_id, results[1] AS doc,
          row_number() OVER (PARTITION BY results[1].id ORDER BY fetched_at DESC) AS rn
@@ -471,7 +472,7 @@ b AS (SELECT * FROM ({FLAT_SQL})
     AND {lower_bound} AND {upper_bound}
     AND location_id BETWEEN 0 AND 4294967295 AND pollutant_id BETWEEN 0 AND 4294967295
     AND (location_id IN ({known_locations}) OR location_id IN (SELECT location_id FROM cur))
-    AND (pollutant_id IN (SELECT id FROM pollutant_params) OR pollutant_id IN (SELECT id FROM params))),
+    AND (pollutant_id IN ({known_pollutants}) OR pollutant_id IN (SELECT id FROM params))),
 w AS (SELECT * FROM (SELECT *, row_number() OVER (
         PARTITION BY datetime, location_id, pollutant_id
         ORDER BY fetched_at DESC, sensor_pos DESC, result_pos DESC) AS rn FROM b) WHERE rn = 1)
@@ -483,12 +484,12 @@ SELECT a.* FROM {stored_facts} a WHERE NOT EXISTS (
 """
 
 
-INCREMENTAL_LOAD_SQL = _load_sql(
+INCREMENTAL_LOAD_SQL = load_sql(
     "(CAST(datetime AS DATE) >= (SELECT CAST(max(datetime) - INTERVAL 1 DAY AS DATE) "
     "FROM aqi_readings) OR (SELECT max(datetime) FROM aqi_readings) IS NULL)",
     "CAST(datetime AS DATE) <= DATE '2024-07-01'", "aqi_readings",
     "SELECT id FROM monitor_sites")
-BACKFILL_LOAD_SQL = _load_sql(
+BACKFILL_LOAD_SQL = load_sql(
     "CAST(datetime AS DATE) >= DATE '2024-01-01'", "TRUE",
     "(SELECT * FROM aqi_readings WHERE FALSE)", "SELECT NULL", "TRUE")
 

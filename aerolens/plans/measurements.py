@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerolens.functions.timestamps import parse_local_timestamp
 from aerolens.operators import integrity, merge, readings, rollup
+from aerolens.operators.staging import stored
 from aerolens.plans.analytics import HOME_STATION
+from aerolens.session import new_work_dir
+from aerolens.sources.store import Store
 from aerolens.sources.tables import TableFolder
 
 FLAT_COLUMNS = ["fetched_at", "sensor_id", "sensor_pos", "location_id", "result_pos",
@@ -205,8 +208,10 @@ FROM ({BATCH_SQL}) GROUP BY 1, 2, 3 HAVING count(*) > 1
 
 
 def column_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch rows breaking the fact table's column rules, with reasons."""
-    return integrity.column_violations(readings.valid_readings(_flat(spark, folder)))
+    """Batch rows breaking the fact table's column rules, with reasons; they go to quarantine."""
+    found = stored(integrity.column_violations(readings.valid_readings(_flat(spark, folder))), "violations")
+    Store(spark, new_work_dir(spark, "store")).quarantine("aqi_readings", found, "batch")
+    return found
 
 
 COLUMN_VIOLATIONS_SQL = f"""
@@ -251,7 +256,7 @@ UNION ALL SELECT 'locations.country_id', country_id, count(*) FROM monitor_sites
 def upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facts after merging the whole batch; the latest row per key wins."""
     t = TableFolder(spark, folder)
-    return merge.facts_only(merge.upsert_readings(t.readings, batch(spark, folder)))
+    return merge.facts_only(merge.upsert_into_history(t.readings, batch(spark, folder)))
 
 
 UPSERT_SQL = f"""
@@ -270,7 +275,7 @@ SELECT a.* FROM aqi_readings a WHERE NOT EXISTS (
 def insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facts with only unseen batch keys inserted."""
     t = TableFolder(spark, folder)
-    return merge.facts_only(merge.insert_ignore_readings(t.readings, batch(spark, folder)))
+    return merge.facts_only(merge.insert_into_history(t.readings, batch(spark, folder)))
 
 
 INSERT_IGNORE_SQL = f"""
