@@ -40,6 +40,17 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType,
     return records, rejects
 
 
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                  files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """Newly landed files as a stream, cut into micro-batches by size or by files."""
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    elif files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.format(fmt).load(path)
+
+
 def write_landed_json(df: DataFrame, path: str) -> None:
     """Writes responses as JSON Lines, the landing format of the API client."""
     df.write.mode("overwrite").json(path)

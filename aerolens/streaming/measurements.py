@@ -11,6 +11,7 @@ on restarts, or on a response landing twice.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,27 +20,20 @@ from aerolens import schemas
 from aerolens.plans.ingest import LandedInputs, run_load
 from aerolens.session import build_session
 from aerolens.sources.idlist import read_id_tokens
-from aerolens.sources.landed import read_landed
+from aerolens.sources.landed import landed_stream, read_landed
 from aerolens.sources.store import Store
 
 
-def measurement_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Landed measurement responses as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.MEASUREMENT_DOCS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.format(fmt).load(landing)
-
-
 def start_load_stream(spark: SparkSession, landing: str, store: Store, worklist: DataFrame,
                       location_docs: DataFrame, checkpoint: str, fmt: str = "parquet",
-                      files_per_batch: int | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None, bytes_per_batch: int | None = None,
+                      after_batch: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Starts the stream; it processes everything landed so far, then stops.
 
     The id list and location documents are static tables.  Rejected rows of
     each micro-batch are quarantined under the stream and epoch id, so a replayed
-    epoch replaces its own rejects.
+    epoch replaces its own rejects.  ``after_batch`` is called with each micro-batch
+    once it is loaded.
     """
     reports: list = []
     # A stream is known by its checkpoint, so two streams keep their rejects apart.
@@ -50,9 +44,11 @@ def start_load_stream(spark: SparkSession, landing: str, store: Store, worklist:
         inputs = LandedInputs(worklist, location_docs, batch)
         report = run_load(spark, store, inputs, use_window=False, load_id=f"{stream}-epoch-{epoch_id}")
         reports.append(report.collect())
+        if after_batch:
+            after_batch(batch)
         batch.unpersist()
 
-    query = (measurement_stream(spark, landing, fmt, files_per_batch)
+    query = (landed_stream(spark, landing, schemas.MEASUREMENT_DOCS, fmt, files_per_batch, bytes_per_batch)
              .writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -63,10 +59,11 @@ def start_load_stream(spark: SparkSession, landing: str, store: Store, worklist:
 
 def run_load_stream(spark: SparkSession, landing: str, store: Store, worklist: DataFrame,
                     location_docs: DataFrame, checkpoint: str, fmt: str = "parquet",
-                    files_per_batch: int | None = None) -> list:
+                    files_per_batch: int | None = None, bytes_per_batch: int | None = None,
+                    after_batch: Callable[[DataFrame], None] | None = None) -> list:
     """Runs the stream to the end of what has landed; returns the batch reports."""
     query = start_load_stream(spark, landing, store, worklist, location_docs, checkpoint, fmt,
-                              files_per_batch)
+                              files_per_batch, bytes_per_batch, after_batch)
     query.awaitTermination()
     return query.reports
 
@@ -82,13 +79,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--worklist", required=True)
     parser.add_argument("--location-docs", required=True)
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
-    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--bytes-per-batch", type=int, help="size of a micro-batch's files; default: all")
     args = parser.parse_args(argv)
     spark = build_session("aerolens-load-stream")
     docs, _ = read_landed(spark, args.location_docs, schemas.LOCATION_DOCS, args.format)
     reports = run_load_stream(spark, args.landing, Store(spark, args.store),
                               read_id_tokens(spark, args.worklist), docs, args.checkpoint,
-                              args.format, args.files_per_batch)
+                              args.format, bytes_per_batch=args.bytes_per_batch)
     for rows in reports:
         for row in rows:
             print(row.asDict())

@@ -1,89 +1,65 @@
 """Daily rollup of raw samples as a stream, late samples revising their days.
 
-Re-sent copies are dropped by streaming deduplication on (sensor, time,
-value); the rollup is a streaming aggregation in update mode, so each
-micro-batch emits the current aggregate of every day it touched, however
-late its samples arrived.  The emitted rows replace their keys in the output
-table, partitioned by date; replaying a micro-batch writes the same rows.
-
-Without ``max_lateness`` both state stores keep every key, which is what an
-exact result needs when samples may arrive arbitrarily late.  With it, an
-event-time watermark lets Spark drop state older than that, and samples
-later than the watermark are ignored.
+Each micro-batch adds its samples to a table partitioned by day, then rolls up
+the days it touched anew, from all their samples.  Samples may arrive however
+late, and the stream itself keeps no state.  A replayed micro-batch replaces
+the samples it wrote before, so nothing counts twice.
 """
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolens import schemas
-from aerolens.functions.timestamps import period_end_of_day
-from aerolens.operators.merge import upsert_rows
-from aerolens.operators.rollup import ROLLUP_KEY, rollup_aggregates, usable_samples
-from aerolens.session import build_session, new_work_dir
-from aerolens.sources.store import path_exists, overwrite_partitions
+from aerolens.operators.rollup import daily_rollup, distinct_samples
+from aerolens.session import build_session
+from aerolens.sources.landed import landed_stream
+from aerolens.sources.store import overwrite_partitions, path_exists
 
 ROLLUP_SCHEMA = ("datetime timestamp_ntz, sensor_id bigint, location_id bigint, "
                  "pollutant_id bigint, value double, min_val double, max_val double, "
                  "sd double, n_samples bigint")
-
-
-def sample_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
-                  files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.RAW_SAMPLES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.format(fmt).load(landing)
-
-
-def streaming_rollup(samples: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """The rollup of a sample stream, as an update-mode aggregation."""
-    usable = usable_samples(samples)
-    keys = ["sensor_id", "ts", "value"]
-    if max_lateness:
-        usable = (usable.withColumn("__event", F.col("ts").cast("timestamp"))
-                  .withWatermark("__event", max_lateness))
-        deduped = usable.dropDuplicatesWithinWatermark(keys)
-    else:
-        deduped = usable.dropDuplicates(keys)
-    return (deduped.withColumn("datetime", period_end_of_day(F.col("ts")))
-            .groupBy(*ROLLUP_KEY).agg(*rollup_aggregates()))
+SAMPLE_SCHEMA = ("sensor_id bigint, location_id bigint, pollutant_id bigint, ts timestamp_ntz, "
+                 "value double, day date, part string")
 
 
 def read_rollup(spark: SparkSession, output: str) -> DataFrame:
     """The rollup table written by the stream (empty before its first batch)."""
-    if not path_exists(spark, output):
+    if not path_exists(spark, f"{output}/daily"):
         return spark.createDataFrame([], ROLLUP_SCHEMA)
-    return (spark.read.schema(ROLLUP_SCHEMA + ", day date").parquet(output)
-            .drop("day"))
-
+    return spark.read.schema(ROLLUP_SCHEMA + ", day date").parquet(f"{output}/daily").drop("day")
 
-def _merge_into(spark: SparkSession, output: str):
-    cols = [c.split()[0] for c in ROLLUP_SCHEMA.split(", ")]
 
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        stage = new_work_dir(spark, f"rollup-batch-{epoch_id}")
-        batch.select(*cols).write.mode("overwrite").parquet(stage)
-        updates = spark.read.parquet(stage)
-        days = [r[0] for r in updates.select(F.to_date("datetime")).distinct().collect()]
-        if not days:
-            return
-        stored = read_rollup(spark, output).where(F.to_date("datetime").isin(days))
-        merged = upsert_rows(stored, updates, ROLLUP_KEY)
-        overwrite_partitions(spark, merged.withColumn("day", F.to_date("datetime")), output,
-                             "day", ["sensor_id", "datetime"])
+def _roll_up_into(spark: SparkSession, output: str, stream: str):
+    def roll_up(batch: DataFrame, epoch_id: int) -> None:
+        part = f"{stream}-{epoch_id}"
+        (distinct_samples(batch).withColumn("day", F.to_date("datetime")).drop("datetime")
+         .withColumn("part", F.lit(part)).repartitionByRange("day", "sensor_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "part").parquet(f"{output}/samples"))
+        samples = spark.read.schema(SAMPLE_SCHEMA).parquet(f"{output}/samples")
+        # No more days than the calendar has; as literals they prune partitions.
+        days = [r.day for r in samples.where(F.col("part") == part).select("day").distinct().collect()]
+        if days:
+            rolled = daily_rollup(samples.where(F.col("day").isin(days)))
+            overwrite_partitions(spark, rolled.withColumn("day", F.to_date("datetime")), f"{output}/daily",
+                                 "day", ["sensor_id", "datetime"], stage=False)
 
-    return merge_batch
+    return roll_up
 
 
 def start_rollup_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                         fmt: str = "parquet", files_per_batch: int | None = None,
-                        max_lateness: str | None = None) -> StreamingQuery:
+                        bytes_per_batch: int | None = None) -> StreamingQuery:
     """Starts the rollup stream; it processes everything landed, then stops."""
-    agg = streaming_rollup(sample_stream(spark, landing, fmt, files_per_batch), max_lateness)
-    return (agg.writeStream.outputMode("update")
-            .foreachBatch(_merge_into(spark, output))
+    samples = landed_stream(spark, landing, schemas.RAW_SAMPLES, fmt, files_per_batch, bytes_per_batch)
+    # A stream is known by its checkpoint, so two streams keep their samples apart.
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+    return (samples.writeStream.foreachBatch(_roll_up_into(spark, output.rstrip("/"), stream))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
@@ -91,29 +67,25 @@ def start_rollup_stream(spark: SparkSession, landing: str, output: str, checkpoi
 
 def run_rollup_stream(spark: SparkSession, landing: str, output: str, checkpoint: str,
                       fmt: str = "parquet", files_per_batch: int | None = None,
-                      max_lateness: str | None = None) -> DataFrame:
+                      bytes_per_batch: int | None = None) -> DataFrame:
     """Runs the rollup stream to the end of what has landed; returns the table."""
-    query = start_rollup_stream(spark, landing, output, checkpoint, fmt, files_per_batch,
-                                max_lateness)
-    query.awaitTermination()
-    return read_rollup(spark, output)
+    start_rollup_stream(spark, landing, output, checkpoint, fmt, files_per_batch,
+                        bytes_per_batch).awaitTermination()
+    return read_rollup(spark, output.rstrip("/"))
 
 
 def main(argv: list[str] | None = None) -> None:
     """Command line: roll up newly landed raw samples, then stop."""
-    import argparse
-
     parser = argparse.ArgumentParser(description="Keep the daily rollup of raw samples current.")
     parser.add_argument("--landing", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
-    parser.add_argument("--files-per-batch", type=int)
-    parser.add_argument("--max-lateness", help="e.g. '30 days'; default keeps all state")
+    parser.add_argument("--bytes-per-batch", type=int, help="size of a micro-batch's files; default: all")
     args = parser.parse_args(argv)
     spark = build_session("aerolens-rollup-stream")
     run_rollup_stream(spark, args.landing, args.output, args.checkpoint, args.format,
-                      args.files_per_batch, args.max_lateness)
+                      bytes_per_batch=args.bytes_per_batch)
 
 
 if __name__ == "__main__":

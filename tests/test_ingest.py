@@ -141,13 +141,13 @@ def test_pollutant_coverage_finds_both_kinds_of_mismatch(spark):
     assert got == {(5, 2): (1, 1), (5, 3): (1, 0), (5, 7): (0, 1)}
 
 
-def test_rollup_stream_with_bounded_state_equals_batch_when_lateness_fits(spark, odd):
+def test_rollup_stream_in_batches_by_size_equals_batch(spark, odd):
     samples = TableFolder(spark, odd).raw_samples
-    root = new_work_dir(spark, "test-rollup-bounded")
-    samples.write.parquet(f"{root}/landing")
-    # The samples span half a year, so a ten-year bound never drops one.
+    root = new_work_dir(spark, "test-rollup-sizes")
+    samples.repartition(3).write.parquet(f"{root}/landing")
+    # A limit below any file's size gives one file per micro-batch.
     out = run_rollup_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/cp",
-                            max_lateness="3650 days")
+                            bytes_per_batch=1000)
     want = rollup.daily_rollup(samples)
     key = rollup.ROLLUP_KEY
     g = {tuple(r[k] for k in key): r["n_samples"] for r in out.collect()}
