@@ -35,7 +35,7 @@ from aerolens.operators import documents, integrity, merge, readings
 from aerolens.operators.staging import stored
 from aerolens.plans.documents import ID_LIST_READ_SQL, listed_ids
 from aerolens.plans.measurements import FLAT_SQL
-from aerolens.session import build_session, new_work_dir
+from aerolens.session import build_session, delete_work_dir, new_work_dir
 from aerolens.sources.idlist import read_id_tokens
 from aerolens.sources.landed import read_landed
 from aerolens.sources.store import Store
@@ -318,7 +318,8 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
 
     # Freeze the validated batch before any table changes: validation read
     # the stored dimensions, which the load is about to rewrite.
-    staged = Batch(stored(batch.tagged, "stage-batch"), batch.current)
+    work = new_work_dir(spark, "load")
+    staged = Batch(stored(batch.tagged, "batch", work), batch.current)
     tagged, accepted, rejected = staged.tagged, staged.accepted, staged.rejected
 
     active_ids = accepted.select("location_id").distinct()
@@ -372,7 +373,7 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
     dates = sorted(counts["dates"])
     inserted = updated = unchanged = 0
     if dates:
-        touched = stored(store.facts(dates=dates), "stage-facts-stored")
+        touched = stored(store.facts(dates=dates), "facts", work)
         # Persisted so the outcome counts and the write share one evaluation.
         merged = merge.upsert_readings(touched, accepted, with_origin=True).persist()
         origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
@@ -382,6 +383,7 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
         inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
         unchanged = origin.get("unchanged", 0)
     store.quarantine("aqi_readings", rejected, load_id)
+    delete_work_dir(spark, work)
     report.append(("aqi_readings", int(counts["submitted"]), inserted, updated, unchanged,
                    int(counts["rejected"])))
 

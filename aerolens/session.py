@@ -26,6 +26,10 @@ SESSION_DEFAULTS = {
 }
 
 
+# Work folders made by this process; no other folder is ever deleted.
+_made: set[str] = set()
+
+
 def build_session(app_name: str = "aerolens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
@@ -74,4 +78,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    _made.add(path)
     return path
+
+
+def delete_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` made in this process."""
+    _made.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,6 +1,7 @@
 """Rules of the load and the reports on small rows with expected values written out."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from aerolens.functions.text import fold_name
 from aerolens.operators import merge
 from aerolens.operators.staging import stored
 from aerolens.plans import analytics, dashboard, discovery, ingest
-from aerolens.session import new_work_dir
+from aerolens.session import checkpoint_root, new_work_dir
 from aerolens.sources import idlist
 from aerolens.sources.store import Store
 
@@ -45,6 +46,7 @@ def test_load_rules_and_counts(spark):
     assert {r.id for r in store.locations.collect()} == {7}
     assert {r.location_id for r in store.sensors.collect()} == {7}
     assert report["monitor_sites"].rejected == 1 and report["sensor_registry"].rejected == 2
+    assert not glob.glob(checkpoint_root(spark).removeprefix("file:") + "/load-*")
     again = _load(spark, store, locations, measurements, [7, 8])
     assert all(r.inserted == r.updated == 0 for r in again.values())
 
