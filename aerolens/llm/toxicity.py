@@ -3,7 +3,7 @@
 A disguised word such as ``1d.i0t`` or ``looooser`` is treated as a plain word
 sent through a noisy channel.  Its characters span a lattice: a digit or symbol
 may stand for a letter or be a separator, a repeated letter may be dropped, and
-single letters in a row may be one word.  Viterbi decoding picks the reading
+single letters in a row may hide a word.  Viterbi decoding picks the reading
 that a character model, counted over all documents, finds most likely.  The
 restored words are then scored with a classifier learned from labels.
 """
@@ -25,6 +25,7 @@ from aerolens.llm.words import LOWER, Words, mix, slices, text_bytes
 TRAIN_DOCUMENTS = 8000       # bound on the labelled documents the classifier is fitted on
 MAX_TERMS = 2000
 PREFIXES = (4, 5, 6, None)   # bytes of a word that make a term; None is all of it
+PIECE, OVERLAP = 64, 16      # characters of a long disguised run that are decoded at once
 LETTERS = 28                 # a-z, 0 for a word's edge, 27 for any other letter
 
 #: Letters that a digit or symbol is written for.
@@ -122,15 +123,17 @@ def restored_terms(texts: pa.Array, model: np.ndarray, memory: dict[str, str]) -
     found, owner = [], []
     for i, j in runs:
         written = words.data[words.starts[i]:words.ends[j - 1]].tobytes().decode()
-        if len(written) > 64:
-            continue            # longer runs without a break are data or links, not words
-        if written not in memory:
-            if len(memory) > 200_000:
-                memory.clear()
-            memory[written] = restore(written.rstrip(".,;:!?"), model)
         plain[i:j] = False
-        found.append(memory[written])
-        owner.append(row[i])
+        for at in range(0, max(1, len(written) - OVERLAP), PIECE - OVERLAP):
+            piece = written[at:at + PIECE]
+            if piece not in memory:
+                if len(memory) > 200_000:
+                    memory.clear()
+                memory[piece] = restore(piece.rstrip(".,;:!?"), model)
+            # Spacing hides where words start, so one may start at any letter of a spaced run.
+            starts = range(len(memory[piece]) if j > i + 1 else 1)
+            found += [memory[piece][k:] for k in starts]
+            owner += [row[i]] * len(starts)
     extra = Words(pa.array(found, pa.large_string()))
     owners = np.array(owner, dtype=np.int64)[extra.row_of_word()]
     terms = [mix(h[k] + np.uint64(p or 0)) for p in PREFIXES

@@ -3,13 +3,14 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aerolens.llm import queries
 from aerolens.llm.language import codewords, identify_languages
 from aerolens.llm.quality_rules import judge_quality, learn_rules, text_statistics
-from aerolens.llm.toxicity import letter_model, restore, score_toxicity
+from aerolens.llm.toxicity import letter_model, restore, restored_terms, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,14 @@ def test_disguised_words_are_restored(spark, folder):
     assert restore("tr4sh", model) == "trash"
 
 
+def test_disguised_words_in_spaced_runs(spark, folder):
+    model = letter_model(spark.read.parquet(f"{folder}/documents.parquet"))
+    # Disguised spellings made up for the test.
+    spaced = " ".join("the" * 20) + "  i d i o t  " + " ".join("that" * 20)
+    terms, row = restored_terms(pa.array(["idiot", spaced, "you are a i d i o t"]), model, {})
+    assert set(terms[row == 0]) & set(terms[row == 1]) & set(terms[row == 2])
+
+
 def test_held_out_toxicity(spark, folder):
     rows = (queries.toxicity_scores(spark, folder).where("held_out")
             .join(_labels(spark, folder).where("toxic is not null"), "doc_id").toPandas())
