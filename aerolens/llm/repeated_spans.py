@@ -14,6 +14,10 @@ minimizers.
   occurrence stays, and the others are repeats from end to end.
 - Otherwise the stretches branch.  Only their windows are compared one by one,
   by where each first occurs.
+
+A very common passage would bring all its stretches into one task.  Stretches with a very
+common minimizer are therefore not brought together: they count as branching, and the first
+places of very common windows are broadcast.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from aerolens.llm.words import Words, _power_tables, ngrams, slices
 
 WINDOW_WORDS = 20
 MINIMIZER_WORDS = 5
+COMMON = 1000                # a key is very common if it holds more than one in COMMON rows
+SAMPLED = 0.02               # share of the documents in which common minimizers are looked for
 POSITION_BITS = np.uint64(2**26 - 1)
 
 
@@ -124,6 +130,33 @@ def _finish(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
              pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
 
+def _stretches_of(docs: DataFrame) -> DataFrame:
+    return in_arrow(texts_of(docs), _stretches,
+                    "minimizer long, content long, doc_id long, start int, length int")
+
+
+def _common_minimizers(docs: DataFrame) -> list[int]:
+    """Minimizers of more than one in COMMON stretches of a sample, so fewer than COMMON.
+
+    They only decide how stretches are compared; the result is the same for any choice.
+    """
+    counts = stored(_stretches_of(docs.sample(SAMPLED, seed=8)).groupBy("minimizer")
+                    .agg(F.count(F.lit(1)).alias("n")), "minimizers")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r.minimizer for r in counts.where((F.col("n") >= 20) & (F.col("n") * COMMON > total)).collect()]
+
+
+def _repeated_windows(windows: DataFrame, total: int) -> DataFrame:
+    """The windows (``doc_id``, ``start``) whose ``hash`` also occurs earlier."""
+    first = (windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                         F.count(F.lit(1)).alias("n")).where("n > 1"))
+    is_common = F.col("n") * COMMON > total
+    common = F.broadcast(first.where(is_common))
+    found = (windows.join(common, "hash")
+             .unionByName(windows.join(common, "hash", "left_anti").join(first.where(~is_common), "hash")))
+    return found.where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start")
+
+
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """Remove each word inside a 20-word window that also starts earlier.
 
@@ -134,12 +167,13 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     where nothing is removed), ``n_words`` (before) and ``n_removed``.  Null
     texts and texts under 20 words stay as they are.
     """
-    stretches = in_arrow(texts_of(docs), _stretches,
-                         "minimizer long, content long, doc_id long, start int, length int")
+    common = F.col("minimizer").isin(_common_minimizers(docs))
+    stretches = _stretches_of(docs).withColumn("common", common).withColumn(
+        "minimizer", F.when(F.col("common"), F.xxhash64("minimizer", "doc_id")).otherwise(F.col("minimizer")))
     group = Window.partitionBy("minimizer")
     order = group.orderBy("doc_id", "start")
     repeats = (stretches.withColumn("nth", F.rank().over(order))
-               .withColumn("branches", F.min("content").over(group) != F.max("content").over(group))
+               .withColumn("branches", F.col("common") | (F.min("content").over(group) != F.max("content").over(group)))
                .where("branches or nth > 1"))
     spans = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "length", "branches")).alias("spans"))
@@ -151,9 +185,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     windows = (resolved.where("starts is not null")
                .select("doc_id", F.explode(F.arrays_zip("hashes", "starts")).alias("w"))
                .select("doc_id", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start")))
-    first = (windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                         F.count(F.lit(1)).alias("n")).where("n > 1"))
-    again = (windows.join(first, "hash").where(F.struct("doc_id", "start") != F.col("first"))
+    total = resolved.where("starts is not null").agg(F.sum(F.size("starts"))).first()[0] or 0
+    again = (_repeated_windows(windows, total)
              .groupBy("doc_id").agg(F.collect_list("start").alias("again")))
     finished = in_arrow(resolved.where("starts is not null").select("doc_id", "text", "n_words", "spans")
                         .join(again, "doc_id", "left"), _finish,

@@ -4,7 +4,9 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+from aerolens.llm import repeated_spans
 from aerolens.llm.components import components
 from aerolens.llm.fingerprints import count_near, fingerprint_documents
 from aerolens.llm.near_duplicates import near_duplicates, overlaps
@@ -72,7 +74,13 @@ def _without_repeats(texts):
     return kept
 
 
-def test_spans_equal_brute_force(documents, odd_texts):
+@pytest.mark.parametrize("common,share", [(False, 1000), (True, 1000), (True, 1)])
+def test_spans_equal_brute_force(documents, odd_texts, monkeypatch, common, share):
+    """Also when every minimizer counts as very common, and with every window or none broadcast."""
+    if common:
+        monkeypatch.setattr(repeated_spans, "_common_minimizers", lambda docs: [
+            r.minimizer for r in repeated_spans._stretches_of(docs).select("minimizer").distinct().collect()])
+    monkeypatch.setattr(repeated_spans, "COMMON", share)
     rng = random.Random(3)
     passages = [[f"p{k}w{i}" for i in range(rng.choice([19, 20, 21, 45]))] for k in range(6)]
     texts = list(odd_texts)
