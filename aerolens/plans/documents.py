@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerolens.operators import documents, integrity, merge
+from aerolens.operators.staging import stored
 from aerolens.sources import idlist
 from aerolens.session import new_work_dir
+from aerolens.sources.store import Store
 from aerolens.sources.tables import TableFolder
 
 
@@ -105,8 +107,10 @@ WHERE id NOT IN (SELECT id FROM sensor_registry)
 
 
 def dimension_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Document values breaking the dimension tables' rules, with reasons."""
-    return integrity.dimension_violations(documents.first_results(_docs(spark, folder)))
+    """Document values breaking the dimension tables' rules, with reasons; they go to quarantine."""
+    found = stored(integrity.dimension_violations(documents.first_results(_docs(spark, folder))), "violations")
+    Store(spark, new_work_dir(spark, "store")).quarantine("dimensions", found, "documents")
+    return found
 
 
 DIMENSION_VIOLATIONS_SQL = f"""

@@ -1,13 +1,14 @@
 """Reports on a few rows, with the expected values written out."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerolens import schemas
 from aerolens.operators import merge
-from aerolens.plans import audits, dashboard, studies
+from aerolens.plans import analytics, audits, dashboard, studies
 
 MIDNIGHT, DAY = dt.datetime(2024, 6, 2), dt.timedelta(days=1)
 
@@ -20,6 +21,26 @@ def _facts(spark, rows):
     return spark.createDataFrame([(t, loc, p, v, v, v, None) for t, loc, p, v in rows], schemas.READINGS)
 
 
+def _model(spark, readings):
+    """One country with one PM2.5 location, and its readings."""
+    return SimpleNamespace(
+        readings=_facts(spark, readings), locations=spark.createDataFrame([(1, 10.0, 10.0, 1, "centre")], schemas.LOCATIONS),
+        countries=spark.createDataFrame([(1, "a", 5000.0, "north")], schemas.COUNTRIES),
+        pollutants=spark.createDataFrame([(2, "pm25", "µg/m³", "PM2.5")], schemas.POLLUTANTS))
+
+
+def test_implausible_values_are_left_out_of_the_gdp_comparison(spark):
+    t = _model(spark, [(MIDNIGHT + i * DAY, 1, 2, v) for i, v in enumerate([10.0, 20.0, 300.0])])
+    assert [tuple(r) for r in analytics.pm25_against_gdp(t).collect()] == [("a", "pm25", 15.0, 5000.0, "north")]
+
+
+def test_trailing_month_ends_at_the_last_day_of_a_shorter_month(spark):
+    latest = dt.datetime(2024, 3, 31)
+    t = _model(spark, [(latest, 1, 2, 1.0), (dt.datetime(2024, 2, 29), 1, 2, 2.0), (dt.datetime(2024, 2, 28), 1, 2, 90.0)])
+    assert [tuple(r) for r in analytics.trailing_month_by_locality(t, "a").collect()] == [
+        ("centre", "pm25", 1.5, 2, latest)]
+
+
 @pytest.mark.parametrize("n_latest,expected", [(6, 6), (5, 7)])
 def test_snapshot_widens_to_a_day_below_six_countries(spark, n_latest, expected):
     rows = [(MIDNIGHT, f"c{i}", "pm25", 1.0 + i) for i in range(n_latest)]
