@@ -148,8 +148,8 @@ def _common_minimizers(docs: DataFrame) -> list[int]:
 
 def _repeated_windows(windows: DataFrame, total: int) -> DataFrame:
     """The windows (``doc_id``, ``start``) whose ``hash`` also occurs earlier."""
-    first = (windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                         F.count(F.lit(1)).alias("n")).where("n > 1"))
+    first = stored(windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                               F.count(F.lit(1)).alias("n")).where("n > 1"), "windows")
     is_common = F.col("n") * COMMON > total
     common = F.broadcast(first.where(is_common))
     found = (windows.join(common, "hash")
