@@ -3,9 +3,10 @@
 Every distinct word and pair of neighbouring words votes on 128 bits with the
 bits of its hash (Charikar, 2002), pairs with twice the weight of words, both
 damped by the root of how often they occur.  To find all fingerprints within a
-radius of ``r`` bits, a fingerprint is cut into ``r + 2`` blocks: two such
-fingerprints agree on at least two blocks.  One table per pair of blocks, keyed
-by both, therefore finds them all (after Manku et al., 2007).
+radius, a fingerprint is cut into eight blocks of 16 bits: two fingerprints that
+differ in at most 23 bits differ in at most two bits of some block.  One table per
+block, looked up with up to two bits flipped, therefore finds them all (after
+Norouzi et al., "Fast search in Hamming space with multi-index hashing", 2012).
 """
 
 from __future__ import annotations
@@ -24,8 +25,13 @@ from aerolens.llm.tables import stored, texts_of
 from aerolens.llm.words import Words, mix, ngrams, slices
 
 BITS = 128
-RADIUS = 3
+BLOCKS = 8
+#: Texts that share three quarters of their five-word shingles were measured to differ in 3 to 23
+#: bits (median 13); the mass of all pairs begins at about 35.
+RADIUS = 23
 RANGE_ROWS = 2048
+PART = 1 << 17               # fingerprints that are searched at once, and that are looked up at once
+LOOKED_UP = 32               # fingerprints whose candidates are in memory together
 
 
 def simhash(texts: pa.Array) -> np.ndarray:
@@ -120,42 +126,65 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                                   "edited_fingerprint string, near_edited double, near_next double"))
 
 
+def near_counts(known: np.ndarray, copies: np.ndarray, asked: np.ndarray, radius: int) -> np.ndarray:
+    """How many copies of known fingerprints are within ``radius`` bits of each one asked for.
+
+    Fingerprints are rows of two 64-bit halves.
+    """
+    flipped = radius // BLOCKS
+    flips = np.array([sum(1 << bit for bit in bits) for k in range(flipped + 1)
+                      for bits in itertools.combinations(range(16), k)], dtype=np.uint16)
+    total = np.zeros(len(asked), dtype=np.int64)
+    for block in range(BLOCKS):
+        keys = known.view(np.uint16)[:, block]
+        order = np.argsort(keys, kind="stable")
+        starts = np.searchsorted(keys[order], np.arange(2**16 + 1))
+        for at in range(0, len(asked), LOOKED_UP):
+            some = asked[at:at + LOOKED_UP]
+            slots = (some.view(np.uint16)[:, block, None] ^ flips).ravel().astype(np.int64)
+            sizes = starts[slots + 1] - starts[slots]
+            places = np.repeat(starts[slots] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            found, query = order[places], np.repeat(np.arange(len(slots)) // len(flips), sizes)
+            apart = known[found] ^ some[query]
+            bits = np.bitwise_count(apart)
+            near = np.flatnonzero(bits[:, 0] + bits[:, 1] <= radius)
+            # Count a match only in the first block that finds it.
+            new = (np.bitwise_count(apart[near].view(np.uint16)[:, :block]) > flipped).all(axis=1)
+            near = near[new]
+            total[at:at + LOOKED_UP] += np.bincount(query[near], copies[found[near]], len(some)).astype(np.int64)
+    return total
+
+
 def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
     """How many documents have a fingerprint within ``radius`` bits of a query's.
 
     Both tables have ``doc_id`` and ``fingerprint``.  Returns the queries'
     ``doc_id`` and ``n_near``, which counts the query itself if it is among
     ``prints``.  Equal fingerprints are looked up once, however many share one.
+
+    Both sides are dealt into parts of bounded size by a hash of the whole
+    fingerprint, so many near copies spread over all parts.  Every part of the
+    queries meets every part of the others; pairs are counted, never listed.
     """
-    edges = [BITS * k // (radius + 2) for k in range(radius + 3)]
-    bits = F.conv(F.substring("fingerprint", 1, 16), 16, -10).cast("long").alias("high")
-    rest = F.conv(F.substring("fingerprint", 17, 16), 16, -10).cast("long").alias("low")
-
-    def cut(a: int, b: int) -> Column:
-        """Bits a to b of the fingerprint as one number; blocks have at most 64 bits."""
-        high = F.shiftrightunsigned(F.shiftleft("high", a), 64 - min(b, 64) + a) if a < 64 else F.lit(0)
-        at = max(a, 64) - 64
-        low = F.shiftrightunsigned(F.shiftleft("low", at), 128 - b + at) if b > 64 else F.lit(0)
-        return F.shiftleft(high.cast("long"), max(0, b - max(a, 64))).bitwiseXOR(low.cast("long"))
-
-    def tables(rows: DataFrame) -> DataFrame:
-        blocks = F.array(*(cut(a, b) for a, b in itertools.pairwise(edges)))
-        keys = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
-                         for i, j in itertools.combinations(range(radius + 2), 2)))
-        return (rows.select("fingerprint", "n", bits, rest).withColumn("blocks", blocks)
-                .withColumn("t", F.explode(keys))
-                .select("*", F.col("t.i").alias("i"), F.col("t.j").alias("j"),
-                        F.expr("blocks[t.i]").alias("one"), F.expr("blocks[t.j]").alias("two")).drop("t"))
-
-    distinct = lambda df: df.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
-    asked, known = tables(distinct(queries)).alias("q"), tables(distinct(prints)).alias("p")
-    near = F.expr("q.i = p.i and q.j = p.j and q.one = p.one and q.two = p.two and "
-                  f"bit_count(q.high ^ p.high) + bit_count(q.low ^ p.low) <= {radius} and "
-                  # Count a match only in the table of the first two blocks that agree.
-                  "forall(sequence(0, q.j), m -> m = q.i or m = q.j or q.blocks[m] != p.blocks[m])")
-    found = asked.join(known, near).groupBy("q.fingerprint").agg(F.sum("p.n").alias("n_near"))
-    return queries.select("doc_id", "fingerprint").join(found, "fingerprint", "left").select(
-        "doc_id", F.coalesce("n_near", F.lit(0)).alias("n_near"))
+    parts = {"known": -(-prints.count() // PART) or 1, "asked": -(-queries.count() // PART) or 1}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.unhex("fingerprint").alias("code"), "n", F.lit(own == "asked").alias("is_asked"),
+                        F.pmod(F.xxhash64("fingerprint"), F.lit(parts[own])).alias(own),
+                        F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))).alias(other)))
+
+    def meet(rows: pa.Table) -> pa.Table:
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(-1, 2)
+        is_asked = rows["is_asked"].to_numpy()
+        near = near_counts(codes[~is_asked], rows["n"].to_numpy()[~is_asked], codes[is_asked], radius)
+        return pa.table([rows["code"].filter(rows["is_asked"]), pa.array(near)], ["code", "n_near"])
+
+    found = (dealt(prints, "known", "asked").unionByName(dealt(queries, "asked", "known"))
+             .groupBy("known", "asked").applyInArrow(meet, "code binary, n_near long")
+             .groupBy("code").agg(F.sum("n_near").alias("n_near")))
+    return (queries.select("doc_id", F.unhex("fingerprint").alias("code")).join(found, "code", "left")
+            .select("doc_id", F.coalesce("n_near", F.lit(0)).alias("n_near")))
 
 
 def fingerprints_with_neighbours(docs: DataFrame, queries: Column) -> DataFrame:

@@ -5,10 +5,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from aerolens.llm import repeated_spans
+from aerolens.llm import fingerprints, repeated_spans
 from aerolens.llm.components import components
-from aerolens.llm.fingerprints import count_near, fingerprint_documents
+from aerolens.llm.fingerprints import count_near, fingerprint_documents, fingerprints_with_neighbours
 from aerolens.llm.near_duplicates import near_duplicates, overlaps
 from aerolens.llm.repeated_spans import remove_repeated_spans
 
@@ -111,6 +112,29 @@ def test_fingerprints_and_search(documents, odd_texts, base_text):
         [(i, rows[i].fingerprint) for i in rows] + [(90, f"{prints[10] ^ 0b111:032x}"),
                                                      (91, f"{prints[10] ^ (1 << 127 | 15):032x}")],
         "doc_id long, fingerprint string")
-    near = dict(count_near(table, table).collect())
     every = {r.doc_id: int(r.fingerprint, 16) for r in table.collect()}
+    near = dict(count_near(table, table, 3).collect())
     assert near == {i: sum((a ^ b).bit_count() <= 3 for b in every.values()) for i, a in every.items()}
+
+
+def test_search_finds_all_within_the_radius(spark, monkeypatch):
+    rng = random.Random(5)
+    prints = [rng.getrandbits(128) for _ in range(4)]
+    prints += [p ^ sum(1 << b for b in rng.sample(range(128), k)) for p in prints for k in range(15, 30)] + prints[:2]
+    table = spark.createDataFrame([(i, f"{p:032x}") for i, p in enumerate(prints)], "doc_id long, fingerprint string")
+    monkeypatch.setattr(fingerprints, "PART", 20)
+    for radius in (3, 17, 23, 24):
+        near = dict(count_near(table, table, radius).collect())
+        assert near == {i: sum((a ^ b).bit_count() <= radius for b in prints) for i, a in enumerate(prints)}
+
+
+def test_near_copies_are_neighbours(documents):
+    rng = random.Random(6)
+    words = [f"w{rng.randrange(150)}" for _ in range(300)]
+    # Made-up copies, each with a few words replaced; they share over three quarters of their shingles.
+    copies = [" ".join("new" if i % 75 == k else w for i, w in enumerate(words)) for k in range(5)]
+    other = " ".join(f"x{rng.randrange(150)}" for _ in range(300))
+    assert all(len(_shingles(a) & _shingles(b)) >= 0.75 * len(_shingles(a) | _shingles(b))
+               for a, b in itertools.combinations(copies, 2))
+    rows = fingerprints_with_neighbours(documents([*copies, other]), F.col("doc_id") >= 0).collect()
+    assert {r.doc_id: r.n_near for r in rows} == {0: 4, 1: 4, 2: 4, 3: 4, 4: 4, 5: 0}
