@@ -3,7 +3,7 @@
 A disguised word such as ``1d.i0t`` or ``looooser`` is treated as a plain word
 sent through a noisy channel.  Its characters span a lattice: a digit or symbol
 may stand for a letter or be a separator, a repeated letter may be dropped, and
-single letters in a row may hide a word.  Viterbi decoding picks the reading
+single characters in a row may hide a word.  Viterbi decoding picks the reading
 that a character model, counted over all documents, finds most likely.  The
 restored words are then scored with a classifier learned from labels.
 """
@@ -11,6 +11,8 @@ restored words are then scored with a classifier learned from labels.
 from __future__ import annotations
 
 import functools
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,11 +34,16 @@ LETTERS = 28                 # a-z, 0 for a word's edge, 27 for any other letter
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 SEPARATORS = ".-_*~'/ "
+CLOSING = ".,;:!?"
 
 _is_letter = np.zeros(256, dtype=bool)
 _is_letter[97:123] = True
 _is_sign = np.zeros(256, dtype=bool)
-_is_sign[[ord(c) for c in {*STANDS_FOR, *SEPARATORS}]] = True
+_is_sign[[ord(c) for c in {*STANDS_FOR, *SEPARATORS, *string.punctuation}]] = True
+_is_lone = _is_letter.copy()
+_is_lone[[ord(c) for c in STANDS_FOR]] = True
+_is_closing = np.zeros(256, dtype=bool)
+_is_closing[[ord(c) for c in CLOSING]] = True
 _code = np.zeros(256, dtype=np.int64)
 _code[97:123] = np.arange(1, 27)
 _code[128:] = 27
@@ -66,8 +73,12 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log((counts + 5 * after_one) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
-def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one, A-Z folded."""
+def _decode(written: str, model: np.ndarray) -> str:
+    """The likeliest reading of a disguised run, A-Z folded.
+
+    A blank stands for each separator, and a capital for each letter read from
+    a sign other than a digit.
+    """
     code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
     paths = {(0, 0): (0.0, "")}
     before = ""
@@ -85,11 +96,34 @@ def restore(written: str, model: np.ndarray) -> str:
                 state = (b, code(letter)) if letter else (a, b)
                 total = belief + chance + (model[a, b, code(letter)] if letter else 0)
                 if state not in reached or total > reached[state][0]:
-                    reached[state] = (total, text + letter)
+                    shown = letter if sign.isalnum() else letter.upper() or " "
+                    reached[state] = (total, text + shown)
         paths, before = reached, sign
     return max((belief + model[a, b, 0], text) for (a, b), (belief, text) in paths.items())[1]
 
 
+def restore(written: str, model: np.ndarray) -> str:
+    """The likeliest plain word behind a disguised one, A-Z folded."""
+    return _decode(written, model).replace(" ", "").lower()
+
+
+def _hidden_words(reading: str) -> list[str]:
+    """What may be a word in a reading: from each start to each kind of end.
+
+    A word starts or ends at a separator or at a sign, which may be a letter or
+    a separator.  A spelled-out word goes on to a wider gap or the end, or ends
+    at any letter if the next word follows without a wider gap.
+    """
+    found = {}
+    for start in re.finditer(r"(?<![^A-Z ])[^ ]", reading):
+        rest = reading[start.start():]
+        for end in ("$", "  ", " ", "(?<=.)[A-Z]"):
+            found[re.split(end, rest, maxsplit=1)[0].replace(" ", "").lower()] = True
+        spelled = re.match("(?:[^ ] )*", rest)[0][:2 * OVERLAP:2].lower()
+        found |= {spelled[:n]: True for n in range(4, len(spelled) + 1)}
+    return [word for word in found if len(word) > 1]
+
+
 def _disguised(words: Words) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Runs of words (first, one past last) that may be one disguised word."""
     data = words.data
@@ -102,7 +136,9 @@ def _disguised(words: Words) -> tuple[list[tuple[int, int]], np.ndarray]:
     has_letter = np.concatenate([[0], np.cumsum(letter)])
     flagged = (odd[words.ends] > odd[np.minimum(words.starts + 1, words.ends)])
     flagged &= has_letter[words.ends] > has_letter[words.starts]
-    lone = (words.ends - words.starts == 1) & letter[words.starts] if len(data) else flagged
+    size = words.ends - words.starts
+    # "s c u m!": a closing mark may follow a single character.
+    lone = ((size == 1) | (size == 2) & _is_closing[data[words.ends - 1]]) & _is_lone[data[words.starts]]
     row = words.row_of_word()
     runs = [(i, i + 1) for i in np.flatnonzero(flagged).tolist()]
     starts = np.flatnonzero(lone & ~np.append(False, lone[:-1] & (row[1:] == row[:-1]))[:len(lone)])
@@ -110,12 +146,12 @@ def _disguised(words: Words) -> tuple[list[tuple[int, int]], np.ndarray]:
         j = i
         while j < len(lone) and lone[j] and row[j] == row[i]:
             j += 1
-        if j - i >= 4:
+        if j - i >= 4 and has_letter[words.ends[j - 1]] > has_letter[words.starts[i]]:
             runs.append((i, j))
     return runs, row
 
 
-def restored_terms(texts: pa.Array, model: np.ndarray, memory: dict[str, str]) -> tuple[np.ndarray, np.ndarray]:
+def restored_terms(texts: pa.Array, model: np.ndarray, memory: dict[str, list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed terms (words and their beginnings) of the restored texts, and each term's row."""
     words = Words(texts, fold_case=True)
     runs, row = _disguised(words)
@@ -129,11 +165,9 @@ def restored_terms(texts: pa.Array, model: np.ndarray, memory: dict[str, str]) -
             if piece not in memory:
                 if len(memory) > 200_000:
                     memory.clear()
-                memory[piece] = restore(piece.rstrip(".,;:!?"), model)
-            # Spacing hides where words start, so one may start at any letter of a spaced run.
-            starts = range(len(memory[piece]) if j > i + 1 else 1)
-            found += [memory[piece][k:] for k in starts]
-            owner += [row[i]] * len(starts)
+                memory[piece] = _hidden_words(_decode(piece.rstrip(CLOSING), model))
+            found += memory[piece]
+            owner += [row[i]] * len(memory[piece])
     extra = Words(pa.array(found, pa.large_string()))
     owners = np.array(owner, dtype=np.int64)[extra.row_of_word()]
     terms = [mix(h[k] + np.uint64(p or 0)) for p in PREFIXES
@@ -149,7 +183,7 @@ class ToxicityModel:
     bias: float
 
     @functools.cached_property
-    def memory(self) -> dict[str, str]:
+    def memory(self) -> dict[str, list[str]]:
         return {}
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -166,7 +200,7 @@ class ToxicityModel:
 
 def fit(texts: list[str], toxic: np.ndarray, letters: np.ndarray) -> ToxicityModel:
     """Choose terms that are commoner in toxic texts and weigh them by logistic regression."""
-    memory: dict[str, str] = {}
+    memory: dict[str, list[str]] = {}
     sets = []
     for at in range(0, len(texts), 200):
         part = pa.array(texts[at:at + 200], pa.large_string())

@@ -59,6 +59,16 @@ def test_disguised_words_in_spaced_runs(spark, folder):
     assert set(terms[row == 0]) & set(terms[row == 1]) & set(terms[row == 2])
 
 
+def test_disguised_words_reach_the_classifier(spark, folder):
+    model = letter_model(spark.read.parquet(f"{folder}/documents.parquet"))
+    # Disguised spellings made up for the test.
+    written = ["1 d 1 0 t", "i d 1 o t", "see, 1 d 1 0 t!", "y o u i d i o t g o", "you_are_an_1d10t", "what.an.idiot",
+               "idiot.you.are", "you+are+an+idiot", "_".join(["word"] * 20 + ["1d10t"] + ["word"] * 20)]
+    terms, row = restored_terms(pa.array(["idiot", *written, "1 2 3 4 5", "what.a.day"]), model, {})
+    found = [set(terms[row == 0]) <= set(terms[row == i + 1]) for i in range(len(written) + 2)]
+    assert found == [True] * len(written) + [False] * 2
+
+
 def test_held_out_toxicity(spark, folder):
     rows = (queries.toxicity_scores(spark, folder).where("held_out")
             .join(_labels(spark, folder).where("toxic is not null"), "doc_id").toPandas())
