@@ -20,7 +20,11 @@ from aerolens.llm.tables import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any language: null, blank, or without a letter."""
+    """Drop texts without any language: null, blank, or without a letter.
+
+    This is a test for letters only.  The classifier's score takes no part, as it
+    ranks languages: symbols with a few letters often score higher than short clean texts.
+    """
     found = identify_languages(docs, docs).where(F.col("lang_pred") != UNDETERMINED)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
