@@ -1,11 +1,11 @@
-"""Removing long passages that also occur earlier, with a compacted de Bruijn graph.
-
-A window is a run of 20 words.  Windows that follow each other are joined like
-the edges of a de Bruijn graph, and most of them lie on paths without branches.
-To compact these paths without walking them window by window, each document is
-cut where the least five-word run (the minimizer) of its windows changes
-(Chikhi et al., "Compacting de Bruijn graphs from sequencing data quickly and in low
-memory", 2016).  A stretch of windows with one minimizer is then one row, an
+"""Removing long passages that also occur earlier, by grouping stretches of text.
+
+A window is a run of 20 words.  In a de Bruijn graph of the windows, most would
+lie on paths without branches.  The graph is not built: to compare such paths
+without walking them window by window, each document is cut where the least
+five-word run (the minimizer) of its windows changes (after Chikhi et al.,
+"Compacting de Bruijn graphs from sequencing data quickly and in low memory",
+2016).  A stretch of windows with one minimizer is then one row, an
 eighth of the windows, and equal windows always lie in stretches with equal
 minimizers.
 
