@@ -7,7 +7,7 @@ reads its predecessor's output as Parquet, so a failed run can go on from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolens.llm.language import UNDETERMINED, identify_languages
@@ -30,7 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of several rows with one id, one stays, chosen by a hash of its columns.
+    """
+    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
+    docs = stored(docs.withColumn("_nth", F.row_number().over(same_id)).where("_nth = 1").drop("_nth"), "unique")
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id",
                      "left_semi").select(docs.columns)
 
@@ -39,13 +44,16 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Cut passages that occur earlier; documents of which nothing is left go."""
     left = (remove_repeated_spans(docs).where("n_words > n_removed")
             .select("doc_id", "text", F.length("text").cast("long").alias("n_chars")))
-    return docs.drop("text", "n_chars").join(left, "doc_id").select(docs.columns)
+    # One row per id on this side, so that rows with one id don't multiply.
+    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
+    return rest.join(left, "doc_id").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     mixed = mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources")))
-    copies = mixed.select("doc_id", F.col("shares")[0]["copies"].cast("int").alias("_copies")).where("_copies > 0")
+    copies = (mixed.groupBy("doc_id").agg(F.max(F.col("shares")[0]["copies"]).cast("int").alias("_copies"))
+              .where("_copies > 0"))
     return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(docs.columns))
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aerolens.llm.tables import stored
@@ -28,3 +29,13 @@ def test_stages_take_an_empty_table(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, odd)
         assert docs.count() == 0
+
+
+def test_repeated_rows_do_not_multiply(spark, documents):
+    texts = [" ".join(f"t{k}w{i}" for i in range(40)) for k in range(4)]
+    docs = documents(texts).withColumn("source", F.lit("one"))
+    docs = docs.union(docs.where("doc_id = 1"))
+    ids = lambda rows: sorted(r.doc_id for r in rows.select("doc_id").collect())
+    assert ids(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == [0, 1, 2, 3]
+    for stage in (corpus_pipeline.cut_repeated_spans, corpus_pipeline.mix_to_weights):
+        assert ids(stage(spark, docs, "")) == [0, 1, 1, 2, 3]
