@@ -82,27 +82,30 @@ def _profiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(words: int, similarity: int):
     """Keep the pairs that are similar enough; rows come sorted, each group's hub first."""
-    group, hub_set = None, None
-    for batch in batches:
-        for part in slices(batch):
-            found = []
-            for hub, block, doc, shingles in zip(
-                    part["hub"].to_pylist(), part["block"].to_pylist(), part["doc_id"].to_pylist(),
-                    shingle_sets(part["text"], SHINGLE_WORDS)):
-                if doc == hub:
-                    group, hub_set = (hub, block), shingles
-                elif group == (hub, block):
-                    shared = len(np.intersect1d(hub_set, shingles, assume_unique=True))
-                    if 100 * shared >= MIN_SIMILARITY * (len(hub_set) + len(shingles) - shared):
-                        found.append((hub, doc))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)],
-                                                 ["a", "b"])
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, hub_set = None, None
+        for batch in batches:
+            for part in slices(batch):
+                found = []
+                for hub, block, doc, shingles in zip(
+                        part["hub"].to_pylist(), part["block"].to_pylist(), part["doc_id"].to_pylist(),
+                        shingle_sets(part["text"], words)):
+                    if doc == hub:
+                        group, hub_set = (hub, block), shingles
+                    elif group == (hub, block):
+                        shared = len(np.intersect1d(hub_set, shingles, assume_unique=True))
+                        if 100 * shared >= similarity * (len(hub_set) + len(shingles) - shared):
+                            found.append((hub, doc))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)],
+                                                     ["a", "b"])
+    return run
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS,
+              similarity: int = MIN_SIMILARITY) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets reach the similarity.
 
     A hub with many partners is compared in blocks of bounded size, each of
@@ -118,7 +121,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return (texts.repartition("hub", "block")
             .sortWithinPartitions("hub", "block", F.col("doc_id") != F.col("hub"))
             .select("hub", "block", "doc_id", "text")
-            .mapInArrow(_confirm, "a long, b long"))
+            .mapInArrow(_confirm(words, similarity), "a long, b long"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:

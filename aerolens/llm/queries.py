@@ -21,9 +21,11 @@ from aerolens.llm.packing import pack_documents
 from aerolens.llm.quality_rules import judge_quality, text_statistics
 from aerolens.llm.repeated_spans import remove_repeated_spans
 from aerolens.llm.sharding import assign_shards
+from aerolens.llm.similar_sets import similar_sets
 from aerolens.llm.tables import stored
 from aerolens.llm.token_counts import count_tokens
 from aerolens.llm.toxicity import score_toxicity
+from aerolens.llm.vector_codes import encode_vectors
 
 SHARDS = 8
 
@@ -106,3 +108,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(statistics, labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "rule")
+
+
+def nearly_equal_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share nine tenths of their three-word shingles."""
+    return similar_sets(_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, its label's total error, and a digest of the codebooks."""
+    coded, books = encode_vectors(_table(spark, folder, "embeddings"))
+    coded = stored(coded, "codes")
+    # Null labels count as one, so the join compares a text that only they have.
+    label = F.coalesce(F.col("label").cast("string"), F.lit("none"))
+    errors = coded.groupBy(label.alias("same")).agg(F.sum("error").alias("label_error"))
+    return (coded.withColumn("same", label).join(errors, "same")
+            .select("vec_id", "code", "error", "label_error", F.lit(books.sha256() if books else "").alias("codebooks_sha256")))

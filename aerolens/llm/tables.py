@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerolens.session import new_work_dir
 
@@ -22,6 +23,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+COMMON = 1000                # a key is very common if it holds more than one in COMMON rows
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, total: int) -> DataFrame:
+    """Join rows to a table with one row per key and ``n``, the number of rows with that key.
+
+    Rows of very common keys are not brought together: fewer than COMMON keys can
+    each hold more than one in COMMON of the ``total`` rows, so those are broadcast.
+    """
+    common = F.col("n") * COMMON > total
+    few = F.broadcast(counted.where(common))
+    return rows.join(few, key).unionByName(
+        rows.join(few.select(key), key, "left_anti").join(counted.where(~common), key))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """The ids and texts of documents; rows without an id are left out."""
     return docs.select("doc_id", "text").where("doc_id is not null")
