@@ -13,8 +13,12 @@ No link is missed.  Sets that share a signature are compared on all their n-gram
 
 1. Equal sets count as one.
 2. Every set is compared with the least document of each of its buckets.
-3. Where a bucket's documents still are in several components, those outside the largest one
-   are compared with all others, in blocks of bounded size.
+3. Where a bucket's documents still are in several components, short sketches tell which of
+   them may be linked: the number of cells in which two sets differ is at most the number of
+   elements in which they do.  Documents that may be linked, directly or through others, form a
+   cluster, whatever buckets they share, so each text is sent to one cluster only.
+4. In each cluster, the documents outside its largest component are compared with all others, in
+   blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -89,32 +93,57 @@ def signatures(shingles: np.ndarray, similarity: int) -> np.ndarray:
     band = 0
     while band_start(band + 1, similarity) <= len(shingles):
         band += 1
-    sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64))
-    found = []
+    sums, found = _sums(shingles), []
     for at in (band, band + 1):
         groups, choices, seed = _signing(at, similarity)
-        n = groups * choices.shape[1]
-        # Cells are ranges of the hash, so a cell's elements are neighbours.
-        edges = np.arange(1, n, dtype=np.uint64) * np.uint64((2**64 - 1) // n)
-        cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
-        cells = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(groups, -1)
+        cells = _cells(shingles, sums, groups * choices.shape[1]).reshape(groups, -1)
         values = (cells @ choices.T).ravel()
         found.append(mix(values + mix(np.arange(len(values), dtype=np.uint64) + seed)))
     return np.concatenate(found)
 
 
+def _sums(shingles: np.ndarray) -> np.ndarray:
+    return np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64))
+
+
+def _cells(shingles: np.ndarray, sums: np.ndarray, n: int) -> np.ndarray:
+    """A sum for each of ``n`` ranges of the hash.  Sorted, the elements of a range are neighbours."""
+    edges = np.arange(1, n, dtype=np.uint64) * np.uint64((2**64 - 1) // n)
+    cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+    return sums[cuts[1:]] - sums[cuts[:-1]]
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One byte for each of some ranges of the hash, about half as many as there are elements."""
+    n = 2 ** max(4, (len(shingles) // 2).bit_length())
+    return _cells(shingles, _sums(shingles), n).astype(np.uint8)
+
+
+def may_be_linked(one: list[bytes], two: list[bytes], sizes_one: np.ndarray, sizes_two: np.ndarray,
+                  similarity: int) -> np.ndarray:
+    """Whether sketches differ in no more cells than linked sets could differ in elements."""
+    n = min(map(len, one + two))
+    # Neighbouring cells add up to one cell of a coarser sketch.
+    left, right = (np.stack([np.frombuffer(s, np.uint8).reshape(n, -1).sum(axis=1, dtype=np.uint8) for s in some])
+                   for some in (one, two))
+    differ = np.stack([(right != row).sum(axis=1) for row in left])
+    return differ * (100 + similarity) <= (sizes_one[:, None] + sizes_two) * (100 - similarity)
+
+
 def _profiles(words: int, similarity: int):
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
-            sizes, digests, signed = [], [], []
+            sizes, digests, signed, sketches = [], [], [], []
             for shingles in shingle_sets(part["text"], words):
                 some = len(shingles) > 0
                 sizes.append(len(shingles))
                 digests.append(np.array([shingles.sum(), mix(shingles + np.uint64(1)).sum()]).tobytes() if some else None)
                 signed.append(signatures(shingles, similarity).view(np.int64) if some else None)
+                sketches.append(sketch(shingles).tobytes() if some else None)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(signed, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "signatures"])
+                 pa.array(signed, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "signatures", "sketch"])
     return run
 
 
@@ -136,27 +165,57 @@ def _across(words: int, similarity: int):
     return run
 
 
-def _links_across(members: DataFrame, profiles: DataFrame, found: DataFrame, docs: DataFrame,
-                  words: int, similarity: int) -> DataFrame:
-    """Links within buckets whose documents are still in different components."""
+def _clusters(similarity: int):
+    def run(rows: pa.Table) -> pa.Table:
+        """Documents of a block that may be linked across components, each with the least it may lead to."""
+        first, component = rows["first"].to_numpy(), rows["component"].to_numpy()
+        ids, sizes, sketches = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist()
+        left, right = np.flatnonzero(first), np.flatnonzero(~first)
+        if not len(left) or not len(right):
+            return pa.table([pa.array([], pa.int64())] * 2, ["a", "b"])
+        near = may_be_linked([sketches[i] for i in left], [sketches[i] for i in right], sizes[left], sizes[right], similarity)
+        near &= component[left][:, None] != component[right]
+        one, two, before = ids[left].copy(), ids[right].copy(), None
+        while before != (before := (one.sum(), two.sum())):
+            two = np.minimum(two, np.where(near, one[:, None], np.iinfo(np.int64).max).min(axis=0))
+            one = np.minimum(one, np.where(near, two, np.iinfo(np.int64).max).min(axis=1))
+        edges = np.concatenate([np.stack([one, ids[left]], axis=1), np.stack([two, ids[right]], axis=1)])
+        edges = np.unique(edges[edges[:, 0] < edges[:, 1]], axis=0)
+        return pa.table([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+    return run
+
+
+def _blocks(members: DataFrame, profiles: DataFrame, found: DataFrame) -> DataFrame:
+    """Deal out the documents of groups that hold several components.
+
+    A block (``bucket``, ``one``, ``two``) has on its first side documents outside the group's
+    largest component, and on the other side any.  Groups of one component have no block.
+    """
     placed = (members.join(found, members["doc_id"] == found["node"], "left")
-              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    apart = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
-             .where("main.n < n").select("bucket", F.col("main.component").alias("main"), "n",
-                                         (F.col("n") - F.col("main.n")).alias("others")))
-    dealt = placed.join(apart, "bucket").join(profiles.select("doc_id", "n_shingles"), "doc_id")
-    # All sets of a bucket have nearly one size, so that of any serves to bound the blocks.
-    width = F.max(F.least(F.lit(BLOCK), F.greatest(F.lit(1), F.floor(BLOCK_SHINGLES / F.col("n_shingles")))))
-    widths = dealt.groupBy("bucket").agg(width.alias("width"))
-    dealt = (dealt.join(widths, "bucket")
-             .withColumn("few", F.ceil(F.col("others") / F.col("width"))).withColumn("all", F.ceil(F.col("n") / F.col("width"))))
-    kept = ["bucket", "one", "two", "first", "doc_id", "component"]
+              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+              .join(profiles.select("doc_id", "n_shingles"), "doc_id"))
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("size"))
+    width = F.least(F.lit(BLOCK), F.greatest(F.lit(1), F.floor(BLOCK_SHINGLES / F.max("size"))))
+    apart = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), width.alias("width"))
+             .where("main.n < n").select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("n") / F.col("width")).alias("all"),
+                                         F.ceil((F.col("n") - F.col("main.n")) / F.col("width")).alias("few")))
+    dealt = placed.join(apart, "bucket")
+    kept = ["bucket", "one", "two", "first", "doc_id", "component", "n_shingles"]
     one = (dealt.where("component != main").withColumn("one", F.expr("pmod(xxhash64(doc_id), few)"))
            .withColumn("two", F.explode(F.sequence(F.lit(0), F.col("all") - 1))).withColumn("first", F.lit(True)).select(kept))
     two = (dealt.withColumn("two", F.expr("pmod(xxhash64(doc_id), all)"))
            .withColumn("one", F.explode(F.sequence(F.lit(0), F.col("few") - 1))).withColumn("first", F.lit(False)).select(kept))
-    return (one.union(two).join(texts_of(docs), "doc_id")
+    return one.union(two)
+
+
+def _links_across(members: DataFrame, profiles: DataFrame, found: DataFrame, docs: DataFrame,
+                  words: int, similarity: int) -> DataFrame:
+    """Links within buckets whose documents are still in different components."""
+    blocks = _blocks(members, profiles, found).join(profiles.select("doc_id", "sketch"), "doc_id")
+    near = components(blocks.groupBy("bucket", "one", "two").applyInArrow(_clusters(similarity), "a long, b long"))
+    clusters = (near.select(F.col("component").alias("bucket"), F.col("node").alias("doc_id"))
+                .union(near.select("component", "component").distinct()))
+    return (_blocks(clusters, profiles, found).join(texts_of(docs), "doc_id")
             .groupBy("bucket", "one", "two").applyInArrow(_across(words, similarity), "a long, b long").distinct())
 
 
@@ -173,7 +232,7 @@ def similar_sets(docs: DataFrame, words: int = 3, similarity: int = 90) -> DataF
     an empty result.
     """
     profiles = stored(in_arrow(texts_of(docs), _profiles(words, similarity),
-                               "doc_id long, n_shingles long, digest binary, signatures array<long>"), "signatures")
+                               "doc_id long, n_shingles long, digest binary, signatures array<long>, sketch binary"), "signatures")
     total = profiles.count()
     repeated = (profiles.where("digest is not null").groupBy("digest")
                 .agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"))
@@ -192,7 +251,8 @@ def similar_sets(docs: DataFrame, words: int = 3, similarity: int = 90) -> DataF
              .union(members.where("doc_id > a").select("a", F.col("doc_id").alias("b"))).distinct())
     links = stored(confirmed(pairs, docs, words, similarity), "links")
 
-    across = _links_across(members.select("bucket", "doc_id"), profiles, components(links), docs, words, similarity)
+    across = _links_across(members.select("bucket", "doc_id"), profiles, stored(components(links), "found"),
+                           docs, words, similarity)
     groups = components(links.union(across).union(folded))
     return (profiles.select("doc_id", "n_shingles").join(groups, profiles["doc_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
