@@ -19,21 +19,24 @@ from aerolens.llm.tables import stored, texts_of
 Tree = dict[str, "Tree | tuple[int, float]"]
 
 
-def shard_tree(shards: int, racks: int = 2, regions: int = 2) -> Tree:
-    """Shards of equal weight, spread over ``regions`` regions of ``racks`` racks."""
+def shard_tree(shards: int, built: int = 8, racks: int = 2, regions: int = 2) -> Tree:
+    """The first ``built`` shards spread over regions and racks, and those added since.
+
+    Every added shard has a region of its own, so no other subtree's weight changes
+    and documents move only to the new shard.
+    """
     tree: Tree = {}
-    for shard in range(shards):
+    for shard in range(min(shards, built)):
         region = tree.setdefault(f"region{shard % regions}", {})
         rack = region.setdefault(f"rack{shard // regions % racks}", {})
         rack[f"shard{shard}"] = (shard, 1.0)
+    for shard in range(built, shards):
+        tree = grown(tree, shard)
     return tree
 
 
 def grown(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
-    """The tree with one more shard in a region of its own.
-
-    No other subtree's weight changes, so documents move only to the new shard.
-    """
+    """The tree with one more shard in a region of its own."""
     return tree | {f"region-of-{shard}": {"rack0": {f"shard{shard}": (shard, weight)}}}
 
 
@@ -60,16 +63,19 @@ def place(key: Column, tree: Tree | tuple[int, float], path: str = "") -> Column
     return chosen
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, built: int = 8) -> DataFrame:
     """Place every document on one of ``shards`` shards by its id.
 
+    ``built`` is the number of shards that the documents were first placed on, if that
+    was less than ``shards``; it stays the same when shards are added.
+
     ``docs`` has a ``doc_id`` and ``text``.  Returns ``doc_id``, ``size``
     (UTF-8 bytes plus one; a null text has none), ``text_crc32`` (null text:
     of no bytes), ``shard``, ``slot`` (position in the shard, from 0 without
     gaps) and ``grown_shard`` (the place when one more shard is added).  Equal
     ids share a shard.
     """
-    tree = shard_tree(shards)
+    tree = shard_tree(shards, built)
     raw = F.encode(F.coalesce("text", F.lit("")), "utf-8")
     placed = texts_of(docs).select(
         "doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),

@@ -123,3 +123,14 @@ def test_documents_move_only_where_weights_change(spark):
     assert {a for a, b, _ in rows if a != b} <= {0, 2, 4, 6}
     assert {c for a, _, c in rows if a != c} == {8}
     assert abs(sum(c == 8 for *_, c in rows) / len(rows) - 0.2) < 0.02
+
+
+@pytest.mark.parametrize("built", [3, 8])
+def test_an_added_shard_takes_documents_only_into_itself(spark, built):
+    ids = spark.range(5_000)
+    counts = range(built, built + 4)
+    rows = ids.select(*[place(F.col("id"), shard_tree(n, built)) for n in counts],
+                      *[place(F.col("id"), grown(shard_tree(n, built), n)) for n in counts]).collect()
+    for at, n in enumerate(counts[:-1]):
+        assert all(row[at + 1] == row[at + 4] and row[at + 1] in (row[at], n) for row in rows)
+        assert any(row[at + 1] == n for row in rows)
