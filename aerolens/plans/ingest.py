@@ -15,8 +15,9 @@ One load, for all listed locations at once:
    upserted in dependency order: countries (name only), pollutants,
    locations, sensors; dimension rows breaking the tables' rules are
    quarantined instead;
-6. facts: only the date partitions the batch touches are read, merged (the
-   latest batch row per key replaces the stored row whole) and rewritten.
+6. facts: only the dates the batch touches are read, merged (the latest batch
+   row per key replaces the stored row whole) and written anew;
+7. all five tables are published at once, so readers never see half a load.
 
 A rerun with the same inputs leaves every table's content unchanged.
 """
@@ -298,13 +299,25 @@ def _dimension_rows(active: DataFrame, stored_locations: DataFrame) -> dict[str,
 
 def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None,
              start=None, use_window: bool = True, load_id: str | None = None,
-             all_documents: bool = False) -> DataFrame:
+             all_documents: bool = False, consumed: DataFrame | None = None) -> DataFrame:
     """Runs one load into ``store`` and returns its report (one row per table).
 
     ``as_of`` is the run date (upper bound, inclusive).  The lower bound is
     ``start`` when given, else one day before the latest stored reading's
-    date; ``use_window=False`` loads everything landed.
+    date; ``use_window=False`` loads everything landed.  ``consumed`` lists the landed
+    files that the load takes in, if the store keeps record of them.
+
+    All five tables and the record change together, when the load is complete.
     """
+    with store.publishing():
+        report = _load(spark, store, inputs, as_of, start, use_window, load_id, all_documents)
+        if consumed is not None:
+            store.note_consumed(consumed)
+    return report
+
+
+def _load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of, start, use_window: bool,
+          load_id: str | None, all_documents: bool) -> DataFrame:
     load_id = load_id or uuid.uuid4().hex[:12]
     date_from = date_to = None
     if use_window:
@@ -373,12 +386,11 @@ def run_load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of=None
     dates = sorted(counts["dates"])
     inserted = updated = unchanged = 0
     if dates:
-        touched = stored(store.facts(dates=dates), "facts", work)
         # Persisted so the outcome counts and the write share one evaluation.
-        merged = merge.upsert_readings(touched, accepted, with_origin=True).persist()
+        merged = merge.upsert_readings(store.facts(dates=dates), accepted, with_origin=True).persist()
         origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
-        store.write_facts(merged.drop("origin"), stage=False)
+        store.write_facts(merged.drop("origin"))
         merged.unpersist()
         inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
         unchanged = origin.get("unchanged", 0)
@@ -401,12 +413,13 @@ def inputs_of(t: TableFolder) -> LandedInputs:
 
 def store_from(spark: SparkSession, t: TableFolder, facts: bool = True,
                dimensions: tuple[str, ...] = ("country_facts", "pollutant_params",
-                                              "monitor_sites", "sensor_registry")) -> Store:
+                                              "monitor_sites", "sensor_registry"),
+               fetched_before: str | None = None) -> Store:
     """A new store under the checkpoint root holding a folder's exported tables."""
     store = Store(spark, new_work_dir(spark, "store"))
     sources = {"country_facts": t.countries, "pollutant_params": t.pollutants,
                "monitor_sites": t.locations, "sensor_registry": t.sensors}
-    store.import_tables(readings=t.readings if facts else None,
+    store.import_tables(readings=t.readings if facts else None, fetched_before=fetched_before,
                         **{d: sources[d] for d in dimensions})
     return store
 
@@ -466,7 +479,7 @@ cur AS (SELECT * FROM (
 params AS (SELECT DISTINCT s.parameter.id AS id FROM (
   SELECT unnest(results[1].sensors) AS s FROM location_docs
   WHERE len(results) > 0 AND {described_by})),
-b AS (SELECT * FROM ({FLAT_SQL})
+b AS (SELECT * FROM ({FLAT_SQL}) f
   WHERE location_id IN (SELECT location_id FROM ids)
     AND value IS NOT NULL AND NOT isnan(value) AND value >= 0
     AND datetime IS NOT NULL AND pollutant_id IS NOT NULL

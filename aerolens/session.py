@@ -82,8 +82,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def note_made(path: str) -> None:
+    """Remember a folder that this process has just written, so that it may be deleted again."""
+    _made.add(path)
+
+
+def made_here(path: str) -> bool:
+    return path in _made
+
+
 def delete_work_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`new_work_dir` made in this process."""
+    """Delete a folder that this process made."""
     _made.remove(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

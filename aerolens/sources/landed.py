@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 
-def read_landed(spark: SparkSession, path: str, schema: T.StructType,
+def read_landed(spark: SparkSession, path: str | list[str], schema: T.StructType,
                 fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """``(records, rejects)`` of landed responses at ``path``.
 
@@ -21,7 +21,7 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType,
     parsed; for Parquet it is always empty.
     """
     if fmt == "parquet":
-        records = spark.read.schema(schema).parquet(path)
+        records = spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
         rejects = spark.createDataFrame([], "source_file string, text string")
         return records, rejects
     if fmt != "json":

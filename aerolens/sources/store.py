@@ -2,31 +2,36 @@
 
 Layout under the store root:
 
-* ``aqi_readings/reading_date=YYYY-MM-DD/``: the facts, partitioned by the
-  reading's calendar date.  A load rewrites only the dates it touches
-  (dynamic partition overwrite), and reads only those dates back.
-* ``<dimension>/version=N/``: each dimension table is small and rewritten
-  whole, into a new version partition; readers take the highest version, so a
-  half-written version is never seen.
+* ``aqi_readings/reading_date=YYYY-MM-DD/version=V/``: the facts by the reading's
+  calendar date.  A load reads and writes anew only the dates it touches.
+* ``<dimension>/version=V/``: each dimension table is small and written whole.
+* ``consumed_files/version=V/``: the landed files that loads have taken in.
 * ``quarantine/<table>/load_id=...``: rejected rows with their reasons.
+* ``_snapshots/``: which of these versions are current.
 
-Merged data is staged under the checkpoint root before it overwrites the
-partitions it was read from, which also cuts the lineage of the load.
+Nothing is overwritten.  A write makes new versions, and readers see them once a
+snapshot names them; :meth:`Store.publishing` publishes the writes of a whole load at once.
+A load that stops midway leaves readers on the tables from before.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from aerolens import schemas
 from aerolens.operators.merge import ensure_envelope
-from aerolens.session import new_work_dir
+from aerolens.session import delete_work_dir, made_here, new_work_dir, note_made
+from aerolens.sources.snapshots import latest_number, matching, path_exists, publish_snapshot, read_snapshot
 
 FACTS = "aqi_readings"
+FILES = "consumed_files"
 DIMENSIONS = {
     "country_facts": schemas.COUNTRIES,
     "pollutant_params": schemas.POLLUTANTS,
@@ -38,6 +43,7 @@ FACT_SCHEMA = T.StructType(schemas.READINGS.fields + [
     T.StructField("src_sensor_pos", T.IntegerType()),
     T.StructField("src_result_pos", T.IntegerType()),
 ])
+FILE_ROWS = 1_000_000        # rows of one date that a compacted data file holds at most
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition: str,
@@ -61,115 +67,171 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
      .partitionBy(partition).parquet(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class Store:
     """Reads and writes the five model tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+    # snapshots -----------------------------------------------------------
+    def current(self) -> dict:
+        """The published versions: of each dimension, of the facts by date, of the file lists."""
+        return read_snapshot(self.spark, self.root, latest_number(self.spark, self.root))
+
+    @contextmanager
+    def publishing(self) -> Iterator[None]:
+        """Publishes everything written inside the block at once, when it ends without an error.
+
+        Until then, reads give the tables from before, also inside the block.
+        """
+        number = latest_number(self.spark, self.root)
+        before = read_snapshot(self.spark, self.root, number)
+        self._pending = copy.deepcopy(before)
+        try:
+            yield
+            if self._pending != before:
+                publish_snapshot(self.spark, self.root, number + 1, self._pending)
+        finally:
+            self._pending = None
+
+    def _write(self, df: DataFrame, name: str, *partitions: str) -> str:
+        """Writes a new version of (parts of) a table; returns its name."""
+        version = str(time.time_ns())
+        (df.withColumn("version", F.lit(version)).write.mode("append").option("maxRecordsPerFile", FILE_ROWS)
+         .partitionBy(*partitions, "version").parquet(self.path(name)))
+        return version
+
+    def _record(self, change) -> None:
+        """Applies a change to what is published next; publishes now if no block is open."""
+        if self._pending is None:
+            with self.publishing():
+                change(self._pending)
+        else:
+            change(self._pending)
 
     # facts ---------------------------------------------------------------
     def facts(self, date_from=None, date_to=None, dates=None) -> DataFrame:
         """Stored facts with their envelope, optionally only some dates.
 
-        Date bounds and date lists filter on the partition column, so only
-        those partitions are listed and read.
+        Only the folders of those dates are listed and read.
         """
-        if not self.exists(FACTS):
+        versions = self.current().get(FACTS, {})
+        wanted = None if dates is None else {str(d) for d in dates}
+        kept = [day for day in sorted(versions) if (date_from is None or day >= str(date_from)[:10])
+                and (date_to is None or day <= str(date_to)[:10]) and (wanted is None or day in wanted)]
+        if not kept:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        df = (self.spark.read.schema(T.StructType(FACT_SCHEMA.fields + [
-                T.StructField("reading_date", T.DateType())]))
-              .parquet(self.path(FACTS)))
+        df = (self.spark.read.option("basePath", self.path(FACTS))
+              .schema(T.StructType(FACT_SCHEMA.fields + [T.StructField("reading_date", T.DateType()),
+                                                         T.StructField("version", T.StringType())]))
+              .parquet(*[f"{self.path(FACTS)}/reading_date={day}/version={versions[day]}" for day in kept]))
         if date_from is not None:
             df = df.where(F.col("reading_date") >= F.lit(date_from).cast("date"))
         if date_to is not None:
             df = df.where(F.col("reading_date") <= F.lit(date_to).cast("date"))
-        if dates is not None:
-            df = df.where(F.col("reading_date").isin([str(d) for d in dates]))
-        return df.drop("reading_date")
+        return df.drop("reading_date", "version")
 
     @property
     def readings(self) -> DataFrame:
         return self.facts().select(*schemas.READING_COLUMNS)
 
-    def _partition_values(self, table: str, column: str) -> list[str]:
-        """Values of a table's partition column, from the folder listing alone."""
-        if not self.exists(table):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        prefix = f"{column}="
-        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
-                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-
     def fact_dates(self) -> list[dt.date]:
-        """The dates holding a fact partition, from the folder listing alone."""
-        return [dt.date.fromisoformat(v) for v in self._partition_values(FACTS, "reading_date")]
+        """The dates that hold facts, from the snapshot alone."""
+        return [dt.date.fromisoformat(day) for day in self.current().get(FACTS, {})]
 
     def latest_reading(self) -> dt.datetime | None:
-        """The latest stored reading time, read from the newest date partition only."""
+        """The latest stored reading time, read from the newest date only."""
         dates = self.fact_dates()
         if not dates:
             return None
         return self.facts(dates=[max(dates)]).agg(F.max("datetime")).first()[0]
 
-    def write_facts(self, merged: DataFrame, stage: bool = True) -> None:
-        """Replaces the date partitions present in ``merged`` with its rows.
+    def write_facts(self, merged: DataFrame, arrange: bool = True) -> None:
+        """Replaces the dates present in ``merged`` with its rows; ``merged`` may read the facts.
 
-        ``stage=False`` is for input that does not read the store's facts
-        (an import, or a merge of already staged rows).
+        Range partitioning splits a date with many rows over several tasks.  Without ``arrange``,
+        every partition of ``merged`` writes its own files.
+        """
+        rows = merged.select(*FACT_SCHEMA.fieldNames()).withColumn("reading_date", F.to_date("datetime"))
+        if arrange:
+            rows = (rows.repartitionByRange("reading_date", "location_id")
+                    .sortWithinPartitions("reading_date", "location_id", "pollutant_id", "datetime"))
+        self._publish_facts(rows)
+
+    def _publish_facts(self, rows: DataFrame) -> None:
+        version = self._write(rows, FACTS, "reading_date")
+        written = matching(self.spark, f"{self.path(FACTS)}/reading_date=*/version={version}")
+        for folder in written:
+            note_made(folder)
+        days = {folder.split("reading_date=")[1].split("/")[0]: version for folder in written}
+        self._record(lambda tables: tables.setdefault(FACTS, {}).update(days))
+
+    def fact_files(self) -> DataFrame:
+        """The data files of the current facts by date: ``reading_date``, ``n_files``, ``n_rows``."""
+        return (self.facts().select(F.to_date("datetime").alias("reading_date"), F.col("_metadata.file_path").alias("file"))
+                .groupBy("reading_date", "file").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("reading_date").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_rows")))
+
+    def compact(self) -> list[str]:
+        """Merges the small files of each date, then drops versions that are no longer current.
+
+        A date gets one file, and one more for each further million rows begun; a date that has no
+        more than that is left alone.  The merged files are published first, so a compaction that
+        stops midway loses nothing and can be repeated.  Folders that this process wrote are then deleted.
+        Those of earlier runs are returned, for a retention job to remove when no reader needs them.
         """
-        overwrite_partitions(
-            self.spark,
-            merged.select(*FACT_SCHEMA.fieldNames())
-            .withColumn("reading_date", F.to_date("datetime")),
-            self.path(FACTS), "reading_date", ["location_id", "pollutant_id", "datetime"],
-            stage=stage)
+        many = (self.fact_files().where(F.col("n_files") > F.ceil(F.col("n_rows") / FILE_ROWS))
+                .select("reading_date").collect())
+        if many:
+            # A day has one reading for each location and pollutant, so it fits a task.
+            rows = (self.facts(dates=[row.reading_date for row in many])
+                    .withColumn("reading_date", F.to_date("datetime")).repartition("reading_date")
+                    .sortWithinPartitions("reading_date", "location_id", "pollutant_id", "datetime"))
+            self._publish_facts(rows)
+        return self.drop_outdated()
+
+    def drop_outdated(self) -> list[str]:
+        """Deletes outdated fact versions that this process wrote; returns those that others wrote."""
+        versions, left = self.current().get(FACTS, {}), []
+        for folder in matching(self.spark, f"{self.path(FACTS)}/reading_date=*/version=*"):
+            day, version = folder.split("reading_date=")[1].split("/version=")
+            if versions.get(day) != version:
+                if made_here(folder):
+                    delete_work_dir(self.spark, folder)
+                else:
+                    left.append(folder)
+        return left
+
+    # landed files --------------------------------------------------------
+    def consumed_files(self) -> DataFrame:
+        """The landed files (``path``) that loads have taken in."""
+        versions = self.current().get(FILES, [])
+        if not versions:
+            return self.spark.createDataFrame([], "path string")
+        return self.spark.read.schema("path string").parquet(*[f"{self.path(FILES)}/version={v}" for v in versions])
+
+    def note_consumed(self, files: DataFrame) -> None:
+        """Adds to the list of files that loads have taken in."""
+        version = self._write(files.select("path"), FILES)
+        self._record(lambda tables: tables.setdefault(FILES, []).append(version))
 
     # dimensions ----------------------------------------------------------
     def dimension(self, name: str) -> DataFrame:
-        """The latest version of a dimension table (empty if never written).
-
-        The version is read from the folder listing, so only its partition is
-        scanned.
-        """
-        schema = DIMENSIONS[name]
-        versions = self._partition_values(name, "version")
-        if not versions:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(T.StructType(schema.fields + [
-                    T.StructField("version", T.LongType())]))
-                .parquet(self.path(name))
-                .where(F.col("version") == F.lit(max(int(v) for v in versions)))
-                .select(*schema.fieldNames()))
+        """The current version of a dimension table (empty if never written)."""
+        version = self.current().get(name)
+        if version is None:
+            return self.spark.createDataFrame([], DIMENSIONS[name])
+        return self.spark.read.schema(DIMENSIONS[name]).parquet(f"{self.path(name)}/version={version}")
 
     def write_dimension(self, name: str, df: DataFrame) -> None:
-        """Publishes ``df`` as the new version of a dimension table.
-
-        The new version is a partition of its own, committed only when the
-        write succeeds; ``df`` may read the current version, which the write
-        leaves untouched.
-        """
-        schema = DIMENSIONS[name]
-        version = time.time_ns()
-        (df.select(*schema.fieldNames())
-         .withColumn("version", F.lit(version).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path(name)))
+        """Writes ``df`` as the new version of a dimension table; it may read the current one."""
+        version = self._write(df.select(*DIMENSIONS[name].fieldNames()), name)
+        self._record(lambda tables: tables.update({name: version}))
 
     @property
     def locations(self) -> DataFrame:
@@ -202,10 +264,19 @@ class Store:
         return self.spark.read.parquet(path)
 
     # bootstrap -----------------------------------------------------------
-    def import_tables(self, readings: DataFrame | None = None, **dimensions: DataFrame) -> None:
-        """Writes exported tables into the store layout (facts partitioned)."""
-        for name, df in dimensions.items():
-            if df is not None:
-                self.write_dimension(name, df)
-        if readings is not None:
-            self.write_facts(ensure_envelope(readings), stage=False)
+    def import_tables(self, readings: DataFrame | None = None, fetched_before: str | None = None,
+                      **dimensions: DataFrame) -> None:
+        """Writes exported tables into the store, all in one snapshot.
+
+        Without ``fetched_before``, any landed reading replaces an imported one.  With it, a reading
+        fetched earlier than that only adds missing keys.
+        """
+        with self.publishing():
+            for name, df in dimensions.items():
+                if df is not None:
+                    self.write_dimension(name, df)
+            if readings is not None:
+                facts = ensure_envelope(readings)
+                if fetched_before is not None:
+                    facts = facts.withColumn("src_fetched_at", F.lit(fetched_before).cast("timestamp"))
+                self.write_facts(facts)

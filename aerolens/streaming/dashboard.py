@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerolens.operators.readings import flatten_measurements
 from aerolens.plans.analytics import average_by_country_day
-from aerolens.sources.store import Store, overwrite_partitions, path_exists
+from aerolens.sources.snapshots import path_exists
+from aerolens.sources.store import Store, overwrite_partitions
 from aerolens.sources.tables import Narrowed
 from aerolens.streaming.measurements import run_load_stream
 
@@ -32,7 +33,8 @@ def run_dashboard_stream(spark: SparkSession, landing: str, store: Store, t, pat
     ``t`` holds the static tables: the id list, the location documents, and the
     locations, countries and pollutants that the dashboard shows.
     """
-    if not path_exists(spark, path):
+    # Spark leaves this mark when a write is complete, so a first build that was stopped is repeated.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         _renew(t, store.readings, path)
 
     def renew_dates(batch: DataFrame) -> None:

@@ -18,7 +18,8 @@ from aerolens import schemas
 from aerolens.operators.rollup import daily_rollup, distinct_samples
 from aerolens.session import build_session
 from aerolens.sources.landed import landed_stream
-from aerolens.sources.store import overwrite_partitions, path_exists
+from aerolens.sources.snapshots import path_exists
+from aerolens.sources.store import overwrite_partitions
 
 ROLLUP_SCHEMA = ("datetime timestamp_ntz, sensor_id bigint, location_id bigint, "
                  "pollutant_id bigint, value double, min_val double, max_val double, "

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["aqi_readings", "monitor_sites", "country_facts", "pollutant_params",
           "sensor_registry", "raw_samples", "measurement_docs", "location_docs", "worklist",
-          "country_feed", "capitals"]
+          "country_feed", "capitals", "archive_samples", "landings", "gdp_by_year"]
 
 
 def data_dir(scale: str) -> str:
