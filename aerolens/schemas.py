@@ -131,6 +131,21 @@ WORKLIST = T.StructType([
     T.StructField("token", T.StringType()),
 ])
 
+ARCHIVE_SAMPLES = T.StructType([
+    T.StructField("location_id", T.LongType()),
+    T.StructField("sensor_id", T.LongType()),
+    T.StructField("local", T.StringType()),
+    T.StructField("parameter", T.StringType()),
+    T.StructField("units", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+GDP_BY_YEAR = T.StructType([
+    T.StructField("country_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("gdp_per_capita", T.DoubleType()),
+])
+
 # Flattened measurement rows: the fact columns plus the ordering envelope
 # (when the response was fetched, the sensor's list position and the result's
 # array position) that decides which of several rows for one key wins.

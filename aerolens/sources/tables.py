@@ -3,7 +3,7 @@
 The folder holds the stored model (``aqi_readings``, ``monitor_sites``,
 ``country_facts``, ``pollutant_params``, ``sensor_registry``) and the landed
 inputs (``measurement_docs``, ``location_docs``, ``raw_samples``,
-``worklist``, ``country_feed``, ``capitals``), one ``<name>.parquet`` each.
+``worklist``, ``country_feed``, ``capitals``, ``archive_samples``, ``gdp_by_year``), one ``<name>.parquet`` each.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "worklist": schemas.WORKLIST,
     "country_feed": schemas.COUNTRY_FEED,
     "capitals": schemas.CAPITALS,
+    "archive_samples": schemas.ARCHIVE_SAMPLES,
+    "gdp_by_year": schemas.GDP_BY_YEAR,
 }
 
 
