@@ -28,8 +28,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aerolens.llm.tables import in_arrow, stored, texts_of
+from aerolens.llm.tables import in_arrow, release_shuffles, stored, texts_of
 from aerolens.llm.words import Words, _power_tables, ngrams, slices
 
 WINDOW_WORDS = 20
@@ -110,8 +111,8 @@ def _resolve(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
              pa.array(removed, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
-             pa.array(hashes, pa.list_(pa.int64())), part["spans"]],
-            ["doc_id", "text", "n_words", "n_removed", "starts", "hashes", "spans"])
+             pa.array(hashes, pa.list_(pa.int64())), part["spans"], part["others"]],
+            ["doc_id", "text", "n_words", "n_removed", "starts", "hashes", "spans", "others"])
 
 
 def _finish(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -127,7 +128,7 @@ def _finish(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             removed.append(int(gone.sum()))
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], pa.array(texts, pa.string()), part["n_words"],
-             pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+             pa.array(removed, pa.int64()), part["others"]], ["doc_id", "text", "n_words", "n_removed", "others"])
 
 
 def _stretches_of(docs: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def _repeated_windows(windows: DataFrame, total: int) -> DataFrame:
     return found.where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start")
 
 
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, others: list[str] | None = None) -> DataFrame:
     """Remove each word inside a 20-word window that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
@@ -165,8 +166,12 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     has a unique integer ``doc_id`` and ``text``; other columns are ignored.
     Returns ``doc_id``, ``text`` (what is left, with its white space; unchanged
     where nothing is removed), ``n_words`` (before) and ``n_removed``.  Null
-    texts and texts under 20 words stay as they are.
+    texts and texts under 20 words stay as they are.  ``others`` names further
+    columns to return, as fields of a column ``others``; they travel with the text.
+    An empty table gives an empty result.
     """
+    carried = docs.where("doc_id is not null").select("doc_id", "text", F.struct(
+        *[F.col(c) for c in others]).alias("others") if others else F.lit(None).cast("int").alias("others"))
     common = F.col("minimizer").isin(_common_minimizers(docs))
     stretches = _stretches_of(docs).withColumn("common", common).withColumn(
         "minimizer", F.when(F.col("common"), F.xxhash64("minimizer", "doc_id")).otherwise(F.col("minimizer")))
@@ -177,10 +182,14 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                .where("branches or nth > 1"))
     spans = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "length", "branches")).alias("spans"))
-    resolved = stored(in_arrow(
-        texts_of(docs).join(spans, "doc_id", "left"), _resolve,
-        "doc_id long, text string, n_words long, n_removed long, starts array<int>, "
-        "hashes array<long>, spans array<struct<start: int, length: int, branches: boolean>>"), "spans")
+    kind = carried.schema["others"].dataType
+    columns = [T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
+               T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
+    found = [T.StructField("starts", T.ArrayType(T.IntegerType())), T.StructField("hashes", T.ArrayType(T.LongType())),
+             T.StructField("spans", spans.schema["spans"].dataType)]
+    resolved = release_shuffles(stored(in_arrow(
+        carried.join(spans, "doc_id", "left"), _resolve,
+        T.StructType([*columns, *found, T.StructField("others", kind)])), "spans"))
 
     windows = (resolved.where("starts is not null")
                .select("doc_id", F.explode(F.arrays_zip("hashes", "starts")).alias("w"))
@@ -188,7 +197,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     total = resolved.where("starts is not null").agg(F.sum(F.size("starts"))).first()[0] or 0
     again = (_repeated_windows(windows, total)
              .groupBy("doc_id").agg(F.collect_list("start").alias("again")))
-    finished = in_arrow(resolved.where("starts is not null").select("doc_id", "text", "n_words", "spans")
-                        .join(again, "doc_id", "left"), _finish,
-                        "doc_id long, text string, n_words long, n_removed long")
-    return resolved.where("starts is null").select(*finished.columns).union(finished)
+    finished = in_arrow(resolved.where("starts is not null").select("doc_id", "text", "n_words", "spans", "others")
+                        .join(again, "doc_id", "left"), _finish, T.StructType([*columns, T.StructField("others", kind)]))
+    result = resolved.where("starts is null").select(*finished.columns).union(finished)
+    return result if others else result.drop("others")

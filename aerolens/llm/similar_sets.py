@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from aerolens.llm.components import components
 from aerolens.llm.near_duplicates import confirmed, overlaps
-from aerolens.llm.tables import in_arrow, join_counted, stored, texts_of
+from aerolens.llm.tables import in_arrow, join_counted, release_shuffles, stored, texts_of
 from aerolens.llm.words import mix, shingle_sets, slices
 
 COVERED = 10                 # elements that a signature should cover, so that few others share it
@@ -246,10 +246,12 @@ def similar_sets(docs: DataFrame, words: int = 3, similarity: int = 90) -> DataF
         F.sum(F.xxhash64("doc_id") % 2**40).alias("who")).where("a < b")
         # Buckets with the same documents need one comparison.
         .groupBy("n", "who", "a", "b").agg(F.min("bucket").alias("bucket")), "buckets")
+    release_shuffles(shared)
     members = stored(signed.join(shared.where("n > 2").select("bucket", "a"), "bucket"), "members")
+    release_shuffles(members)
     pairs = (shared.where("n = 2").select("a", "b")
              .union(members.where("doc_id > a").select("a", F.col("doc_id").alias("b"))).distinct())
-    links = stored(confirmed(pairs, docs, words, similarity), "links")
+    links = release_shuffles(stored(confirmed(pairs, docs, words, similarity), "links"))
 
     across = _links_across(members.select("bucket", "doc_id"), profiles, stored(components(links), "found"),
                            docs, words, similarity)

@@ -7,8 +7,12 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aerolens.session import new_work_dir
+from aerolens.session import delete_work_dir, new_work_dir
+
+# For each running :func:`settled`, the folders of tables written since it began.
+_needed: list[list[str]] = []
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -18,9 +22,34 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     are lost, and several readers share one computation.
     """
     spark = df.sparkSession
-    path = f"{new_work_dir(spark, purpose)}/rows"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_work_dir(spark, purpose)
+    if _needed:
+        _needed[-1].append(folder)
+    df.write.option("compression", "zstd").parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def settled(make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Write what ``make`` returns, then delete the tables that it wrote on the way."""
+    _needed.append([])
+    try:
+        frame = make()
+    finally:
+        folders = _needed.pop()
+    result = stored(frame, purpose)
+    for folder in folders:
+        delete_work_dir(frame.sparkSession, folder)
+    return release_shuffles(result)
+
+
+def release_shuffles(df: DataFrame) -> DataFrame:
+    """Let Spark delete the shuffle files of finished jobs now; returns the frame as it is.
+
+    Spark deletes them when the JVM of its driver has collected the plans that wrote
+    them, which can be long after a job that shuffled as much as the input.
+    """
+    df.sparkSession._jvm.System.gc()
+    return df
 
 
 COMMON = 1000                # a key is very common if it holds more than one in COMMON rows
@@ -44,7 +73,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def in_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-             schema: str) -> DataFrame:
+             schema: str | StructType) -> DataFrame:
     """Apply a function of one Arrow batch to every batch of a frame."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
