@@ -16,7 +16,7 @@ from aerolens.llm.near_duplicates import near_duplicates
 from aerolens.llm.packing import pack_documents
 from aerolens.llm.queries import tokenizer_file
 from aerolens.llm.repeated_spans import remove_repeated_spans
-from aerolens.llm.tables import stored
+from aerolens.llm.tables import settled, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,19 +34,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Of several rows with one id, one stays, chosen by a hash of its columns.
     """
+    kept = settled(lambda: near_duplicates(docs).where("kept").select("doc_id"), "kept")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    docs = stored(docs.withColumn("_nth", F.row_number().over(same_id)).where("_nth = 1").drop("_nth"), "unique")
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id",
-                     "left_semi").select(docs.columns)
+    return (docs.join(kept, "doc_id", "left_semi").withColumn("_nth", F.row_number().over(same_id))
+            .where("_nth = 1").select(docs.columns))
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur earlier; documents of which nothing is left go."""
-    left = (remove_repeated_spans(docs).where("n_words > n_removed")
-            .select("doc_id", "text", F.length("text").cast("long").alias("n_chars")))
-    # One row per id on this side, so that rows with one id don't multiply.
-    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return rest.join(left, "doc_id").select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    left = remove_repeated_spans(docs, others).where("n_words > n_removed")
+    return (left.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "others.*")
+            .select(docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
