@@ -195,4 +195,6 @@ def fingerprints_with_neighbours(docs: DataFrame, queries: Column) -> DataFrame:
     """
     prints = stored(fingerprint_documents(docs), "fingerprints")
     near = count_near(prints, prints.where(queries))
-    return prints.join(near.select("doc_id", (F.col("n_near") - 1).alias("n_near")), "doc_id", "left")
+    # One row per id on this side, so that repeated rows don't multiply.
+    counts = near.groupBy("doc_id").agg((F.max("n_near") - 1).alias("n_near"))
+    return prints.join(counts, "doc_id", "left")

@@ -138,3 +138,9 @@ def test_near_copies_are_neighbours(documents):
                for a, b in itertools.combinations(copies, 2))
     rows = fingerprints_with_neighbours(documents([*copies, other]), F.col("doc_id") >= 0).collect()
     assert {r.doc_id: r.n_near for r in rows} == {0: 4, 1: 4, 2: 4, 3: 4, 4: 4, 5: 0}
+
+
+def test_repeated_rows_get_one_fingerprint_each(documents, base_text):
+    docs = documents([base_text, "other words here"])
+    rows = fingerprints_with_neighbours(docs.union(docs.where("doc_id = 0")), F.col("doc_id") >= 0).collect()
+    assert sorted(r.doc_id for r in rows) == [0, 0, 1]
