@@ -9,6 +9,7 @@ codewords are about equally far is flagged as ambiguous.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.tables import in_arrow, texts_of
+from aerolens.llm.tables import in_arrow, least_hashed, texts_of
 from aerolens.llm.words import LOWER, slices, text_bytes
 
 FEATURES = 2048
@@ -68,24 +69,44 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return found
 
 
-def fit(texts: list[str], languages: list[str], ridge: float = 1e-3) -> LanguageModel:
-    """Fit one ridge classifier per code bit on labelled texts and on their lines."""
+def _shares(texts: pa.Array) -> np.ndarray:
+    """Each row's share of every feature among its trigrams."""
+    grams, first, end = _trigrams(texts)
+    return np.stack([np.bincount(grams[a:b], minlength=FEATURES) / max(1, b - a)
+                     for a, b in zip(first, end)]).astype(np.float32)
+
+
+def _one_line(doc_id: int, text: str) -> str:
+    """One line with a letter from anywhere in a text, chosen by a hash; without any, the text."""
+    lines = [line for line in text.split("\n") if any(map(str.isalpha, line))]
+    return min(lines, key=lambda line: zlib.crc32(f"{doc_id}:{line}".encode()), default=text)
+
+
+def _examples(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """What the classifiers learn from: a row for each whole text, and one for a line of it."""
+    for part in slices(batch):
+        lines = [_one_line(i, t) for i, t in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())]
+        for texts in (part["text"], pa.array(lines, pa.large_string())):
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["lang"], pa.array([row.tobytes() for row in _shares(texts)], pa.binary())],
+                ["doc_id", "lang", "shares"])
+
+
+def fit(shares: np.ndarray, languages: list[str], ridge: float = 1e-3) -> LanguageModel:
+    """Fit one ridge classifier per code bit; ``shares`` has one row per labelled example."""
     names = sorted(set(languages))
     codes = codewords(len(names))
-    lines = [(line, lang) for text, lang in zip(texts, languages) for line in text.split("\n")[:4]]
-    rows = [*zip(texts, languages), *lines[:len(texts)]]
-    labels = np.array([names.index(lang) for _, lang in rows], dtype=int)
+    number = {name: i for i, name in enumerate(names)}
+    labels = np.array([number[lang] for lang in languages], dtype=int)
     # Every language weighs the same, however many of its documents are labelled.
     weight = (1 / np.maximum(1, np.bincount(labels, minlength=len(names))))[labels]
     weight /= weight.sum()
-    # Only sums over the rows are kept, so memory doesn't depend on their number.
+    # Sums are added up in blocks, so that only a block is held with full precision.
     gram, mean = np.zeros((FEATURES, FEATURES)), np.zeros(FEATURES)
     moment = np.zeros((FEATURES, codes.shape[1]))
-    for at in range(0, len(rows), 200):
-        part = slice(at, at + 200)
-        grams, first, end = _trigrams(pa.array([t for t, _ in rows[part]], pa.large_string()))
-        x = np.stack([np.bincount(grams[a:b], minlength=FEATURES) / (b - a) if b > a
-                      else np.zeros(FEATURES) for a, b in zip(first, end)])
+    for at in range(0, len(labels), 1000):
+        part = slice(at, at + 1000)
+        x = shares[part].astype(np.float64)
         weighted = x * weight[part, None]
         gram += x.T @ weighted
         mean += weighted.sum(axis=0)
@@ -104,29 +125,34 @@ def decode(margins: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return loss.argmin(axis=1), belief.max(axis=1) / belief.sum(axis=1)
 
 
-def _labelled_sample(labelled: DataFrame) -> tuple[list[str], list[str]]:
-    """At most TRAIN_DOCUMENTS texts with their languages, chosen by a hash of the text."""
-    rows = (labelled.where("lang is not null and text is not null")
-            .select("lang", "doc_id").orderBy(F.xxhash64("doc_id", F.lit(4)), "doc_id")
-            .limit(TRAIN_DOCUMENTS))
-    chosen = F.broadcast(rows.select("doc_id").distinct())
-    found = (labelled.where("lang is not null and text is not null")
-             .join(chosen, "doc_id", "left_semi").select("text", "lang").collect())
-    found.sort()
-    return [r.text for r in found], [r.lang for r in found]
+def learn_languages(labelled: DataFrame) -> LanguageModel | None:
+    """Fit the classifiers on at most TRAIN_DOCUMENTS labelled documents; None if there are none.
+
+    Texts become features where they lie: two rows of FEATURES numbers per document
+    reach the driver, however long its text is.
+    """
+    known = labelled.where("doc_id is not null and lang is not null and text is not null")
+    chosen = (known.join(F.broadcast(least_hashed(known, TRAIN_DOCUMENTS, 4)), "doc_id")
+              .groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).select("doc_id", "row.*"))
+    found = in_arrow(chosen, _examples, "doc_id long, lang string, shares binary").toArrow()
+    found = found.sort_by([("doc_id", "ascending"), ("shares", "ascending")])
+    if not found.num_rows:
+        return None
+    shares = np.stack([np.frombuffer(s.as_py(), np.float32) for s in found["shares"]])
+    return fit(shares, found["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Predict every document's language from its whole text.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; at most
-    TRAIN_DOCUMENTS of its rows with a language fit the classifiers.  Returns
+    TRAIN_DOCUMENTS of its documents with a language fit the classifiers, each with its
+    whole text and with one of its lines.  Returns
     ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.  A text
     that is null or has no letter is ``und`` with score 0; so is every text
     when nothing is labelled.  Other columns are ignored.
     """
-    texts, languages = _labelled_sample(labelled)
-    model = fit(texts, languages) if texts else None
+    model = learn_languages(labelled)
 
     def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.tables import in_arrow, texts_of
+from aerolens.llm.tables import in_arrow, least_hashed, texts_of
 from aerolens.llm.words import Words, ngrams, slices, text_bytes
 
 LABELLED_ROWS = 50_000       # bound on the labelled rows that rules are learned from
@@ -195,16 +195,19 @@ def judge_quality(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``rule`` and ``kept`` to a table of text statistics.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 marks low quality; null is no
-    label).  Rules are learned from at most LABELLED_ROWS labelled rows that
-    pass the base checks, chosen by a hash.  ``rule`` is the number of the
+    label).  Rules are learned from at most LABELLED_ROWS labelled rows, chosen
+    by a hash, as far as they pass the base checks.  ``rule`` is the number of the
     first rule that holds, null if none does or if nothing is labelled.
     """
     judged = statistics.withColumn("base_failed", base_failed())
-    rows = (judged.where("not base_failed")
-            .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-            .orderBy(F.xxhash64("doc_id", F.lit(10)), "doc_id").limit(LABELLED_ROWS)
-            .select("quality", *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()))
-            .toPandas())
+    labelled = labels.where("doc_id is not null and quality is not null")
+    chosen = (labelled.join(F.broadcast(least_hashed(labelled, LABELLED_ROWS, 10)), "doc_id")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    values = [F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()]
+    # Of repeated rows one counts, so no more rows than were chosen reach the driver.
+    rows = (judged.where("not base_failed").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id").agg(F.min(F.struct("quality", *values)).alias("row"))
+            .orderBy(F.xxhash64("doc_id", F.lit(10)), "doc_id").select("row.*").toPandas())
     rules = []
     if len(rows):
         rules = learn_rules({n: rows[n].to_numpy() for n in FEATURES}, rows["quality"].to_numpy() == 0)

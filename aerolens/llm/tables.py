@@ -52,6 +52,20 @@ def release_shuffles(df: DataFrame) -> DataFrame:
     return df
 
 
+def least_hashed(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """At most ``n`` of the ids in a frame, those with the least hashes.
+
+    Ids are first kept below a hash that about ``n`` of them lie under, so the number of
+    rows that are brought together depends on neither the table nor its partitions.
+    Repeated ids count once, which can leave fewer than ``n``.
+    """
+    order = F.xxhash64("doc_id", F.lit(seed))
+    share = (n + 6 * n**0.5) / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(order < int((share - 0.5) * 2**64))
+    return rows.select("doc_id").distinct().orderBy(order, "doc_id").limit(n)
+
+
 COMMON = 1000                # a key is very common if it holds more than one in COMMON rows
 
 

@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.tables import in_arrow, texts_of
+from aerolens.llm.tables import in_arrow, least_hashed, stored, texts_of
 from aerolens.llm.words import LOWER, Words, mix, slices, text_bytes
 
 TRAIN_DOCUMENTS = 8000       # bound on the labelled documents the classifier is fitted on
-MAX_TERMS = 2000
+MAX_TERMS = 2000             # bound on the terms that the classifier weighs: those that tell most
 PREFIXES = (4, 5, 6, None)   # bytes of a word that make a term; None is all of it
-PIECE, OVERLAP = 64, 16      # characters of a long disguised run that are decoded at once
+LONGEST = 24                 # letters of a disguised word; only longer ones may be missed
+PIECE, OVERLAP = 192, 2 * LONGEST    # characters of a long disguised run that are decoded at once
 LETTERS = 28                 # a-z, 0 for a word's edge, 27 for any other letter
 
 #: Letters that a digit or symbol is written for.
@@ -42,6 +43,8 @@ _is_sign = np.zeros(256, dtype=bool)
 _is_sign[[ord(c) for c in {*STANDS_FOR, *SEPARATORS, *string.punctuation}]] = True
 _is_lone = _is_letter.copy()
 _is_lone[[ord(c) for c in STANDS_FOR]] = True
+_is_punctuation = np.zeros(256, dtype=bool)
+_is_punctuation[[ord(c) for c in string.punctuation]] = True
 _is_closing = np.zeros(256, dtype=bool)
 _is_closing[[ord(c) for c in CLOSING]] = True
 _code = np.zeros(256, dtype=np.int64)
@@ -73,6 +76,18 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log((counts + 5 * after_one) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
+def readings(sign: str, before: str) -> list[tuple[str, float]]:
+    """The letters that a written character may stand for ("" for none), with log chances."""
+    options = [(sign, -0.1)] if sign.isalpha() else []
+    letters = STANDS_FOR.get(sign, "")
+    options += [(c, -0.5 - np.log(len(letters))) for c in letters]
+    if sign in SEPARATORS or not options:
+        options.append(("", -0.5))
+    elif sign == before:
+        options.append(("", -1.0))
+    return options
+
+
 def _decode(written: str, model: np.ndarray) -> str:
     """The likeliest reading of a disguised run, A-Z folded.
 
@@ -83,13 +98,7 @@ def _decode(written: str, model: np.ndarray) -> str:
     paths = {(0, 0): (0.0, "")}
     before = ""
     for sign in written.lower():
-        options = [(sign, -0.1)] if sign.isalpha() else []
-        letters = STANDS_FOR.get(sign, "")
-        options += [(c, -0.5 - np.log(len(letters))) for c in letters]
-        if sign in SEPARATORS or not options:
-            options.append(("", -0.5))
-        elif sign == before:
-            options.append(("", -1.0))
+        options = readings(sign, before)
         reached: dict = {}
         for (a, b), (belief, text) in paths.items():
             for letter, chance in options:
@@ -119,8 +128,8 @@ def _hidden_words(reading: str) -> list[str]:
         rest = reading[start.start():]
         for end in ("$", "  ", " ", "(?<=.)[A-Z]"):
             found[re.split(end, rest, maxsplit=1)[0].replace(" ", "").lower()] = True
-        spelled = re.match("(?:[^ ] )*", rest)[0][:2 * OVERLAP:2].lower()
-        found |= {spelled[:n]: True for n in range(4, len(spelled) + 1)}
+        spelled = re.match("(?:[^ ] )*", rest)[0][:2 * LONGEST:2].lower()
+        found |= {spelled[:n]: True for n in range(3, len(spelled) + 1)}
     return [word for word in found if len(word) > 1]
 
 
@@ -146,20 +155,29 @@ def _disguised(words: Words) -> tuple[list[tuple[int, int]], np.ndarray]:
         j = i
         while j < len(lone) and lone[j] and row[j] == row[i]:
             j += 1
-        if j - i >= 4 and has_letter[words.ends[j - 1]] > has_letter[words.starts[i]]:
+        if j - i >= 3 and has_letter[words.ends[j - 1]] > has_letter[words.starts[i]]:
             runs.append((i, j))
     return runs, row
 
 
+def _trim(words: Words) -> np.ndarray:
+    """Take punctuation off both ends of every word; returns which words have anything else."""
+    kept = np.flatnonzero(~_is_punctuation[words.data])
+    first, last = np.searchsorted(kept, words.starts), np.searchsorted(kept, words.ends) - 1
+    some = first <= last
+    words.starts[some], words.ends[some] = kept[first[some]], kept[last[some]] + 1
+    return some
+
+
 def restored_terms(texts: pa.Array, model: np.ndarray, memory: dict[str, list[str]]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed terms (words and their beginnings) of the restored texts, and each term's row."""
     words = Words(texts, fold_case=True)
     runs, row = _disguised(words)
-    plain = np.ones(len(row), dtype=bool)
+    hidden = np.zeros(len(row), dtype=bool)
     found, owner = [], []
     for i, j in runs:
         written = words.data[words.starts[i]:words.ends[j - 1]].tobytes().decode()
-        plain[i:j] = False
+        hidden[i:j] = True
         for at in range(0, max(1, len(written) - OVERLAP), PIECE - OVERLAP):
             piece = written[at:at + PIECE]
             if piece not in memory:
@@ -168,6 +186,7 @@ def restored_terms(texts: pa.Array, model: np.ndarray, memory: dict[str, list[st
                 memory[piece] = _hidden_words(_decode(piece.rstrip(CLOSING), model))
             found += memory[piece]
             owner += [row[i]] * len(memory[piece])
+    plain = _trim(words) & ~hidden
     extra = Words(pa.array(found, pa.large_string()))
     owners = np.array(owner, dtype=np.int64)[extra.row_of_word()]
     terms = [mix(h[k] + np.uint64(p or 0)) for p in PREFIXES
@@ -198,37 +217,65 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-sums))
 
 
-def fit(texts: list[str], toxic: np.ndarray, letters: np.ndarray) -> ToxicityModel:
-    """Choose terms that are commoner in toxic texts and weigh them by logistic regression."""
+def _document_terms(letters: np.ndarray):
     memory: dict[str, list[str]] = {}
-    sets = []
-    for at in range(0, len(texts), 200):
-        part = pa.array(texts[at:at + 200], pa.large_string())
-        terms, row = restored_terms(part, letters, memory)
-        cuts = np.searchsorted(row[order := np.argsort(row, kind="stable")], np.arange(len(part) + 1))
-        sets += [np.unique(terms[order[a:b]]) for a, b in zip(cuts, cuts[1:])]
-    bias = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)))
-    bad = [s for s, t in zip(sets, toxic) if t]
-    if not bad:
-        return ToxicityModel(letters, np.zeros(0, np.uint64), np.zeros(0), bias)
-    terms, in_toxic = np.unique(np.concatenate(bad), return_counts=True)
-    terms, in_toxic = terms[in_toxic >= 3], in_toxic[in_toxic >= 3]
-    in_clean = np.zeros(len(terms))
-    for s in (s for s, t in zip(sets, toxic) if not t):
-        in_clean[np.isin(terms, s, assume_unique=True)] += 1
-    odds = np.log((in_toxic + 0.5) / (toxic.sum() + 1)) - np.log((in_clean + 0.5) / ((~toxic).sum() + 1))
-    best = np.argsort(-odds * np.sqrt(in_toxic), kind="stable")[:MAX_TERMS]
-    terms = np.sort(terms[best[odds[best] > 1]])
-    x = np.stack([np.isin(terms, s, assume_unique=True) for s in sets]).astype(np.float32)
-    y, weights, speed = toxic.astype(np.float32), np.zeros(len(terms), np.float32), 0.0
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch):
+            terms, row = restored_terms(part["text"], letters, memory)
+            order = np.argsort(row, kind="stable")
+            cuts = np.searchsorted(row[order], np.arange(part.num_rows + 1))
+            sets = [np.unique(terms[order[a:b]]).view(np.int64) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["toxic"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "toxic", "terms"])
+    return run
+
+
+def telling_terms(documents: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """The terms that are commoner in toxic documents; ``documents`` has ``toxic`` and ``terms``."""
+    counts = (documents.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+              .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")))
+    odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
+    return (counts.where("bad >= 3").withColumn("odds", odds).where("odds > 1")
+            .orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "term").limit(MAX_TERMS).select("term"))
+
+
+def weigh(x: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression: a weight per column of ``x``, and the bias."""
+    y, weights, speed = toxic.astype(np.float32), np.zeros(x.shape[1], np.float32), 0.0
+    level, level_speed = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))), 0.0
+    if not x.size:
+        return weights, level
     step = 4.0 / max(1.0, float((x.sum(axis=1) + 1).mean()) * 4)
-    level, level_speed = bias, 0.0
     for _ in range(400):
         error = 1 / (1 + np.exp(-(x @ weights + level))) - y
         speed = 0.9 * speed - step * (error @ x / np.sqrt(len(y) * np.maximum(1, x.sum(axis=0))) + 1e-4 * weights)
         level_speed = 0.9 * level_speed - step * float(error.mean())
         weights, level = weights + speed, level + level_speed
-    return ToxicityModel(letters, terms, weights.astype(np.float64), level)
+    return weights, level
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray) -> ToxicityModel:
+    """Fit the classifier on at most TRAIN_DOCUMENTS labelled documents.
+
+    Terms are taken from the texts and counted where they lie.  Of each document, only
+    those of its terms that the classifier weighs reach the driver.
+    """
+    known = labels.where("doc_id is not null and toxic is not null")
+    chosen = (known.join(F.broadcast(least_hashed(known, TRAIN_DOCUMENTS, 2)), "doc_id")
+              .groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
+    texts = (texts_of(docs).join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id").agg(F.min(F.struct("toxic", "text")).alias("row")).select("doc_id", "row.*"))
+    documents = stored(in_arrow(texts, _document_terms(letters), "doc_id long, toxic boolean, terms array<long>"), "terms")
+    n = documents.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    terms = np.sort(np.array([r.term for r in telling_terms(documents, *n).collect()], dtype=np.int64).view(np.uint64))
+    weighed = F.array_intersect("terms", F.lit(terms.view(np.int64)).cast("array<long>"))
+    rows = documents.select("doc_id", "toxic", weighed.alias("terms")).orderBy("doc_id").collect()
+    x = np.zeros((len(rows), len(terms)), dtype=np.float32)
+    for held, row in zip(x, rows):
+        held[np.searchsorted(terms, np.array(row.terms, dtype=np.int64).view(np.uint64))] = 1
+    weights, bias = weigh(x, np.array([r.toxic for r in rows], dtype=bool))
+    return ToxicityModel(letters, terms, weights.astype(np.float64), bias)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -238,14 +285,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``toxic`` (0, 1 or null for no label).  At most TRAIN_DOCUMENTS labelled
     documents, chosen by a hash, fit the classifier.  Returns ``doc_id`` and
     ``score``.  A null or blank text gets the score of a text without any toxic
-    term; without labels every score is 0.5.
+    term; without labels every score is 0.5.  Repeated rows get equal scores, and an
+    empty table gives an empty result.
     """
-    letters = letter_model(docs)
-    chosen = (labels.where("toxic is not null").select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id", F.lit(2)), "doc_id").limit(TRAIN_DOCUMENTS))
-    rows = sorted((r.doc_id, r.text or "", r.toxic == 1) for r in
-                  texts_of(docs).join(F.broadcast(chosen), "doc_id").collect())
-    model = fit([t for _, t, _ in rows], np.array([t for *_, t in rows], dtype=bool), letters)
+    model = learn_toxicity(docs, labels, letter_model(docs))
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):

@@ -1,5 +1,6 @@
 """Language, toxicity and quality models: held-out accuracy and exact statistics."""
 
+import itertools
 import os
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from aerolens.llm import queries
 from aerolens.llm.language import codewords, identify_languages
 from aerolens.llm.quality_rules import judge_quality, learn_rules, text_statistics
-from aerolens.llm.toxicity import letter_model, restore, restored_terms, score_toxicity
+from aerolens.llm.tables import least_hashed
+from aerolens.llm.toxicity import LETTERS, letter_model, readings, restore, restored_terms, score_toxicity
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,58 @@ def test_disguised_words_reach_the_classifier(spark, folder):
     assert found == [True] * len(written) + [False] * 2
 
 
+def _likeliest(written, model):
+    """The best of all readings of a word, each scored on its own."""
+    code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
+    best = None
+    for choice in itertools.product(*(readings(c, b) for b, c in zip(" " + written, written))):
+        word = "".join(letter for letter, _ in choice)
+        codes = [0, 0, *map(code, word), 0]
+        belief = sum(chance for _, chance in choice) + sum(model[t] for t in zip(codes, codes[1:], codes[2:]))
+        best = max(best or (belief, word), (belief, word))
+    return best[1]
+
+
+def test_decoder_finds_the_likeliest_reading():
+    # Spellings and a letter model made up for the test.
+    model = np.log(np.random.default_rng(5).dirichlet(np.ones(LETTERS), (LETTERS, LETTERS)))
+    for written in ("1d10t", "a.b*c", "$$77", "loooser", "x", "é1!", "(*)|a", "b--b"):
+        assert restore(written, model) == _likeliest(written, model)
+
+
+def test_punctuation_and_edges_hide_no_word(spark, folder):
+    model = letter_model(spark.read.parquet(f"{folder}/documents.parquet"))
+    # Words and disguises made up for the test.
+    same = ["scum!!", "(scum),", "\"scum\"", "s c u m ."]
+    terms, row = restored_terms(pa.array(["scum", *same, "!!", "cow", "c o w"]), model, {})
+    sets = [set(terms[row == i]) for i in range(8)]
+    assert all(sets[0] <= s for s in sets[1:5]) and not sets[5] and sets[6] <= sets[7]
+    plain, _ = restored_terms(pa.array(["environmentalist"]), model, {})
+    for before in range(120, 200, 9):
+        run = "_".join(["x" * before, *"environmentalist", "y" * 99])
+        assert set(plain) <= set(restored_terms(pa.array([run]), model, {})[0])
+
+
+def test_a_sample_is_bounded_and_repeatable(spark):
+    rows = spark.range(20_000).select((F.col("id") % 10_000).alias("doc_id"))
+    ids = [r.doc_id for r in least_hashed(rows, 500, 3).collect()]
+    assert 200 < len(set(ids)) == len(ids) <= 500
+    assert ids == [r.doc_id for r in least_hashed(rows.repartition(7), 500, 3).collect()]
+    assert least_hashed(rows.where("doc_id < 5"), 500, 3).count() == 5
+
+
+def test_repeated_rows_and_long_texts(documents):
+    # Made-up texts; one is longer than what is read at a time.
+    texts = ["the cat sat on the mat"] * 3 + ["le chat dort sur le lit"] * 3 + ["the cat sat on it " * 150_000]
+    docs = documents(texts, lang=["en"] * 3 + ["fr"] * 3 + [None])
+    docs = docs.union(docs)
+    found = identify_languages(docs, docs).select("doc_id", "lang_pred").collect()
+    assert sorted(map(tuple, found)) == sorted([(i, "fr" if i in (3, 4, 5) else "en") for i in range(7)] * 2)
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 6, (F.col("doc_id") < 3).cast("int")).alias("toxic"))
+    scores = {tuple(r) for r in score_toxicity(docs, labels).collect()}
+    assert {i for i, score in scores if score >= 0.5} == {0, 1, 2, 6} and len(scores) == 7
+
+
 def test_held_out_toxicity(spark, folder):
     rows = (queries.toxicity_scores(spark, folder).where("held_out")
             .join(_labels(spark, folder).where("toxic is not null"), "doc_id").toPandas())
