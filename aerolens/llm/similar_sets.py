@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import comb
 
@@ -40,6 +40,7 @@ from aerolens.llm.tables import in_arrow, join_counted, release_shuffles, stored
 from aerolens.llm.words import mix, shingle_sets, slices
 
 COVERED = 10                 # elements that a signature should cover, so that few others share it
+PASSES = 4                   # parts of the signatures that are brought together one after another
 BLOCK_SHINGLES = 2**21       # shingles that one side of a block comparison holds, about
 BLOCK = 1024                 # documents that it holds at most
 
@@ -138,12 +139,13 @@ def _profiles(words: int, similarity: int):
                 some = len(shingles) > 0
                 sizes.append(len(shingles))
                 digests.append(np.array([shingles.sum(), mix(shingles + np.uint64(1)).sum()]).tobytes() if some else None)
-                signed.append(signatures(shingles, similarity).view(np.int64) if some else None)
+                signed.append(signatures(shingles, similarity).view(np.int64) if some else np.zeros(0, np.int64))
                 sketches.append(sketch(shingles).tobytes() if some else None)
+            parts = [pa.array([s[s % PASSES == k] for s in signed], pa.list_(pa.int64())) for k in range(PASSES)]
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(signed, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "signatures", "sketch"])
+                 pa.array(sketches, pa.binary()), *parts],
+                ["doc_id", "n_shingles", "digest", "sketch", *(f"signatures_{k}" for k in range(PASSES))])
     return run
 
 
@@ -219,6 +221,20 @@ def _links_across(members: DataFrame, profiles: DataFrame, found: DataFrame, doc
             .groupBy("bucket", "one", "two").applyInArrow(_across(words, similarity), "a long, b long").distinct())
 
 
+def _shared_buckets(signed: list[DataFrame]) -> DataFrame:
+    """Signatures that several documents have, once for each set of documents.
+
+    Gives the least and greatest document (``a``, ``b``) and the number of documents ``n``.
+    """
+    def once(buckets: DataFrame) -> DataFrame:
+        return buckets.groupBy("n", "who", "a", "b").agg(F.min("bucket").alias("bucket"))
+
+    found = [release_shuffles(stored(once(part.groupBy("bucket").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("doc_id") % 2**40).alias("who")).where("a < b")), "buckets")) for part in signed]
+    return stored(once(reduce(DataFrame.union, found)), "buckets")
+
+
 def similar_sets(docs: DataFrame, words: int = 3, similarity: int = 90) -> DataFrame:
     """One row per document with the group of documents that it is linked to.
 
@@ -232,23 +248,23 @@ def similar_sets(docs: DataFrame, words: int = 3, similarity: int = 90) -> DataF
     an empty result.
     """
     profiles = stored(in_arrow(texts_of(docs), _profiles(words, similarity),
-                               "doc_id long, n_shingles long, digest binary, signatures array<long>, sketch binary"), "signatures")
+                               "doc_id long, n_shingles long, digest binary, sketch binary, "
+                               + ", ".join(f"signatures_{k} array<long>" for k in range(PASSES))), "signatures")
     total = profiles.count()
     repeated = (profiles.where("digest is not null").groupBy("digest")
                 .agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     folded = stored(join_counted(profiles.select("doc_id", "digest"), repeated, "digest", total)
                     .where("doc_id > a").select("a", F.col("doc_id").alias("b")), "copies")
 
-    distinct = profiles.where("n_shingles > 0").join(folded.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    signed = distinct.select(F.explode("signatures").alias("bucket"), "doc_id")
-    shared = stored(signed.groupBy("bucket").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("doc_id") % 2**40).alias("who")).where("a < b")
-        # Buckets with the same documents need one comparison.
-        .groupBy("n", "who", "a", "b").agg(F.min("bucket").alias("bucket")), "buckets")
-    release_shuffles(shared)
-    members = stored(signed.join(shared.where("n > 2").select("bucket", "a"), "bucket"), "members")
-    release_shuffles(members)
+    # Signatures take more room than texts, so a part of them is shuffled at a time.
+    copies = folded.select(F.col("b").alias("doc_id"))
+    signed = [profiles.where("n_shingles > 0").select("doc_id", f"signatures_{k}").join(copies, "doc_id", "left_anti")
+              .select(F.explode(f"signatures_{k}").alias("bucket"), "doc_id") for k in range(PASSES)]
+    shared = _shared_buckets(signed)
+    several = shared.where("n > 2").select("bucket", "a")
+    members = reduce(DataFrame.union, [
+        release_shuffles(stored(part.join(several.where(F.pmod("bucket", F.lit(PASSES)) == k), "bucket"), "members"))
+        for k, part in enumerate(signed)])
     pairs = (shared.where("n = 2").select("a", "b")
              .union(members.where("doc_id > a").select("a", F.col("doc_id").alias("b"))).distinct())
     links = release_shuffles(stored(confirmed(pairs, docs, words, similarity), "links"))
