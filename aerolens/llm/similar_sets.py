@@ -217,7 +217,8 @@ def _links_across(members: DataFrame, profiles: DataFrame, found: DataFrame, doc
     near = components(blocks.groupBy("bucket", "one", "two").applyInArrow(_clusters(similarity), "a long, b long"))
     clusters = (near.select(F.col("component").alias("bucket"), F.col("node").alias("doc_id"))
                 .union(near.select("component", "component").distinct()))
-    return (_blocks(clusters, profiles, found).join(texts_of(docs), "doc_id")
+    # Once written, the blocks' size is known, and texts are shuffled only if there are many.
+    return (stored(_blocks(clusters, profiles, found), "blocks").join(texts_of(docs), "doc_id")
             .groupBy("bucket", "one", "two").applyInArrow(_across(words, similarity), "a long, b long").distinct())
 
 
