@@ -102,10 +102,21 @@ class Store:
     def _write(self, df: DataFrame, name: str, *partitions: str) -> str:
         """Writes a new version of (parts of) a table; returns its name."""
         version = str(time.time_ns())
-        (df.withColumn("version", F.lit(version)).write.mode("append").option("maxRecordsPerFile", FILE_ROWS)
-         .partitionBy(*partitions, "version").parquet(self.path(name)))
+        if partitions:
+            (df.withColumn("version", F.lit(version)).write.mode("append").option("maxRecordsPerFile", FILE_ROWS)
+             .partitionBy(*partitions, "version").parquet(self.path(name)))
+        else:
+            # Written as a folder of its own, a table without rows exists as well.
+            df.write.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.path(name)}/version={version}")
+        for folder in self._versions(name, version):
+            note_made(folder)
         return version
 
+    def _versions(self, name: str, version: str = "*") -> list[str]:
+        """The folders of a table's versions, or of one of them."""
+        dates = "/reading_date=*" if name == FACTS else ""
+        return matching(self.spark, f"{self.path(name)}{dates}/version={version}")
+
     def _record(self, change) -> None:
         """Applies a change to what is published next; publishes now if no block is open."""
         if self._pending is None:
@@ -165,10 +176,7 @@ class Store:
 
     def _publish_facts(self, rows: DataFrame) -> None:
         version = self._write(rows, FACTS, "reading_date")
-        written = matching(self.spark, f"{self.path(FACTS)}/reading_date=*/version={version}")
-        for folder in written:
-            note_made(folder)
-        days = {folder.split("reading_date=")[1].split("/")[0]: version for folder in written}
+        days = {folder.split("reading_date=")[1].split("/")[0]: version for folder in self._versions(FACTS, version)}
         self._record(lambda tables: tables.setdefault(FACTS, {}).update(days))
 
     def fact_files(self) -> DataFrame:
@@ -178,11 +186,12 @@ class Store:
                 .groupBy("reading_date").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_rows")))
 
     def compact(self) -> list[str]:
-        """Merges the small files of each date, then drops versions that are no longer current.
+        """Merges small files, then drops versions that are no longer current, of every table.
 
-        A date gets one file, and one more for each further million rows begun; a date that has no
-        more than that is left alone.  The merged files are published first, so a compaction that
-        stops midway loses nothing and can be repeated.  Folders that this process wrote are then deleted.
+        A date of the facts gets one file, and one more for each further million rows begun; a date
+        that has no more than that is left alone.  The lists of landed files, one for each load, become one.
+        What is merged is published first, so a compaction that stops midway loses nothing and can
+        be repeated.  Folders that this process wrote are then deleted.
         Those of earlier runs are returned, for a retention job to remove when no reader needs them.
         """
         many = (self.fact_files().where(F.col("n_files") > F.ceil(F.col("n_rows") / FILE_ROWS))
@@ -193,14 +202,23 @@ class Store:
                     .withColumn("reading_date", F.to_date("datetime")).repartition("reading_date")
                     .sortWithinPartitions("reading_date", "location_id", "pollutant_id", "datetime"))
             self._publish_facts(rows)
+        if len(self.current().get(FILES, [])) > 1:
+            merged = self._write(self.consumed_files().distinct(), FILES)
+            self._record(lambda tables: tables.update({FILES: [merged]}))
         return self.drop_outdated()
 
     def drop_outdated(self) -> list[str]:
-        """Deletes outdated fact versions that this process wrote; returns those that others wrote."""
-        versions, left = self.current().get(FACTS, {}), []
-        for folder in matching(self.spark, f"{self.path(FACTS)}/reading_date=*/version=*"):
-            day, version = folder.split("reading_date=")[1].split("/version=")
-            if versions.get(day) != version:
+        """Deletes outdated versions that this process wrote; returns those that others wrote."""
+        if self._pending is not None:
+            raise RuntimeError("versions that are not published yet would count as outdated")
+        tables, left = self.current(), []
+        days = {f"reading_date={day}/version={version}" for day, version in tables.get(FACTS, {}).items()}
+        needed = {FACTS: days, FILES: {f"version={version}" for version in tables.get(FILES, [])}}
+        needed |= {name: {f"version={tables.get(name)}"} for name in DIMENSIONS}
+        for name, versions in needed.items():
+            for folder in self._versions(name):
+                if folder.rsplit(f"/{name}/", 1)[1] in versions:
+                    continue
                 if made_here(folder):
                     delete_work_dir(self.spark, folder)
                 else:

@@ -1,13 +1,14 @@
 """The store's snapshots, compaction and record of landed files, on small made-up facts."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerolens import schemas
 from aerolens.operators.merge import ensure_envelope
-from aerolens.plans import landings
+from aerolens.plans import ingest, landings
 from aerolens.session import new_work_dir
 from aerolens.sources.store import Store
 from aerolens.streaming.dashboard import run_dashboard_stream
@@ -72,6 +73,36 @@ def test_compaction_keeps_rows_and_drops_outdated_versions(spark, store):
         reader.collect()
 
 
+def test_compaction_covers_dimensions_and_lists_of_landed_files(spark, store):
+    for name in ("Bland", "Cland"):
+        store.write_dimension("country_facts", store.countries.withColumn("country_name", F.lit(name)))
+        store.note_consumed(spark.createDataFrame([(name,), ("both",)], "path string"))
+    versions = lambda table: len(glob.glob(f"{store.root.removeprefix('file:')}/{table}/version=*"))
+    assert (versions("country_facts"), versions("consumed_files")) == (3, 2)
+    assert store.compact() == []
+    assert (versions("country_facts"), versions("consumed_files")) == (1, 1)
+    assert store.countries.first().country_name == "Cland" and _values(store) == [1, 2, 3]
+    assert sorted(r.path for r in store.consumed_files().collect()) == ["Bland", "Cland", "both"]
+    with pytest.raises(RuntimeError, match="not published"), store.publishing():
+        store.write_dimension("country_facts", store.countries)
+        store.drop_outdated()
+    assert store.countries.first().country_name == "Cland"
+
+
+def test_an_empty_dimension_can_be_written_and_read(spark, store):
+    store.write_dimension("country_facts", store.countries.limit(0))
+    assert store.countries.count() == 0
+
+
+def test_a_first_load_that_finds_nothing_leaves_a_readable_store(spark):
+    empty = Store(spark, new_work_dir(spark, "test-empty"))
+    nothing = ingest.LandedInputs(*(spark.createDataFrame([], s) for s in (
+        schemas.WORKLIST, schemas.LOCATION_DOCS, schemas.MEASUREMENT_DOCS)))
+    for _ in range(2):
+        ingest.run_load(spark, empty, nothing, as_of="2024-07-01").collect()
+    assert all(t.isEmpty() for t in (empty.readings, empty.locations, empty.countries, empty.pollutants, empty.sensors))
+
+
 def _landed(spark, fetched, value):
     """One made-up response with one reading of 1 March."""
     result = (value, (2,), (("2024-03-01T00:00:00+01:00",),), (0.0, 9.0, None))
