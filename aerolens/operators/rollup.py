@@ -20,12 +20,17 @@ def usable_samples(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Usable samples with re-sent copies collapsed, stamped with their period end."""
-    return (usable_samples(samples)
-            .select("sensor_id", "location_id", "pollutant_id", "ts", "value")
-            .dropDuplicates(["sensor_id", "ts", "value"])
-            .withColumn("datetime", period_end_of_day(F.col("ts"))))
+def distinct_samples(samples: DataFrame, by_day: bool = False) -> DataFrame:
+    """Usable samples with re-sent copies collapsed, stamped with their period end.
+
+    With ``by_day``, samples are first brought together by day and sensor.  What follows by
+    these two, such as the rollup or a write by day, then needs no further shuffle.
+    """
+    stamped = (usable_samples(samples).select("sensor_id", "location_id", "pollutant_id", "ts", "value")
+               .withColumn("datetime", period_end_of_day(F.col("ts"))))
+    if by_day:
+        stamped = stamped.repartitionByRange("datetime", "sensor_id")
+    return stamped.dropDuplicates(["datetime", "sensor_id", "ts", "value"])
 
 
 def rollup_aggregates() -> list[F.Column]:
@@ -39,13 +44,14 @@ def rollup_aggregates() -> list[F.Column]:
     ]
 
 
-def daily_rollup(samples: DataFrame) -> DataFrame:
+def daily_rollup(samples: DataFrame, by_day: bool = False) -> DataFrame:
     """Daily mean, min, max, sample sd and sample count per sensor and day.
 
     Deduplication and the rollup are two hash aggregates; both combine
     map-side, so a sensor or location holding a large share of the samples
-    is reduced inside each task before it is shuffled.
+    is reduced inside each task before it is shuffled.  ``by_day`` shuffles the
+    samples once instead, by day and sensor.
     """
-    return (distinct_samples(samples)
+    return (distinct_samples(samples, by_day)
             .groupBy(*ROLLUP_KEY).agg(*rollup_aggregates())
             .select(*ROLLUP_KEY, "value", "min_val", "max_val", "sd", "n_samples"))

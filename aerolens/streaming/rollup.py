@@ -19,7 +19,6 @@ from aerolens.operators.rollup import daily_rollup, distinct_samples
 from aerolens.session import build_session
 from aerolens.sources.landed import landed_stream
 from aerolens.sources.snapshots import path_exists
-from aerolens.sources.store import overwrite_partitions
 
 ROLLUP_SCHEMA = ("datetime timestamp_ntz, sensor_id bigint, location_id bigint, "
                  "pollutant_id bigint, value double, min_val double, max_val double, "
@@ -38,17 +37,18 @@ def read_rollup(spark: SparkSession, output: str) -> DataFrame:
 def _roll_up_into(spark: SparkSession, output: str, stream: str):
     def roll_up(batch: DataFrame, epoch_id: int) -> None:
         part = f"{stream}-{epoch_id}"
-        (distinct_samples(batch).withColumn("day", F.to_date("datetime")).drop("datetime")
-         .withColumn("part", F.lit(part)).repartitionByRange("day", "sensor_id")
+        (distinct_samples(batch, by_day=True).withColumn("day", F.to_date("datetime")).drop("datetime")
+         .withColumn("part", F.lit(part))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "part").parquet(f"{output}/samples"))
         samples = spark.read.schema(SAMPLE_SCHEMA).parquet(f"{output}/samples")
         # No more days than the calendar has; as literals they prune partitions.
         days = [r.day for r in samples.where(F.col("part") == part).select("day").distinct().collect()]
         if days:
-            rolled = daily_rollup(samples.where(F.col("day").isin(days)))
-            overwrite_partitions(spark, rolled.withColumn("day", F.to_date("datetime")), f"{output}/daily",
-                                 "day", ["sensor_id", "datetime"], stage=False)
+            rolled = daily_rollup(samples.where(F.col("day").isin(days)), by_day=True)
+            (rolled.withColumn("day", F.to_date("datetime")).sortWithinPartitions("day", "sensor_id", "datetime")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(f"{output}/daily"))
 
     return roll_up
 
