@@ -336,7 +336,9 @@ def _load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of, start,
     tagged, accepted, rejected = staged.tagged, staged.accepted, staged.rejected
 
     active_ids = accepted.select("location_id").distinct()
-    active = batch.current.join(active_ids, "location_id", "left_semi").persist()
+    # Tables that are read several times are written, not cached: a cached table keeps a
+    # partition for each of the shuffle's, and every task that reads one reports to the driver.
+    active = stored(batch.current.join(active_ids, "location_id", "left_semi"), "active", work)
     dims = _dimension_rows(active, store.locations)
     stored_of = {"country_facts": store.countries, "pollutant_params": store.pollutants,
                  "monitor_sites": store.locations, "sensor_registry": store.sensors}
@@ -345,12 +347,11 @@ def _load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of, start,
     for name in names:
         b_rows = dims[name][1].withColumn("table", F.lit(name))
         bad_rows = b_rows if bad_rows is None else bad_rows.unionByName(b_rows)
-    bad_rows = bad_rows.persist()
+    bad_rows = stored(bad_rows, "bad_rows", work)
     n_bad = {r["table"]: r["n"] for r in bad_rows.groupBy("table")
              .agg(F.count_distinct("location_id", F.coalesce("sensor_id", F.lit(-1))).alias("n"))
              .collect()}
     store.quarantine("dimensions", bad_rows, load_id)
-    bad_rows.unpersist()
     report = []
     for name in names:
         rows, _ = dims[name]
@@ -359,19 +360,17 @@ def _load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of, start,
             merged = merge.upsert_columns(before, rows, ["id"], ["country_name"], with_origin=True)
         else:
             merged = merge.upsert_rows(before, rows, ["id"], with_origin=True)
-        # The merge is persisted so its outcome counts and the write share one
+        # The merge is staged so its outcome counts and the write share one
         # evaluation; the new version does not overwrite the one it reads.
-        merged = merged.persist()
+        merged = stored(merged, name, work)
         origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
         inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
         unchanged = origin.get("unchanged", 0)
         if inserted or updated:
             store.write_dimension(name, merged.drop("origin"))
-        merged.unpersist()
         report.append((name, inserted + updated + unchanged, inserted, updated, unchanged,
                        n_bad.get(name, 0)))
-    active.unpersist()
 
     # The touched dates are few (bounded by the calendar), so they come to
     # the Spark driver as a partition filter: only those partitions are read.
@@ -386,12 +385,11 @@ def _load(spark: SparkSession, store: Store, inputs: LandedInputs, as_of, start,
     dates = sorted(counts["dates"])
     inserted = updated = unchanged = 0
     if dates:
-        # Persisted so the outcome counts and the write share one evaluation.
-        merged = merge.upsert_readings(store.facts(dates=dates), accepted, with_origin=True).persist()
+        # Staged so the outcome counts and the write share one evaluation.
+        merged = stored(merge.upsert_readings(store.facts(dates=dates), accepted, with_origin=True), "facts", work)
         origin = {r["origin"]: r["n"] for r in merged.groupBy("origin")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
         store.write_facts(merged.drop("origin"))
-        merged.unpersist()
         inserted, updated = origin.get("inserted", 0), origin.get("updated", 0)
         unchanged = origin.get("unchanged", 0)
     store.quarantine("aqi_readings", rejected, load_id)

@@ -144,3 +144,21 @@ def test_dashboard_stream_repeats_a_first_build_that_was_stopped(spark, store):
     _landed(spark, DAY, None).limit(0).write.parquet(f"{root}/landing")
     found = run_dashboard_stream(spark, f"{root}/landing", store, Tables(), f"{root}/averages", f"{root}/checkpoint")
     assert sorted(r.avg_value for r in found.collect()) == [1, 2, 3]
+
+
+def test_a_load_runs_few_tasks_on_few_rows(spark, store):
+    docs = spark.createDataFrame([(DAY, [(1, "A", (1.0, 2.0), (1, "Aland"), [(50, (2, "pm25", "u", "P"))])])],
+                                 schemas.LOCATION_DOCS)
+    inputs = ingest.LandedInputs(spark.createDataFrame([(0, "1")], schemas.WORKLIST), docs, _landed(spark, DAY, 20.0))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    spark.sparkContext.setJobGroup("few-tasks", "one load")
+    try:
+        ingest.run_load(spark, store, inputs, use_window=False)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setJobGroup("other", "other tests")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("few-tasks") for stage in tracker.getJobInfo(job).stageIds}
+    ran = [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert ran and max(ran) < 100 and _values(store) == [20, 2, 3]
