@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from aerolens.session import delete_work_dir, new_work_dir
 
+# Whether Spark deletes the shuffle files of a job at its end.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # For each running :func:`settled`, the folders of tables written since it began.
 _needed: list[list[str]] = []
 
@@ -19,13 +22,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame below ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: what follows reads the files, also after executors
-    are lost, and several readers share one computation.
+    are lost, and several readers share one computation.  The shuffle files of the
+    write are deleted when it ends, as nothing reads them again.
     """
     spark = df.sparkSession
     folder = new_work_dir(spark, purpose)
     if _needed:
         _needed[-1].append(folder)
-    df.write.option("compression", "zstd").parquet(f"{folder}/rows")
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
