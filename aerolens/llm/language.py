@@ -83,13 +83,13 @@ def _one_line(doc_id: int, text: str) -> str:
 
 
 def _examples(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """What the classifiers learn from: a row for each whole text, and one for a line of it."""
+    """What the classifiers learn from: the features of each whole text and of a line of it, compressed."""
     for part in slices(batch):
         lines = [_one_line(i, t) for i, t in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())]
-        for texts in (part["text"], pa.array(lines, pa.large_string())):
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["lang"], pa.array([row.tobytes() for row in _shares(texts)], pa.binary())],
-                ["doc_id", "lang", "shares"])
+        both = zip(_shares(part["text"]), _shares(pa.array(lines, pa.large_string())))
+        packed = [zlib.compress(b"".join(sorted(row.tobytes() for row in rows)), 1) for rows in both]
+        yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], pa.array(packed, pa.binary())],
+                                         ["doc_id", "lang", "shares"])
 
 
 def fit(shares: np.ndarray, languages: list[str], ridge: float = 1e-3) -> LanguageModel:
@@ -128,18 +128,20 @@ def decode(margins: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     """Fit the classifiers on at most TRAIN_DOCUMENTS labelled documents; None if there are none.
 
-    Texts become features where they lie: two rows of FEATURES numbers per document
-    reach the driver, however long its text is.
+    Texts become features where they lie: two rows of FEATURES numbers per document, most of
+    them 0, reach the driver compressed, however long its text is.
     """
     known = labelled.where("doc_id is not null and lang is not null and text is not null")
     chosen = (known.join(F.broadcast(least_hashed(known, TRAIN_DOCUMENTS, 4)), "doc_id")
               .groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row")).select("doc_id", "row.*"))
     found = in_arrow(chosen, _examples, "doc_id long, lang string, shares binary").toArrow()
-    found = found.sort_by([("doc_id", "ascending"), ("shares", "ascending")])
+    found = found.sort_by("doc_id")
     if not found.num_rows:
         return None
-    shares = np.stack([np.frombuffer(s.as_py(), np.float32) for s in found["shares"]])
-    return fit(shares, found["lang"].to_pylist())
+    shares = np.empty((2 * found.num_rows, FEATURES), np.float32)
+    for i, packed in enumerate(found["shares"]):
+        shares[2 * i:2 * i + 2] = np.frombuffer(zlib.decompress(packed.as_py()), np.float32).reshape(2, FEATURES)
+    return fit(shares, [lang for lang in found["lang"].to_pylist() for _ in range(2)])
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
