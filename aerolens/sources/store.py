@@ -22,7 +22,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from aerolens import schemas
@@ -185,6 +185,31 @@ class Store:
                 .groupBy("reading_date", "file").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("reading_date").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_rows")))
 
+    def _dealt_by_file(self, sizes: dict[dt.date, int]) -> DataFrame:
+        """The facts of dates with their numbers of rows, each partition holding those of one data file.
+
+        A task thus sorts FILE_ROWS rows at most, however many dates there are and however many rows they have.
+        """
+        files, total = [], 0
+        for day, n_rows in sizes.items():
+            files.append((day, total, -(-n_rows // FILE_ROWS)))
+            total += files[-1][2]
+        files = self.spark.createDataFrame(files, "reading_date date, file int, parts int")
+        rows = (self.facts(dates=sizes).withColumn("reading_date", F.to_date("datetime"))
+                .join(F.broadcast(files), "reading_date"))
+        if total > len(sizes):
+            # Rows of a date with several files are numbered part by part, to fill all files but its last.
+            part, order = ["reading_date", "part"], ["location_id", "pollutant_id", "datetime"]
+            rows = rows.withColumn("part", F.pmod(F.xxhash64(*order), "parts"))
+            earlier = Window.partitionBy("reading_date").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+            before = (rows.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
+                      .select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+            nth = F.col("before") + F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
+            rows = (rows.repartition(total, *part).join(F.broadcast(before), part)
+                    .withColumn("file", (F.col("file") + F.floor(nth / FILE_ROWS)).cast("int")))
+        return (rows.repartitionById(total, "file").select(*FACT_SCHEMA.fieldNames(), "reading_date")
+                .sortWithinPartitions("reading_date", "location_id", "pollutant_id", "datetime"))
+
     def compact(self) -> list[str]:
         """Merges small files, then drops versions that are no longer current, of every table.
 
@@ -195,13 +220,9 @@ class Store:
         Those of earlier runs are returned, for a retention job to remove when no reader needs them.
         """
         many = (self.fact_files().where(F.col("n_files") > F.ceil(F.col("n_rows") / FILE_ROWS))
-                .select("reading_date").collect())
+                .select("reading_date", "n_rows").where("reading_date is not null").collect())
         if many:
-            # A day has one reading for each location and pollutant, so it fits a task.
-            rows = (self.facts(dates=[row.reading_date for row in many])
-                    .withColumn("reading_date", F.to_date("datetime")).repartition("reading_date")
-                    .sortWithinPartitions("reading_date", "location_id", "pollutant_id", "datetime"))
-            self._publish_facts(rows)
+            self._publish_facts(self._dealt_by_file({row.reading_date: row.n_rows for row in many}))
         if len(self.current().get(FILES, [])) > 1:
             merged = self._write(self.consumed_files().distinct(), FILES)
             self._record(lambda tables: tables.update({FILES: [merged]}))

@@ -73,6 +73,20 @@ def test_compaction_keeps_rows_and_drops_outdated_versions(spark, store):
         reader.collect()
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark, store, monkeypatch):
+    monkeypatch.setattr("aerolens.sources.store.FILE_ROWS", 10)
+    rows = _facts(spark, range(6)).withColumn("location_id", F.explode(F.expr("sequence(1L, 5L * cast(value AS int) + 1)")))
+    store.write_facts(ensure_envelope(rows.repartition(7)), arrange=False)
+    before = sorted(store.readings.collect(), key=str)
+    store.compact()
+    assert sorted(store.readings.collect(), key=str) == before
+    files = store.facts().groupBy(F.to_date("datetime"), F.col("_metadata.file_name").alias("name")).count().collect()
+    assert sorted(f["count"] for f in files) == [1, 1, 1, 6, 6, 6, 10, 10, 10, 10, 10, 10]
+    assert len({f.name.split(".")[0] for f in files}) == len(files)
+    version = store.current()
+    assert store.compact() == [] and store.current() == version
+
+
 def test_compaction_covers_dimensions_and_lists_of_landed_files(spark, store):
     for name in ("Bland", "Cland"):
         store.write_dimension("country_facts", store.countries.withColumn("country_name", F.lit(name)))
