@@ -92,8 +92,12 @@ def _examples(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "lang", "shares"])
 
 
-def fit(shares: np.ndarray, languages: list[str], ridge: float = 1e-3) -> LanguageModel:
-    """Fit one ridge classifier per code bit; ``shares`` has one row per labelled example."""
+def fit(packed: list[bytes], languages: list[str], ridge: float = 1e-3) -> LanguageModel:
+    """Fit one ridge classifier per code bit to documents with their languages.
+
+    ``packed`` holds each document's two examples as :func:`_examples` makes them.
+    """
+    languages = [lang for lang in languages for _ in range(2)]
     names = sorted(set(languages))
     codes = codewords(len(names))
     number = {name: i for i, name in enumerate(names)}
@@ -101,18 +105,20 @@ def fit(shares: np.ndarray, languages: list[str], ridge: float = 1e-3) -> Langua
     # Every language weighs the same, however many of its documents are labelled.
     weight = (1 / np.maximum(1, np.bincount(labels, minlength=len(names))))[labels]
     weight /= weight.sum()
-    # Sums are added up in blocks, so that only a block is held with full precision.
+    # Sums are added up in blocks, so that only a block is held unpacked.
     gram, mean = np.zeros((FEATURES, FEATURES)), np.zeros(FEATURES)
     moment = np.zeros((FEATURES, codes.shape[1]))
     for at in range(0, len(labels), 1000):
         part = slice(at, at + 1000)
-        x = shares[part].astype(np.float64)
+        rows = b"".join(map(zlib.decompress, packed[at // 2:at // 2 + 500]))
+        x = np.frombuffer(rows, np.float32).reshape(-1, FEATURES).astype(np.float64)
         weighted = x * weight[part, None]
         gram += x.T @ weighted
         mean += weighted.sum(axis=0)
         moment += weighted.T @ codes[labels[part]]
     offset = weight @ codes[labels]
-    gram -= np.outer(mean, mean)
+    for row, value in zip(gram, mean):
+        row -= value * mean
     gram[np.diag_indices(FEATURES)] += ridge * np.trace(gram) / FEATURES + 1e-12
     w = np.linalg.solve(gram, moment - np.outer(mean, offset))
     return LanguageModel(names, codes, w.astype(np.float32), (offset - mean @ w).astype(np.float32))
@@ -138,10 +144,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     found = found.sort_by("doc_id")
     if not found.num_rows:
         return None
-    shares = np.empty((2 * found.num_rows, FEATURES), np.float32)
-    for i, packed in enumerate(found["shares"]):
-        shares[2 * i:2 * i + 2] = np.frombuffer(zlib.decompress(packed.as_py()), np.float32).reshape(2, FEATURES)
-    return fit(shares, [lang for lang in found["lang"].to_pylist() for _ in range(2)])
+    return fit(found["shares"].to_pylist(), found["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """What the text operators keep on disk and send to Spark's driver between their steps."""
 
+import tracemalloc
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from aerolens.llm.language import FEATURES, _examples
+from aerolens.llm.language import FEATURES, TRAIN_DOCUMENTS, _examples, learn_languages
 from aerolens.llm.tables import stored
 
 
@@ -18,3 +20,15 @@ def test_examples_of_a_text_are_small(base_text):
     batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([base_text]), pa.array(["en"])], ["doc_id", "text", "lang"])
     sizes = [len(s.as_py()) for part in _examples(batch) for s in part["shares"]]
     assert 0 < sum(sizes) < FEATURES
+
+
+def test_examples_are_unpacked_a_block_at_a_time(spark):
+    rows = [(i, f"{'the' if i % 2 else 'der'} {i}", "en" if i % 2 else "de") for i in range(TRAIN_DOCUMENTS)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        assert learn_languages(labelled).languages == ["de", "en"]
+        # All examples unpacked take 66 MB, besides 34 MB for each matrix of features by features.
+        assert tracemalloc.get_traced_memory()[1] < 135e6
+    finally:
+        tracemalloc.stop()
