@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.llm.components import components
-from aerolens.llm.tables import in_arrow, stored, texts_of
+from aerolens.llm.tables import in_arrow, likely_in, stored, texts_of
 from aerolens.llm.words import mix, shingle_sets, slices
 
 SHINGLE_WORDS = 5
@@ -109,15 +109,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int = SHINGLE_WORDS,
     """The pairs (``a``, ``b``) whose full shingle sets reach the similarity.
 
     A hub with many partners is compared in blocks of bounded size, each of
-    which gets the hub's text once.
+    which gets the hub's text once.  Texts that no pair names are not brought together.
     """
     sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = (pairs.join(sizes, "a")
                .select(F.col("a").alias("hub"), F.expr("pmod(xxhash64(b), blocks)").alias("block"),
                        F.col("b").alias("doc_id")))
     hubs = members.select("hub", "block", F.col("hub").alias("doc_id")).distinct()
-    wanted = members.union(hubs)
-    texts = texts_of(docs).join(wanted, "doc_id")
+    wanted = stored(members.union(hubs), "pairs")
+    texts = likely_in(texts_of(docs), wanted, "doc_id").join(wanted, "doc_id")
     return (texts.repartition("hub", "block")
             .sortWithinPartitions("hub", "block", F.col("doc_id") != F.col("hub"))
             .select("hub", "block", "doc_id", "text")

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from aerolens.llm.components import components
 from aerolens.llm.near_duplicates import confirmed, overlaps
-from aerolens.llm.tables import in_arrow, join_counted, release_shuffles, stored, texts_of
+from aerolens.llm.tables import in_arrow, join_counted, likely_in, release_shuffles, stored, texts_of
 from aerolens.llm.words import mix, shingle_sets, slices
 
 COVERED = 10                 # elements that a signature should cover, so that few others share it
@@ -218,7 +218,8 @@ def _links_across(members: DataFrame, profiles: DataFrame, found: DataFrame, doc
     clusters = (near.select(F.col("component").alias("bucket"), F.col("node").alias("doc_id"))
                 .union(near.select("component", "component").distinct()))
     # Once written, the blocks' size is known, and texts are shuffled only if there are many.
-    return (stored(_blocks(clusters, profiles, found), "blocks").join(texts_of(docs), "doc_id")
+    blocks = stored(_blocks(clusters, profiles, found), "blocks")
+    return (blocks.join(likely_in(texts_of(docs), blocks, "doc_id"), "doc_id")
             .groupBy("bucket", "one", "two").applyInArrow(_across(words, similarity), "a long, b long").distinct())
 
 
@@ -262,10 +263,10 @@ def similar_sets(docs: DataFrame, words: int = 3, similarity: int = 90) -> DataF
     signed = [profiles.where("n_shingles > 0").select("doc_id", f"signatures_{k}").join(copies, "doc_id", "left_anti")
               .select(F.explode(f"signatures_{k}").alias("bucket"), "doc_id") for k in range(PASSES)]
     shared = _shared_buckets(signed)
-    several = shared.where("n > 2").select("bucket", "a")
+    several = [shared.where("n > 2").where(F.pmod("bucket", F.lit(PASSES)) == k).select("bucket", "a") for k in range(PASSES)]
     members = reduce(DataFrame.union, [
-        release_shuffles(stored(part.join(several.where(F.pmod("bucket", F.lit(PASSES)) == k), "bucket"), "members"))
-        for k, part in enumerate(signed)])
+        release_shuffles(stored(likely_in(part, some, "bucket").join(some, "bucket"), "members"))
+        for part, some in zip(signed, several)])
     pairs = (shared.where("n = 2").select("a", "b")
              .union(members.where("doc_id > a").select("a", F.col("doc_id").alias("b"))).distinct())
     links = release_shuffles(stored(confirmed(pairs, docs, words, similarity), "links"))

@@ -90,6 +90,24 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, total: int) -> D
         rows.join(few.select(key), key, "left_anti").join(counted.where(~common), key))
 
 
+MOST_MARKS = 2**25           # bits of the largest set of marks, about 16 MB
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows whose ``key`` is not in ``wanted``, so that a join moves fewer.
+
+    Every wanted key sets one of at least eight bits for each of them, up to MOST_MARKS, and
+    these are broadcast.  No row with a wanted key is lost; a few others share a bit with one and
+    stay, so a join must follow.  ``wanted`` is read twice.
+    """
+    bits = min(MOST_MARKS, 2 ** (8 * wanted.count() + 63).bit_length())
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(bits))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    marks = (wanted.select(word.alias("_word"), bit.alias("_bit"))
+             .groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks")))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.getbit("_marks", bit) == 1), "left_semi")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """The ids and texts of documents; rows without an id are left out."""
     return docs.select("doc_id", "text").where("doc_id is not null")
